@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(" +")
 
@@ -20,7 +21,7 @@ def key_of(text: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFC", text).lower()).strip(" ")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _name_key_udf(values: pd.Series) -> pd.Series:
     return values.map(key_of, na_action="ignore")
 
