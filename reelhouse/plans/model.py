@@ -122,7 +122,8 @@ def cascade_delete_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_mapping(updates: DataFrame) -> DataFrame:
     """``(show_id, new_show_id)`` from rekey events, the latest per old id winning."""
-    return integrity.latest_mapping(updates.where(F.col("op") == "rekey"), "show_id",
+    rekeys = updates.where((F.col("op") == "rekey") & F.col("new_show_id").isNotNull())
+    return integrity.latest_mapping(rekeys, "show_id",
                                     "new_show_id", ["changed_at", "change_id"])
 
 
