@@ -206,3 +206,150 @@ SELECT dr.director, count(*) AS num_shows FROM directors dr
 JOIN rt_show_directors rt ON dr.director_id = rt.director_id
 JOIN {_PRESENT} sh ON rt.show_id = sh.show_id
 GROUP BY dr.director ORDER BY num_shows DESC, dr.director LIMIT 10"""
+
+
+def _links(table: str) -> str:
+    """(show_id, value) of a dimension's bridge rows whose show is in shows."""
+    for _, t, v, i, _, b in _DIMS:
+        if t == table:
+            return (f"(SELECT DISTINCT r.show_id, d.{_q(v)} FROM {b} r JOIN {t} d USING ({i}) "
+                    f"WHERE r.show_id IN (SELECT show_id FROM shows))")
+    raise KeyError(table)
+
+
+_YEARS = "(SELECT DISTINCT show_id, release_year FROM shows)"
+
+TITLES_ADDED_PER_MONTH = MODEL + """
+SELECT CAST(date_trunc('month', date_added) AS DATE) AS month, type, count(DISTINCT show_id) AS titles
+FROM shows GROUP BY ALL"""
+
+CATALOGUE_LAG_YEARS = MODEL + """
+SELECT type, CAST(year(date_added) - release_year AS BIGINT) AS lag_years,
+       count(DISTINCT show_id) AS titles FROM shows GROUP BY ALL"""
+
+COUNTRY_GENRE_COUNTS = MODEL + f"""
+SELECT c.country, g.genres AS genre, count(DISTINCT c.show_id) AS titles
+FROM {_links('countries')} c JOIN {_links('genres')} g USING (show_id) GROUP BY ALL"""
+
+TOP_COUNTRIES_PER_YEAR = MODEL + f"""
+SELECT * FROM (SELECT release_year, country, titles,
+       CAST(rank() OVER (PARTITION BY release_year ORDER BY titles DESC) AS INTEGER) AS rank
+FROM (SELECT y.release_year, c.country, count(DISTINCT c.show_id) AS titles
+      FROM {_links('countries')} c JOIN {_YEARS} y USING (show_id) GROUP BY ALL)) WHERE rank <= 3"""
+
+ACTOR_CAREER_SPAN = MODEL + f"""
+SELECT a.actor, min(y.release_year) AS first_year, max(y.release_year) AS last_year,
+       count(DISTINCT a.show_id) AS titles
+FROM {_links('casting')} a JOIN {_YEARS} y USING (show_id) GROUP BY a.actor"""
+
+DIRECTOR_MOVIE_DURATION_STATS = MODEL + f"""
+SELECT director, count(DISTINCT show_id) AS films, {round_mean_sql('sum(m)', 'count(m)')} AS avg_minutes,
+       min(m) AS min_minutes, max(m) AS max_minutes
+FROM (SELECT d.director, s.show_id, try_cast(split_part(s.duration, ' ', 1) AS INTEGER) AS m
+      FROM shows s JOIN rt_show_directors r USING (show_id) JOIN directors d USING (director_id)
+      WHERE s.type = 'Movie') GROUP BY director"""
+
+GENRE_SHARE_PER_YEAR = MODEL + f"""
+, gy AS (SELECT DISTINCT y.release_year, g.genres AS genre, g.show_id
+         FROM {_links('genres')} g JOIN {_YEARS} y USING (show_id))
+SELECT release_year, genre, count(DISTINCT show_id) AS titles,
+       count(DISTINCT show_id) / (SELECT count(DISTINCT show_id) FROM gy g2
+                                   WHERE g2.release_year = gy.release_year) AS share
+FROM gy GROUP BY release_year, genre"""
+
+SEASON_COUNT_DISTRIBUTION = MODEL + """
+SELECT CAST(regexp_extract(duration, '^([0-9]+) ', 1) AS INTEGER) AS seasons, rating,
+       count(DISTINCT show_id) AS titles
+FROM shows WHERE type = 'TV Show' AND regexp_matches(duration, '^[0-9]+ ') GROUP BY ALL"""
+
+
+def _pairs_sql(table: str, a: str, b: str, out: str) -> str:
+    v = {"genres": "genres", "countries": "country", "casting": "actor"}[table]
+    links = _links(table)
+    return (MODEL + f"\nSELECT x.{_q(v)} AS {a}, y.{_q(v)} AS {b}, count(DISTINCT x.show_id) AS {out} "
+            f"FROM {links} x JOIN {links} y ON x.show_id = y.show_id AND x.{_q(v)} < y.{_q(v)} "
+            f"GROUP BY ALL")
+
+
+GENRE_COOCCURRENCE = _pairs_sql("genres", "genre_a", "genre_b", "titles")
+COUNTRY_PAIR_COPRODUCTIONS = _pairs_sql("countries", "country_a", "country_b", "titles")
+COSTAR_PAIRS = f"SELECT * FROM ({_pairs_sql('casting', 'actor_a', 'actor_b', 'shared')}) WHERE shared >= 3"
+
+DIRECTOR_ACTOR_COLLABORATIONS = MODEL + f"""
+SELECT d.director, a.actor, count(DISTINCT d.show_id) AS shows
+FROM {_links('directors')} d JOIN {_links('casting')} a USING (show_id)
+GROUP BY ALL HAVING count(DISTINCT d.show_id) >= 3"""
+
+CAST_SIZE_DISTRIBUTION = MODEL + """
+SELECT s.type, coalesce(c.n, 0) AS cast_size, count(DISTINCT s.show_id) AS titles
+FROM (SELECT DISTINCT show_id, type FROM shows) s
+LEFT JOIN (SELECT show_id, count(DISTINCT actor_id) AS n FROM rt_show_casting GROUP BY show_id) c
+USING (show_id) GROUP BY ALL"""
+
+YOY_TITLES_PER_COUNTRY = MODEL + f"""
+SELECT country, release_year, count(DISTINCT show_id) AS titles,
+       count(DISTINCT show_id) - lag(count(DISTINCT show_id)) OVER (PARTITION BY country ORDER BY release_year)
+       AS diff_titles
+FROM {_links('countries')} c JOIN {_YEARS} y USING (show_id) GROUP BY country, release_year"""
+
+RUNNING_TITLES_BY_DATE_ADDED = MODEL + """
+SELECT date_added, added, sum(added) OVER (ORDER BY date_added) AS cumulative
+FROM (SELECT date_added, count(DISTINCT show_id) AS added FROM shows GROUP BY date_added)"""
+
+GENRE_RATING_CUBE = MODEL + f"""
+SELECT g.genres AS genre, r.rating, grouping(g.genres) = 1 AS genre_total,
+       grouping(r.rating) = 1 AS rating_total, count(DISTINCT g.show_id) AS titles
+FROM {_links('genres')} g JOIN (SELECT DISTINCT show_id, rating FROM shows) r USING (show_id)
+GROUP BY CUBE (g.genres, r.rating)"""
+
+TOP_ACTOR_PER_GENRE = MODEL + f"""
+SELECT genre, actor, titles FROM (
+  SELECT genre, actor, titles, row_number() OVER (PARTITION BY genre ORDER BY titles DESC, actor) AS n
+  FROM (SELECT g.genres AS genre, a.actor, count(DISTINCT g.show_id) AS titles
+        FROM {_links('genres')} g JOIN {_links('casting')} a USING (show_id) GROUP BY ALL))
+WHERE n = 1"""
+
+DIRECTOR_ALSO_ACTOR = MODEL + f"""
+SELECT d.name, d.directed, a.acted FROM
+ (SELECT director AS name, count(DISTINCT show_id) AS directed FROM {_links('directors')} GROUP BY 1) d
+ JOIN (SELECT actor AS name, count(DISTINCT show_id) AS acted FROM {_links('casting')} GROUP BY 1) a
+ USING (name)"""
+
+_EVENTS = "(SELECT DISTINCT ON (change_id) * FROM title_updates)"
+
+DUPLICATE_UPDATE_EVENTS = ("SELECT change_id, count(*) AS copies FROM title_updates "
+                           "GROUP BY change_id HAVING count(*) > 1")
+
+MOST_CHANGED_SHOWS = (f"SELECT show_id, count(*) AS changes, max(changed_at) AS last_changed_at "
+                      f"FROM {_EVENTS} GROUP BY show_id ORDER BY changes DESC, show_id LIMIT 10")
+
+LATE_UPDATE_REPORT = (f"SELECT change_id, show_id, op, changed_at, received_at, "
+                      f"(epoch_us(received_at) - epoch_us(changed_at)) / 3600000000.0 AS delay_hours "
+                      f"FROM {_EVENTS} WHERE epoch_us(received_at) - epoch_us(changed_at) > 86400000000")
+
+ORPHAN_TITLE_UPDATES = (f"SELECT show_id, count(*) AS changes, count(*) FILTER (WHERE op = 'upsert') "
+                        f"AS upserts, count(*) FILTER (WHERE op = 'delete') AS deletes, "
+                        f"min(changed_at) AS first_changed_at FROM {_EVENTS} "
+                        f"WHERE show_id NOT IN (SELECT show_id FROM title_records) GROUP BY show_id")
+
+UPDATE_ARRIVAL_LATENCY = (
+    f"SELECT CAST(changed_at AS DATE) AS day, count(*) AS events, "
+    f"quantile_disc(d, 0.5) AS p50_seconds, quantile_disc(d, 0.99) AS p99_seconds FROM "
+    f"(SELECT changed_at, (epoch_us(received_at) - epoch_us(changed_at)) / 1000000.0 AS d "
+    f"FROM {_EVENTS}) GROUP BY 1")
+
+SHOW_CHANGE_HISTORY = (
+    f"SELECT show_id, change_id, title, valid_from, valid_to, valid_to IS NULL AS is_current FROM ("
+    f"SELECT show_id, change_id, op, title, changed_at AS valid_from, lead(changed_at) OVER "
+    f"(PARTITION BY show_id ORDER BY changed_at, change_id) AS valid_to FROM {_EVENTS}) WHERE op = 'upsert'")
+
+_FIELDS = ["type", "title", "director", "cast", "country", "date_added", "release_year",
+           "rating", "duration", "listed_in", "description"]
+
+FIELD_CHANGE_COUNTS = (
+    "WITH u AS (SELECT *, lag(change_id) OVER (PARTITION BY show_id ORDER BY changed_at, change_id) AS prev "
+    f"FROM {_EVENTS} WHERE op = 'upsert'), p AS (SELECT a.*, " +
+    ", ".join(f"b.{_q(c)} AS {_q('o_' + c)}" for c in _FIELDS) +
+    " FROM u a JOIN u b ON a.prev = b.change_id) " +
+    " UNION ALL ".join(f"SELECT '{c}' AS field, count(*) FILTER (WHERE {_q(c)} IS DISTINCT FROM "
+                       f"{_q('o_' + c)}) AS changes FROM p" for c in _FIELDS))
