@@ -353,3 +353,52 @@ FIELD_CHANGE_COUNTS = (
     " FROM u a JOIN u b ON a.prev = b.change_id) " +
     " UNION ALL ".join(f"SELECT '{c}' AS field, count(*) FILTER (WHERE {_q(c)} IS DISTINCT FROM "
                        f"{_q('o_' + c)}) AS changes FROM p" for c in _FIELDS))
+
+_CREDITS = ("(SELECT DISTINCT show_id, role, unnest(" + _tokens("cell") + ") AS name FROM ("
+            "SELECT show_id, 'actor' AS role, \"cast\" AS cell FROM title_records UNION ALL "
+            "SELECT show_id, 'director', director FROM title_records) "
+            f"WHERE cell IS NOT NULL AND cell <> {_MARKER})")
+
+CREDIT_REGISTRY_LOOKUP = (f"SELECT c.show_id, c.role, c.name, p.person_id FROM {_CREDITS} c LEFT JOIN "
+                          "(SELECT full_name, min(person_id) AS person_id FROM person_registry "
+                          "GROUP BY full_name) p ON c.name = p.full_name")
+
+UNMATCHED_CREDIT_COUNTS = (f"SELECT role, count(*) AS credits, count(*) FILTER (WHERE person_id IS NULL) "
+                           f"AS unmatched, count(DISTINCT name) FILTER (WHERE person_id IS NULL) AS "
+                           f"distinct_unmatched FROM ({CREDIT_REGISTRY_LOOKUP}) GROUP BY role")
+
+
+def name_key_sql(x: str) -> str:
+    """NFC, lower case, space runs collapsed, outer spaces removed."""
+    return f"trim(regexp_replace(lower(nfc_normalize({x})), ' +', ' ', 'g'), ' ')"
+
+
+RESOLVE_CREDITS_TO_REGISTRY = f"""
+WITH keys AS (
+  SELECT {name_key_sql('full_name')} AS k, person_id, true AS is_full FROM person_registry
+  UNION ALL
+  SELECT {name_key_sql('a')} AS k, person_id, false FROM (SELECT person_id, unnest(aliases) AS a FROM person_registry)),
+bykey AS (SELECT k, min(person_id) AS person_id, bool_or(is_full) AS is_full FROM keys GROUP BY k)
+SELECT c.show_id, c.role, c.name, b.person_id,
+       CASE WHEN b.is_full THEN 'full_name' WHEN b.person_id IS NOT NULL THEN 'alias' END AS matched_by
+FROM {_CREDITS} c LEFT JOIN bykey b ON {name_key_sql('c.name')} = b.k"""
+
+NAME_VARIANT_CLUSTERS = MODEL + f"""
+, names AS (SELECT DISTINCT name, {name_key_sql('name')} AS name_key FROM
+            (SELECT director AS name FROM directors UNION ALL SELECT actor FROM casting)),
+links AS (SELECT r.show_id, d.director AS name FROM rt_show_directors r JOIN directors d USING (director_id)
+          UNION ALL SELECT r.show_id, a.actor FROM rt_show_casting r JOIN casting a USING (actor_id))
+SELECT n.name_key, n.name, (SELECT count(DISTINCT show_id) FROM links l WHERE l.name = n.name) AS shows
+FROM names n WHERE n.name_key IN (SELECT name_key FROM names GROUP BY name_key HAVING count(*) > 1)"""
+
+NEAR_DUPLICATE_TITLES = MODEL + f"""
+SELECT title_key, type, release_year, list_sort(list(DISTINCT show_id)) AS show_ids,
+       count(DISTINCT show_id) AS copies
+FROM (SELECT {name_key_sql('title')} AS title_key, type, release_year, show_id FROM shows)
+GROUP BY ALL HAVING count(DISTINCT show_id) >= 2"""
+
+CLEANING_STAGE_CHAIN = MODEL + """
+, trimmed AS (SELECT trim(show_id, ' ') AS show_id, trim("cast", ' ') AS cell FROM title_records)
+SELECT DISTINCT t.show_id, t.token, c.actor_id FROM (
+  SELECT DISTINCT show_id, unnest(""" + _tokens("cell") + f""") AS token FROM trimmed
+  WHERE cell IS NOT NULL AND cell <> {_MARKER}) t LEFT JOIN casting c ON t.token = c.actor"""
