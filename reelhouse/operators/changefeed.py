@@ -135,7 +135,7 @@ def apply_updates(snapshot: DataFrame, updates: DataFrame, before=None) -> DataF
     events = distinct_events(updates)
     if before is not None:
         events = events.where(F.col("changed_at") < F.lit(before).cast("timestamp_ntz"))
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    events = cut_lineage(events)
     moves = resolve_moves(snap.select("show_id"), events)
     eff = effective_touches(events, moves)
     pos = F.struct("changed_at", "change_id", "sub")
@@ -162,7 +162,7 @@ def daily_live_counts(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     all ids are summed and accumulated over the (few) days.
     """
     snap_keys = snapshot.select("show_id").distinct()
-    events = distinct_events(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    events = cut_lineage(distinct_events(updates))
     moves = resolve_moves(snap_keys, events)
     eff = effective_touches(events, moves).withColumn("day", F.to_date("changed_at"))
     pos = F.struct("changed_at", "change_id", "sub")

@@ -109,13 +109,16 @@ def lookup_member_ids(left: DataFrame, dim: DataFrame, left_on: str, right_on: s
     return left.join(dim, left[left_on] == dim[right_on], how)
 
 
-def normalize(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS) -> dict[str, DataFrame]:
+def normalize(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS, cache: bool = False) -> dict[str, DataFrame]:
     """One raw table to the nine tables of the catalogue model.
 
-    The kept rows are persisted because every table is derived from them;
-    call ``release(tables)`` when the tables have been written.
+    With ``cache`` the kept rows are persisted, for jobs that write every
+    table in turn; such a job calls ``release(tables)`` once it has written
+    them.  A single query leaves them lazy and lets Spark plan it whole.
     """
-    kept = clean_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = clean_records(raw)
+    if cache:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     tables: dict[str, DataFrame] = {"shows": build_fact(kept)}
     bridges = {}
     for d in dimensions:

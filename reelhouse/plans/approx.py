@@ -59,7 +59,7 @@ def approx_heavy_hitter_actors(spark: SparkSession, data_dir: str, support: floa
     reported figures carry no error; the threshold needs the total, a scalar.
     """
     bridge = catalogue_model(spark, data_dir)["rt_show_casting"]
-    counts = bridge.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits_estimate")).persist()
+    counts = bridge.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits_estimate"))
     total = counts.agg(F.sum("credits_estimate")).first()[0] or 0
     return counts.where(F.col("credits_estimate") >= F.lit(support * total))
 

@@ -402,3 +402,9 @@ CLEANING_STAGE_CHAIN = MODEL + """
 SELECT DISTINCT t.show_id, t.token, c.actor_id FROM (
   SELECT DISTINCT show_id, unnest(""" + _tokens("cell") + f""") AS token FROM trimmed
   WHERE cell IS NOT NULL AND cell <> {_MARKER}) t LEFT JOIN casting c ON t.token = c.actor"""
+
+STREAM_DEDUPE_UPDATE_EVENTS = ("SELECT DISTINCT ON (change_id) change_id, show_id, op, new_show_id, "
+                               "changed_at, received_at FROM title_updates")
+
+STREAM_HOURLY_CHANGE_COUNTS = ("SELECT date_trunc('hour', changed_at) AS window_start, op, "
+                               "count(DISTINCT change_id) AS events FROM title_updates GROUP BY ALL")

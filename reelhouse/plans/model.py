@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import integrity, modeling
 from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER
 from reelhouse.plans.records import raw_records
-from reelhouse.session import new_work_dir, read_table
+from reelhouse.session import cut_lineage, new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
 # The model's nine primary keys and eight foreign keys.
@@ -36,7 +36,7 @@ def normalize_records(spark: SparkSession, raw: DataFrame,
                       store: TableStore | None = None) -> DataFrame:
     """Normalize raw records into the nine stored tables; return them in long form."""
     store = store or TableStore(spark, new_work_dir(spark, "catalogue"))
-    stored = write_model(store, modeling.normalize(raw))
+    stored = write_model(store, modeling.normalize(raw, cache=True))
     return modeling.long_form(stored)
 
 
@@ -91,7 +91,7 @@ def validate_and_publish(tables: dict[str, DataFrame], store: TableStore) -> Dat
     The report has one row per constraint (17 rows) and is small enough to
     bring to the driver for the decision.
     """
-    report = validate_model(tables).persist()
+    report = cut_lineage(validate_model(tables))
     if report.where("violations > 0").isEmpty():
         store.publish({name: tables[name] for name in TABLE_ORDER})
     return report

@@ -103,7 +103,7 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     m = catalogue_model(spark, data_dir)
     names = (m["directors"].select(F.col("director").alias("name"))
              .unionByName(m["casting"].select(F.col("actor").alias("name"))).distinct())
-    keyed = names.withColumn("name_key", name_key("name")).persist()
+    keyed = names.withColumn("name_key", name_key("name"))
     shared = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = keyed.join(shared.select("name_key"), "name_key")
     shows = (_people_links(m).join(members.select("name"), "name", "left_semi")
