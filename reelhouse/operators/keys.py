@@ -15,8 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import cut_lineage
-
 
 def format_key(n: Column, prefix: str = "", pad: int = 0) -> Column:
     """``prefix`` plus ``n`` zero-padded to at least ``pad`` digits (never truncated)."""
@@ -35,7 +33,7 @@ def dense_rank_ids(values: DataFrame, value_col: str, id_col: str = "id",
     Returns ``(value_col, id_col)``; ids are ``prefix`` plus the value's rank
     among all distinct values in ascending code-point order.
     """
-    distinct = cut_lineage(values.select(value_col).where(F.col(value_col).isNotNull()).distinct())
+    distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
     total = distinct.count()
     ranges = max(1, math.ceil(total / rows_per_range))
     if ranges == 1:

@@ -8,6 +8,7 @@ so the same operators serve any list column.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -119,16 +120,48 @@ def normalize(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS, cache: bool = Fal
     kept = clean_records(raw)
     if cache:
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    tables: dict[str, DataFrame] = {"shows": build_fact(kept)}
-    bridges = {}
-    for d in dimensions:
-        tokens = show_tokens(kept, d)
-        dim = build_dimension(tokens, d)
-        tables[d.table] = dim
-        bridges[d.bridge] = build_bridge(tokens, dim, d)
-    tables.update(bridges)
-    tables["_kept"] = kept
-    return tables
+    return CatalogueModel(kept, dimensions)
+
+
+class CatalogueModel(Mapping):
+    """The nine tables of one normalization, each planned when first asked for.
+
+    Dimension ids need one small job (a count of distinct members), so a
+    query pays for the dimensions it reads and no others.
+    """
+
+    def __init__(self, kept: DataFrame, dimensions=CATALOGUE_DIMENSIONS):
+        self._kept = kept
+        self._dims = {d.table: d for d in dimensions}
+        self._bridges = {d.bridge: d for d in dimensions}
+        self._names = ["shows"] + list(self._dims) + list(self._bridges) + ["_kept"]
+        self._built: dict[str, DataFrame] = {"_kept": kept}
+        self._tokens: dict[str, DataFrame] = {}
+
+    def _token_pairs(self, d: Dimension) -> DataFrame:
+        if d.table not in self._tokens:
+            self._tokens[d.table] = show_tokens(self._kept, d)
+        return self._tokens[d.table]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if name == "shows":
+                self._built[name] = build_fact(self._kept)
+            elif name in self._dims:
+                d = self._dims[name]
+                self._built[name] = build_dimension(self._token_pairs(d), d)
+            elif name in self._bridges:
+                d = self._bridges[name]
+                self._built[name] = build_bridge(self._token_pairs(d), self[d.table], d)
+            else:
+                raise KeyError(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
 
 
 def release(tables: dict[str, DataFrame]) -> None:

@@ -101,7 +101,7 @@ def validate_catalogue_keys(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """Constraint report of the freshly built model; publishes it when clean."""
     store = store or TableStore(spark, new_work_dir(spark, "validated"))
-    tables = catalogue_model(spark, data_dir)
+    tables = modeling.normalize(raw_records(spark, data_dir), cache=True)
     report = validate_and_publish(tables, store)
     modeling.release(tables)
     return report
