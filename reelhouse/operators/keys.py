@@ -37,7 +37,9 @@ def dense_rank_ids(values: DataFrame, value_col: str, id_col: str = "id",
     total = distinct.count()
     ranges = max(1, math.ceil(total / rows_per_range))
     if ranges == 1:
-        bucket = F.lit(0)
+        # at most rows_per_range values (just counted): one sorted task suffices
+        ranked = distinct.withColumn("_rank", F.row_number().over(Window.orderBy(value_col)) - 1)
+        return ranked.select(value_col, format_key(F.col("_rank"), prefix, pad).alias(id_col))
     else:
         fraction = min(1.0, ranges * sample_per_range / max(total, 1))
         sample = sorted(r[0] for r in distinct.sample(fraction=fraction, seed=17).collect())

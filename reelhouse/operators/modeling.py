@@ -78,10 +78,21 @@ def clean_records(raw: DataFrame) -> DataFrame:
         RAW_COLUMNS)
 
 
+def fact_rows(kept: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Kept rows projected to the fact columns (trimmed, single-line description).
+
+    ``extra`` adds named columns computed from the kept row, so a fact row
+    can carry, say, a label taken from a list column.
+    """
+    extra = extra or {}
+    fact = trim_strings(kept.select(*FACT_COLUMNS, *[v.alias(k) for k, v in extra.items()]),
+                        [c for c in FACT_COLUMNS])
+    return fact.withColumn("description", collapse_newlines("description"))
+
+
 def build_fact(kept: DataFrame) -> DataFrame:
     """The ``shows`` fact: trimmed strings, single-line description, exact repeats removed."""
-    fact = trim_strings(kept.select(*FACT_COLUMNS))
-    return fact.withColumn("description", collapse_newlines("description")).distinct()
+    return fact_rows(kept).distinct()
 
 
 def show_tokens(kept: DataFrame, dimension: Dimension) -> DataFrame:
@@ -157,6 +168,10 @@ class CatalogueModel(Mapping):
                 raise KeyError(name)
         return self._built[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Take ``df`` (for instance the stored copy) as the table ``name`` from now on."""
+        self._built[name] = df
+
     def __iter__(self):
         return iter(self._names)
 

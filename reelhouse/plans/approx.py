@@ -9,7 +9,9 @@ from reelhouse.functions.text import split_tokens
 from reelhouse.operators import naive_bayes, similarity
 from reelhouse.operators.graph import connected_components, distances_from
 from reelhouse.plans.business import linked, movie_minutes
+from reelhouse.operators.modeling import clean_records, fact_rows
 from reelhouse.plans.model import build_fact_shows, catalogue_model
+from reelhouse.plans.records import raw_records
 
 # Source actor of the degrees-of-separation report.
 SOURCE_ACTOR = "Karen Karenka"
@@ -92,19 +94,9 @@ def _fit_and_predict(labelled: DataFrame, out_col: str) -> DataFrame:
 
 def genre_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes prediction of a show's first listed genre from its description words."""
-    from reelhouse.operators.modeling import build_fact, clean_records
-    from reelhouse.plans.records import raw_records
-
     kept = clean_records(raw_records(spark, data_dir))
     first_genre = F.element_at(split_tokens("listed_in"), 1)
-    fact_cols = ["show_id", "type", "title", "release_year", "date_added", "rating", "duration",
-                 "description"]
-    facts = build_fact(kept)
-    labels = (kept.select(*[F.trim(F.col(c), F.lit(" ")).alias(c) if c != "release_year"
-                            and c != "date_added" else F.col(c) for c in fact_cols],
-                          first_genre.alias("label"))
-              .withColumn("description", F.regexp_replace("description", r"[\r\n]+", " ")))
-    labelled = (facts.join(labels, fact_cols)
+    labelled = (fact_rows(kept, {"label": first_genre})
                 .select("show_id", similarity.word_list(F.col("description")).alias("words"), "label")
                 .where(F.col("label").isNotNull()).distinct())
     return _fit_and_predict(labelled, "predicted_genre")

@@ -26,8 +26,16 @@ def catalogue_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def write_model(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the nine stored tables, then release the cached inputs."""
-    stored = {name: store.overwrite(name, tables[name]) for name in TABLE_ORDER}
+    """Replace the nine stored tables, then release the cached inputs.
+
+    Dimensions are written before bridges, and bridges resolve tokens
+    against the stored dimensions, so member ids are computed once.
+    """
+    stored = {}
+    for name in TABLE_ORDER:
+        stored[name] = store.overwrite(name, tables[name])
+        if hasattr(tables, "use"):
+            tables.use(name, stored[name])
     modeling.release(tables)
     return stored
 
@@ -88,12 +96,19 @@ def validate_model(tables: dict[str, DataFrame]) -> DataFrame:
 def validate_and_publish(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Check all constraints together; publish the nine tables only if none fails.
 
-    The report has one row per constraint (17 rows) and is small enough to
-    bring to the driver for the decision.
+    The tables are first materialized once in the shared checkpoint folder,
+    so the 17 checks and the publication read the same, finished rows.  The
+    report has one row per constraint and is small enough to bring to the
+    driver for the decision.
     """
-    report = cut_lineage(validate_model(tables))
+    staged = {}
+    for name in TABLE_ORDER:
+        staged[name] = cut_lineage(tables[name])
+        if hasattr(tables, "use"):
+            tables.use(name, staged[name])
+    report = cut_lineage(validate_model(staged))
     if report.where("violations > 0").isEmpty():
-        store.publish({name: tables[name] for name in TABLE_ORDER})
+        store.publish(staged)
     return report
 
 

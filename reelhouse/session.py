@@ -40,6 +40,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder (reliable, not local)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
+
+    Like a reliable checkpoint it survives the loss of executors and ends the
+    lineage, but it computes ``df`` once (an uncached ``checkpoint`` runs it
+    twice) and stores it columnar and compressed.
+    """
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

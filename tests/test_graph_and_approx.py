@@ -207,6 +207,17 @@ def test_naive_bayes_matches_python(spark):
 
 
 def test_genre_model_matches_python(spark, sf001):
-    rows = approx.genre_from_description(spark, sf001).collect()
-    assert rows
-    assert all(r.predicted_genre is not None for r in rows)
+    from reelhouse.operators.modeling import clean_records, fact_rows
+    from reelhouse.functions.text import split_tokens
+    from reelhouse.plans.records import raw_records
+    kept = clean_records(raw_records(spark, sf001))
+    rows = (fact_rows(kept, {"label": F.element_at(split_tokens("listed_in"), 1)})
+            .select("show_id", similarity.word_list(F.col("description")).alias("words"), "label")
+            .where(F.col("label").isNotNull()).distinct().collect())
+    parity = [int(re.search(r"[0-9]+", r.show_id).group(0)) % 2 for r in rows]
+    train = [(list(r.words), r.label) for r, p in zip(rows, parity) if p == 0]
+    test = [r for r, p in zip(rows, parity) if p == 1]
+    want = sorted(zip([r.show_id for r in test], [r.label for r in test],
+                      _python_nb(train, [list(r.words) for r in test])))
+    got = sorted(tuple(r) for r in approx.genre_from_description(spark, sf001).collect())
+    assert got == want
