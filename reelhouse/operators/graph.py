@@ -1,43 +1,76 @@
 """Graph algorithms over membership tables (nodes linked through shared groups).
 
 Two actors are neighbours when they share a show.  Materializing those
-edges would emit every pair of a show's cast, so the algorithms run on the
-bipartite actor-show graph instead: a step from an actor to its shows and
-back reaches exactly its neighbours.  Each round is a pair of joins and
-grouped minima; the loop state is checkpointed every round.
+edges would emit every pair of a show's cast, so neither algorithm does:
+components start from one star per show (members linked to its least
+member), and breadth-first search walks the bipartite actor-show graph, where
+a step from an actor to its shows and back reaches exactly its neighbours.
+Loop state is written to the shared folder every round.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
+
+def _undirected(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are linked to the least of its neighbourhood."""
+    both = _undirected(e)
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    out = both.join(m, "u").where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.col("m").alias("v"))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are linked to the least of them."""
+    down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    m = down.groupBy("u").agg(F.min("v").alias("m"))
+    out = (down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+           .unionByName(m.select("u", F.col("m").alias("v"))))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
 
 def connected_components(memberships: DataFrame, node: str, group: str,
-                         nodes: DataFrame | None = None, max_rounds: int = 100_000) -> DataFrame:
+                         nodes: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
     """``(node, component)``: component is the smallest node reachable from it.
 
-    Minimum-label propagation to the fixed point: a group takes the least
-    label of its members, a node the least label of its groups.  ``nodes``
-    adds members of no group, which stay alone.
+    Each group first links its members to its least member (a star, not a
+    clique, so no pairs are emitted).  Alternating large-star and small-star
+    steps (Kiveris et al., 2014) then turn every component into a star
+    around its least node in O(log^2 n) rounds; the edge set is written to
+    the shared folder after each round.  ``nodes`` adds members of no group,
+    which stay alone.
     """
-    edges = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = cut_lineage(edges.select("n").distinct().withColumn("label", F.col("n")))
+    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
+    least_member = members.groupBy("g").agg(F.min("n").alias("c"))
+    edges = cut_lineage(members.join(least_member, "g").where(F.col("n") != F.col("c"))
+                        .select(F.col("n").alias("u"), F.col("c").alias("v")).distinct())
+    rounds = 0
     for _ in range(max_rounds):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        fresh = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label"))
-        fresh = cut_lineage(fresh)
-        changed = (fresh.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") < F.col("old")))
-        labels = fresh
-        if changed.isEmpty():
+        rounds += 1
+        fresh = cut_lineage(_small_star(_large_star(edges)))
+        same = (fresh.exceptAll(edges).isEmpty() and edges.exceptAll(fresh).isEmpty())
+        edges = fresh
+        if same:
             break
-    edges.unpersist()
-    out = labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    log.info("connected components converged after %d rounds", rounds)
+    both = _undirected(edges)
+    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
+    out = (members.select("n").distinct().join(labels, members["n"] == labels["u"], "left")
+           .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
     if nodes is not None:
         alone = nodes.select(F.col(node)).distinct().join(out, node, "left_anti")
         out = out.unionByName(alone.withColumn("component", F.col(node)))
