@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import RAW_COLUMNS
 from reelhouse.operators import changefeed
 from reelhouse.operators.asof import asof_lookup
+from reelhouse.operators.selection import nearest_rank_values
 from reelhouse.operators.analytics import top_k
 from reelhouse.plans.model import normalize_records
 from reelhouse.plans.records import raw_records
@@ -72,12 +73,18 @@ def _seconds_between(start: str, end: str):
 
 
 def update_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of changed_at: events, and the nearest-rank median and 99th percentile delay."""
-    ev = events(spark, data_dir).withColumn("delay", _seconds_between("changed_at", "received_at"))
-    return ev.groupBy(F.to_date("changed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("p50_seconds"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_seconds"))
+    """Per day of changed_at: events, and the nearest-rank median and 99th percentile delay.
+
+    Delays are whole microseconds, so the percentiles are found exactly by
+    distributed selection; no day's delays are gathered in one place.
+    """
+    ev = events(spark, data_dir).select(
+        F.to_date("changed_at").alias("day"),
+        F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")).alias("delay_us"))
+    picked = nearest_rank_values(ev, "day", "delay_us", {"p50": 0.5, "p99": 0.99})
+    return picked.select("day", F.col("n").alias("events"),
+                         (F.col("p50") / F.lit(1_000_000.0)).alias("p50_seconds"),
+                         (F.col("p99") / F.lit(1_000_000.0)).alias("p99_seconds"))
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
