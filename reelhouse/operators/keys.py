@@ -34,31 +34,52 @@ def dense_rank_ids(values: DataFrame, value_col: str, id_col: str = "id",
     among all distinct values in ascending code-point order.
     """
     distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    total = distinct.count()
+    ranked = ordered_positions(distinct, [value_col], None, "_rank", rows_per_range, sample_per_range)
+    return ranked.select(value_col, format_key(F.col("_rank"), prefix, pad).alias(id_col))
+
+
+def _null_first_key(row):
+    return tuple((v is not None, v) for v in row)
+
+
+def ordered_positions(df: DataFrame, order: list[str], weight: str | None = None,
+                      out_col: str = "position", rows_per_range: int = 2_000_000,
+                      sample_per_range: int = 64) -> DataFrame:
+    """``df`` with ``out_col``: total weight of the rows before each row in ``order``.
+
+    Order is ascending with NULLs first, strings by code point.  Rows are
+    cut into ranges of the sort key at boundaries drawn from a bounded
+    sample; each range is ordered on its own and shifted by the weight of
+    the ranges before it, so no task holds more than about one range, however
+    many rows share a leading key.  Rows with equal keys get positions in an
+    arbitrary order.
+    """
+    wcol = F.col(weight) if weight else F.lit(1)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    total = df.count()
     ranges = max(1, math.ceil(total / rows_per_range))
+    before = Window.unboundedPreceding, -1
     if ranges == 1:
-        # at most rows_per_range values (just counted): one sorted task suffices
-        ranked = distinct.withColumn("_rank", F.row_number().over(Window.orderBy(value_col)) - 1)
-        return ranked.select(value_col, format_key(F.col("_rank"), prefix, pad).alias(id_col))
-    else:
-        fraction = min(1.0, ranges * sample_per_range / max(total, 1))
-        sample = sorted(r[0] for r in distinct.sample(fraction=fraction, seed=17).collect())
-        step = max(1, len(sample) // ranges)
-        bounds = sorted(set(sample[step::step]))
-        # bucket = number of boundaries at or below the value
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                                 lambda b: b <= F.col(value_col)))
-    bucketed = distinct.withColumn("_range", bucket)
-    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
+        # at most rows_per_range rows (just counted): one sorted task suffices
+        w = Window.orderBy(*sort).rowsBetween(*before)
+        return df.withColumn(out_col, F.coalesce(F.sum(wcol).over(w), F.lit(0)))
+    fraction = min(1.0, ranges * sample_per_range / max(total, 1))
+    sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()),
+                    key=_null_first_key)
+    step = max(1, len(sample) // ranges)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, row)])
+              for row in sample[step::step]]
+    key = F.struct(*[F.col(c) for c in order])
+    bucketed = df.withColumn("_range", F.size(F.filter(F.array(*bounds), lambda b: b <= key)))
+    sizes = bucketed.groupBy("_range").agg(F.sum(wcol).alias("_size"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_range").rowsBetween(*before)), F.lit(0)))
+    w = Window.partitionBy("_range").orderBy(*sort).rowsBetween(*before)
     # one row per range: a proven bound of ``ranges`` rows
-    ranked = (bucketed.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("_range").orderBy(value_col)) - 1 + F.col("_offset")))
-    return ranked.select(value_col, format_key(F.col("_rank"), prefix, pad).alias(id_col))
+    return (bucketed.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+            .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(wcol).over(w), F.lit(0)))
+            .drop("_range", "_offset"))
 
 
 def occurrence_numbers(df: DataFrame, key_cols: list[str], order_cols: list[str],

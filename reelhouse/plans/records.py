@@ -12,6 +12,7 @@ from reelhouse.functions.text import (
     trim_spaces,
 )
 from reelhouse.operators import modeling
+from reelhouse.operators.keys import ordered_positions
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
@@ -105,20 +106,22 @@ def _versions(raw: DataFrame) -> DataFrame:
 def record_occurrence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of each show id 1..copies in a fixed column order.
 
-    Exact copies are counted first, so the per-id window only ranks distinct
-    versions; identical rows then take consecutive numbers.
+    Exact copies are counted first (map-side), then each distinct version
+    gets its position in the global (show_id, columns) order from range
+    buckets, so a show id with a huge number of rows is spread over many
+    tasks.  A show id's first position, subtracted, numbers its rows from 1;
+    identical rows take consecutive numbers.
     """
     versions = _versions(raw_records(spark, data_dir))
-    order = [F.col(c).asc_nulls_first() for c in RAW_COLUMNS[1:]]
-    w = Window.partitionBy("show_id").orderBy(*order)
-    ranked = (versions
-              .withColumn("_end", F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("copies", F.sum("_copies").over(Window.partitionBy("show_id"))))
-    return (ranked.select(
-        "show_id", "title", "description",
-        F.explode(F.sequence(F.col("_end") - F.col("_copies") + 1, F.col("_end"))).alias("occurrence"),
-        "copies")
-        .withColumn("occurrence", F.col("occurrence").cast("int")))
+    placed = ordered_positions(versions, RAW_COLUMNS, "_copies", "_pos")
+    per_id = placed.groupBy("show_id").agg(F.min("_pos").alias("_first"),
+                                           F.sum("_copies").alias("copies"))
+    start = F.col("_pos") - F.col("_first") + 1
+    return (placed.join(per_id, "show_id")
+            .select("show_id", "title", "description",
+                    F.explode(F.sequence(start, start + F.col("_copies") - 1)).alias("occurrence"),
+                    "copies")
+            .withColumn("occurrence", F.col("occurrence").cast("int")))
 
 
 def raw_show_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,35 @@ def test_matches_sorting(spark):
         assert got[g].n == len(xs)
         for name, p in fractions.items():
             assert got[g][name] == _nearest_rank(xs, p), (g, name)
+
+
+def test_positions_split_into_ranges(spark):
+    from pyspark.sql import functions as F
+    from reelhouse.operators.keys import ordered_positions
+    rng = random.Random(3)
+    rows = [("hot", rng.choice(["a", "b", None, "c"]), i, rng.randint(1, 3)) for i in range(400)]
+    rows += [(None, "z", 1, 2), ("cold", None, None, 1), ("cold", "a", 5, 4)]
+    df = spark.createDataFrame(rows, "k string, s string, i long, w long")
+    got = ordered_positions(df, ["k", "s", "i"], "w", "pos", rows_per_range=50, sample_per_range=8)
+    got = {(r.k, r.s, r.i): r.pos for r in got.collect()}
+
+    def key(r):
+        return tuple((v is not None, v) for v in r[:3])
+
+    want, run = {}, 0
+    for r in sorted(rows, key=key):
+        want[r[:3]] = run
+        run += r[3]
+    assert got == want
+
+
+def test_dense_ids_do_not_depend_on_ranges(spark):
+    from reelhouse.operators.keys import dense_rank_ids
+    names = [f"n{i:03d}" for i in range(300)] + ["Ann", "ann", "Zoé", "Zoé", "", None, "n001"]
+    df = spark.createDataFrame([(n,) for n in names], "v string").repartition(7)
+    one = dict(dense_rank_ids(df, "v", "id", "dt", 5).collect())
+    many = dict(dense_rank_ids(df, "v", "id", "dt", 5, rows_per_range=20, sample_per_range=4).collect())
+    ordered = sorted({n for n in names if n is not None})
+    assert one == many == {n: f"dt{i:05d}" for i, n in enumerate(ordered)}
+    wide = dict(dense_rank_ids(df, "v", "id", "dt", 1).collect())
+    assert wide["n299"] == "dt" + str(ordered.index("n299"))
