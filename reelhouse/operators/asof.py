@@ -1,54 +1,62 @@
-"""As-of lookups: for each probe, the last (or next) event of its key around a position.
-
-Spark has no as-of join.  A window over each key would put every event of a
-hot key in one task, so events are cut into day buckets:
-
-* within the probe's own day, probe and events meet by an equi-join on
-  (key, day) and a position filter;
-* for earlier (or later) days, each (key, day) is first reduced to its last
-  (first) event by a map-side-combined aggregate, and the probe takes the
-  nearest such day.  That side is bounded by the number of days a key has
-  events, not by the number of events.
+"""As-of lookups: for each probe, the nearest event of its key before (or after) it.
+
+Spark has no as-of join, and joining probes with the events of their key
+would pair every probe with every event of a hot key.  Instead probes and
+events are put in one order (key, position) and each probe takes the last
+event seen before it: a forward fill (``keys.fill_forward``) over ranges of
+that order, so a key holding a large share of the events is spread over
+many tasks.  For "after" the positions are negated and the same fill runs.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+from reelhouse.operators.keys import fill_forward
+
+_EPOCH = datetime.datetime(1970, 1, 1)
 
 
-def _day(ts: Column) -> Column:
-    return F.to_date(ts)
+def _sort_value(df: DataFrame, c: str, negate: bool) -> Column:
+    kind = df.schema[c].dataType
+    if isinstance(kind, TimestampNTZType):
+        v = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(c))
+    elif isinstance(kind, TimestampType):
+        v = F.unix_micros(F.col(c))
+    else:
+        v = F.col(c).cast("long")
+    return -v if negate else v
 
 
 def asof_lookup(probes: DataFrame, events: DataFrame, key: str, time_col: str,
                 position: list[str], payload: list[str], direction: str = "before",
-                probe_id: str = "probe_id") -> DataFrame:
+                probe_id: str = "probe_id", rows_per_range: int = 2_000_000) -> DataFrame:
     """``(probe_id, <payload>...)`` of the nearest event strictly before/after each probe.
 
-    ``probes`` has ``probe_id``, ``key``, ``time_col`` and the ``position``
-    columns; ``events`` has ``key``, the ``position`` columns (the first is
-    ``time_col``) and ``payload``.  Positions compare as a tuple.  Probes with
-    no such event get NULL payload.
+    ``probes`` has ``probe_id``, ``key`` and the ``position`` columns;
+    ``events`` has ``key``, the ``position`` columns and ``payload``.
+    Positions (timestamps or integers) compare as a tuple.  Probes with no
+    such event get NULL payload.  ``time_col`` is kept for callers that
+    name the leading position column.
     """
-    before = direction == "before"
-    pos = F.struct(*[F.col(c) for c in position])
-    ev = events.select(F.col(key).alias("_k"), pos.alias("_pos"),
-                       _day(F.col(time_col)).alias("_day"),
-                       F.struct(*[F.col(c) for c in payload]).alias("_val"))
-    pr = probes.select(F.col(probe_id).alias("_pid"), F.col(key).alias("_qk"),
-                       F.struct(*[F.col(c) for c in position]).alias("_qpos"),
-                       _day(F.col(time_col)).alias("_qday"))
-    pick = F.max_by if before else F.min_by
-
-    same_day = (pr.join(ev, (pr["_qk"] == ev["_k"]) & (pr["_qday"] == ev["_day"]))
-                .where(F.col("_pos") < F.col("_qpos") if before else F.col("_pos") > F.col("_qpos"))
-                .groupBy("_pid").agg(pick("_val", "_pos").alias("_same")))
-    per_day = ev.groupBy("_k", "_day").agg(pick("_val", "_pos").alias("_dval"))
-    other_day = (pr.join(per_day, (pr["_qk"] == per_day["_k"])
-                         & (per_day["_day"] < pr["_qday"] if before else per_day["_day"] > pr["_qday"]))
-                 .groupBy("_pid").agg(pick("_dval", "_day").alias("_other")))
-    out = (pr.select("_pid").join(same_day, "_pid", "left").join(other_day, "_pid", "left")
-           .select(F.col("_pid").alias(probe_id),
-                   F.coalesce("_same", "_other").alias("_val")))
-    return out.select(probe_id, *[F.col(f"_val.{c}").alias(c) for c in payload])
+    negate = direction != "before"
+    keys = [f"_p{i}" for i in range(len(position))]
+    val_type = F.struct(*[F.col(c) for c in payload])
+    ev = events.select(F.col(key).alias("_k"),
+                       *[_sort_value(events, c, negate).alias(n) for c, n in zip(position, keys)],
+                       F.lit(1).alias("_kind"), val_type.alias("_val"),
+                       F.lit(None).cast(probes.schema[probe_id].dataType).alias("_pid"))
+    pr = probes.select(F.col(key).alias("_k"),
+                       *[_sort_value(probes, c, negate).alias(n) for c, n in zip(position, keys)],
+                       F.lit(0).alias("_kind"),
+                       F.lit(None).cast(ev.schema["_val"].dataType).alias("_val"),
+                       F.col(probe_id).alias("_pid"))
+    # a probe sorts before an event at the same position, so "strictly" holds
+    filled = fill_forward(ev.unionByName(pr), "_k", keys + ["_kind"], "_val", "_found",
+                          rows_per_range=rows_per_range)
+    return (filled.where(F.col("_kind") == 0)
+            .select(F.col("_pid").alias(probe_id), *[F.col(f"_found.{c}").alias(c) for c in payload]))

@@ -42,6 +42,60 @@ def _null_first_key(row):
     return tuple((v is not None, v) for v in row)
 
 
+def range_bucket(df: DataFrame, order: list[str], total: int, ranges: int,
+                 sample_per_range: int = 64) -> Column:
+    """Index of the key range each row falls in, for ``ranges`` ranges of similar size.
+
+    Boundaries are sort keys drawn from a bounded sample (about
+    ``ranges * sample_per_range`` rows); the index is the number of
+    boundaries at or below the row's key, so it grows with the key whatever
+    the boundaries are.
+    """
+    fraction = min(1.0, ranges * sample_per_range / max(total, 1))
+    sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()),
+                    key=_null_first_key)
+    step = max(1, len(sample) // ranges)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, row)])
+              for row in sample[step::step]]
+    if not bounds:
+        return F.lit(0)
+    key = F.struct(*[F.col(c) for c in order])
+    return F.size(F.filter(F.array(*bounds), lambda b: b <= key))
+
+
+def fill_forward(rows: DataFrame, key: str, order: list[str], value: str, out_col: str,
+                 rows_per_range: int = 2_000_000, sample_per_range: int = 64) -> DataFrame:
+    """``rows`` with ``out_col``: the last non-NULL ``value`` of an earlier row of the same key.
+
+    Rows are ordered by ``order`` within each key.  The whole table is cut
+    into ranges of (key, order); inside a range a window per key does the
+    work, and each (range, key) takes over the last value of the same key
+    from earlier ranges.  A key holding a large share of the rows spans many
+    ranges and so many tasks.
+    """
+    before = Window.unboundedPreceding, -1
+    total = rows.count()
+    ranges = max(1, math.ceil(total / rows_per_range))
+    if ranges == 1:
+        # at most rows_per_range rows (just counted)
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(*before)
+        return rows.withColumn(out_col, F.last(value, ignorenulls=True).over(w))
+    b = rows.withColumn("_range", range_bucket(rows, [key] + order, total, ranges, sample_per_range))
+    w = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(*before)
+    within = b.withColumn("_in", F.last(value, ignorenulls=True).over(w))
+    last_in_range = (b.where(F.col(value).isNotNull()).groupBy("_range", key)
+                     .agg(F.max_by(value, F.struct(*[F.col(c) for c in order])).alias("_last")))
+    # one row per (range, key): a key spans at most ``ranges`` rows here
+    carry = (b.select("_range", key).distinct().join(last_in_range, ["_range", key], "left")
+             .withColumn("_carry", F.last("_last", ignorenulls=True).over(
+                 Window.partitionBy(key).orderBy("_range").rowsBetween(*before)))
+             .select("_range", key, "_carry"))
+    return (within.join(carry, ["_range", key])
+            .withColumn(out_col, F.coalesce("_in", "_carry"))
+            .drop("_range", "_in", "_carry"))
+
+
 def ordered_positions(df: DataFrame, order: list[str], weight: str | None = None,
                       out_col: str = "position", rows_per_range: int = 2_000_000,
                       sample_per_range: int = 64) -> DataFrame:
@@ -63,15 +117,7 @@ def ordered_positions(df: DataFrame, order: list[str], weight: str | None = None
         # at most rows_per_range rows (just counted): one sorted task suffices
         w = Window.orderBy(*sort).rowsBetween(*before)
         return df.withColumn(out_col, F.coalesce(F.sum(wcol).over(w), F.lit(0)))
-    fraction = min(1.0, ranges * sample_per_range / max(total, 1))
-    sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()),
-                    key=_null_first_key)
-    step = max(1, len(sample) // ranges)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, row)])
-              for row in sample[step::step]]
-    key = F.struct(*[F.col(c) for c in order])
-    bucketed = df.withColumn("_range", F.size(F.filter(F.array(*bounds), lambda b: b <= key)))
+    bucketed = df.withColumn("_range", range_bucket(df, order, total, ranges, sample_per_range))
     sizes = bucketed.groupBy("_range").agg(F.sum(wcol).alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         Window.orderBy("_range").rowsBetween(*before)), F.lit(0)))

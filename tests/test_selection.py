@@ -62,3 +62,30 @@ def test_dense_ids_do_not_depend_on_ranges(spark):
     assert one == many == {n: f"dt{i:05d}" for i, n in enumerate(ordered)}
     wide = dict(dense_rank_ids(df, "v", "id", "dt", 1).collect())
     assert wide["n299"] == "dt" + str(ordered.index("n299"))
+
+
+def test_asof_over_many_ranges_with_a_hot_key(spark):
+    import datetime
+    from reelhouse.operators.asof import asof_lookup
+    rng = random.Random(11)
+    base = datetime.datetime(2022, 1, 1)
+    events = []
+    for cid in range(600):
+        k = "hot" if rng.random() < 0.6 else rng.choice(["a", "b", "c"])
+        t = base + datetime.timedelta(hours=rng.randint(0, 2000))
+        events.append((k, t, cid, f"v{cid}"))
+    probes = [(i, rng.choice(["hot", "a", "zz"]), base + datetime.timedelta(hours=rng.randint(0, 2000)),
+               rng.randint(0, 600)) for i in range(150)]
+    probes += [(1000 + i, e[0], e[1], e[2]) for i, e in enumerate(events[:40])]
+    ev = spark.createDataFrame(events, "k string, t timestamp_ntz, cid long, v string")
+    pr = spark.createDataFrame(probes, "probe_id long, k string, t timestamp_ntz, cid long")
+    for direction in ("before", "after"):
+        got = {r.probe_id: r.v for r in asof_lookup(pr, ev, "k", "t", ["t", "cid"], ["v"], direction,
+                                                    rows_per_range=60).collect()}
+        want = {}
+        for pid, k, t, cid in probes:
+            cands = [(et, ec, v) for ek, et, ec, v in events if ek == k and
+                     ((et, ec) < (t, cid) if direction == "before" else (et, ec) > (t, cid))]
+            pick = (max(cands) if direction == "before" else min(cands)) if cands else None
+            want[pid] = pick[2] if pick else None
+        assert got == want, direction
