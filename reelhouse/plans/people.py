@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
@@ -17,6 +19,8 @@ from reelhouse.plans.model import build_fact_shows, catalogue_model
 from reelhouse.plans.records import raw_records
 from reelhouse.session import read_table
 
+log = logging.getLogger(__name__)
+
 # Credit roles and the raw list column each comes from.
 ROLES = {"actor": "cast", "director": "director"}
 
@@ -232,11 +236,18 @@ class BridgeLookup(Transformer):
         return looked_up.where(F.col(id_col).isNull()).count()
 
 
-def cleaning_stage_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim, then look cast tokens up in the casting dimension, as one stage pipeline."""
+def cleaning_stage_chain(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Trim, then look cast tokens up in the casting dimension, as one stage pipeline.
+
+    With ``report`` the number of tokens left without an actor id is logged
+    (it runs one counting job).
+    """
     raw = raw_records(spark, data_dir)
     m = modeling.normalize(raw)
     stages = [TrimStringColumns(),
               BridgeLookup(m["casting"], listCol="cast", valueCol="actor", idCol="actor_id")]
-    return Pipeline(stages=stages).fit(raw).transform(raw).select("show_id", "token", "actor_id")
+    out = Pipeline(stages=stages).fit(raw).transform(raw).select("show_id", "token", "actor_id")
+    if report:
+        log.warning("cast tokens without an actor id: %d", BridgeLookup.unmatched(out, "actor_id"))
+    return out
 

@@ -22,12 +22,14 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On reading, an unquoted empty field is NULL and a quoted one ("") the empty
+# string; the NUL character stands for "no NULL marker" as no text holds it.
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

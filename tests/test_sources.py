@@ -130,3 +130,27 @@ def test_unreadable_files(spark):
     recs = delivery.records_of(parsed).collect()
     assert [(r.source_path, r.member_name, r.show_id, r.type) for r in recs] == [
         ("in/a.zip", "a.CSV", "s1", None)]
+
+
+def test_csv_round_trip_keeps_every_value(spark, workdir):
+    from reelhouse.sources import csv_export
+    # made-up awkward values for the test
+    rows = [("a\"b", "", None, " x ", "l1\nl2", "c,d", "\r\n", 1),
+            ("", None, "", "", " ", "\"", "x", None),
+            (None, "é ", "tab\there", "\"\"", ",", "a\r\nb", "", 3)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, "
+                                     "g string, n long")
+    back = csv_export.write_csv(df, os.path.join(workdir, "t"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_export_round_trips_every_table(spark, sf001, workdir):
+    from reelhouse.plans import business
+    from reelhouse.sources import csv_export
+    counts = dict(business.export_catalogue_csv(spark, sf001, workdir).collect())
+    assert len(counts) == 10
+    for name, n in counts.items():
+        stored = spark.read.parquet(os.path.join(workdir, "_tables", name))
+        back = csv_export.read_csv(spark, os.path.join(workdir, name), stored.schema)
+        assert back.count() == n == stored.count()
+        assert back.exceptAll(stored).isEmpty() and stored.exceptAll(back).isEmpty()
