@@ -62,7 +62,9 @@ def connected_components(memberships: DataFrame, node: str, group: str,
     for _ in range(max_rounds):
         rounds += 1
         fresh = cut_lineage(_small_star(_large_star(edges)))
-        same = (fresh.exceptAll(edges).isEmpty() and edges.exceptAll(fresh).isEmpty())
+        # both are sets, so an edge seen once is in exactly one of them
+        same = (fresh.unionByName(edges).groupBy("u", "v").count()
+                .where(F.col("count") == 1).isEmpty())
         edges = fresh
         if same:
             break

@@ -1,7 +1,7 @@
 """Near-duplicate text by MinHash and banding (locality-sensitive hashing).
 
-Each document's word set gets ``bands * rows`` minimum hashes, computed by
-Spark expressions on the word array (no Python).  Documents agreeing on
+Each document's word set gets ``bands * rows`` minimum hashes, one
+code-generated ``min(xxhash64(i, word))`` aggregate per hash (no Python).  Documents agreeing on
 all hashes of some band become candidates; candidates are then scored by
 their exact Jaccard index.  With 20 bands of 5 rows a pair of similarity
 0.9 is missed with probability about 2e-8, while pairs below 0.5 rarely
@@ -26,30 +26,32 @@ def word_list(text: Column) -> Column:
     return F.filter(words, lambda w: w != F.lit(""))
 
 
-def minhash_signature(words: Column, n_hashes: int) -> Column:
-    """Array of ``n_hashes`` minimum hashes of the word array (seeded xxhash64)."""
-    return F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-                       lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(i, w))))
-
-
 def similar_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                   bands: int = 20, rows: int = 5) -> DataFrame:
     """``(a, b, similarity)`` for pairs of different ids with Jaccard >= threshold.
 
     A pair of ids is reported once, with the best similarity over their texts.
     """
-    sets = (docs.select(F.col(id_col).alias("id"), word_set(F.col(text_col)).alias("w"))
-            .where(F.size("w") > 0).distinct())
-    signed = sets.withColumn("sig", minhash_signature(F.col("w"), bands * rows))
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
-        b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("h")))
-    keyed = signed.select("id", "w", F.explode(band_keys).alias("k"))
-    left = keyed.select(F.col("id").alias("a"), F.col("w").alias("wa"), "k")
-    right = keyed.select(F.col("id").alias("b"), F.col("w").alias("wb"), "k")
-    cand = (left.join(right, "k").where(F.col("a") < F.col("b"))
-            .select("a", "b", "wa", "wb").dropDuplicates(["a", "b", "wa", "wb"]))
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    scored = cand.select("a", "b", (inter / union).alias("similarity"))
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .where(F.col("text").isNotNull()).distinct()
+             .withColumn("doc", F.sha2(F.concat_ws("\u0001", "id", "text"), 256)))
+    sets = texts.select("doc", "id", word_set(F.col("text")).alias("w")).where(F.size("w") > 0)
+    words = sets.select("doc", F.explode("w").alias("word"))
+    n = bands * rows
+    # one code-generated aggregate per hash function: min over the document's words
+    sig = words.groupBy("doc").agg(*[F.min(F.xxhash64(F.lit(i), F.col("word"))).alias(f"h{i}")
+                                     for i in range(n)])
+    band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
+                                   F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("h"))
+                          for b in range(bands)])
+    keyed = sig.select("doc", F.explode(band_keys).alias("k")).join(sets.select("doc", "id"), "doc")
+    left = keyed.select(F.col("doc").alias("da"), F.col("id").alias("a"), "k")
+    right = keyed.select(F.col("doc").alias("db"), F.col("id").alias("b"), "k")
+    cand = left.join(right, "k").where(F.col("a") < F.col("b")).select("da", "db", "a", "b").distinct()
+    wa = sets.select(F.col("doc").alias("da"), F.col("w").alias("wa"))
+    wb = sets.select(F.col("doc").alias("db"), F.col("w").alias("wb"))
+    scored = (cand.join(wa, "da").join(wb, "db")
+              .select("a", "b", (F.size(F.array_intersect("wa", "wb"))
+                                 / F.size(F.array_union("wa", "wb"))).alias("similarity")))
     return (scored.where(F.col("similarity") >= threshold)
             .groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
