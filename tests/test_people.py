@@ -68,3 +68,21 @@ def test_fuzzy_pairs_against_brute_force(spark, sf001):
 def test_name_key():
     assert key_of("  Zo\u00e9   LEE ") == "zo\u00e9 lee"
     assert key_of("Ann  Lee") == key_of("ann lee")
+
+
+def test_stages_alone_and_chained(spark):
+    from pyspark.ml import Pipeline
+    from reelhouse.operators.stages import BridgeLookup, TrimStringColumns
+    # made-up rows for the test
+    raw = spark.createDataFrame([(" s1 ", " Ann, Bo ,, "), ("s2", None), ("s3", "Cy")],
+                                "show_id string, cast string")
+    dim = spark.createDataFrame([("Ann", "dt000000"), ("Bo", "dt000001")], "actor string, actor_id string")
+    trimmed = TrimStringColumns().transform(raw)
+    assert [r.show_id for r in trimmed.collect()] == ["s1", "s2", "s3"]
+    only_cast = TrimStringColumns(inputCols=["cast"]).transform(raw)
+    assert only_cast.first().show_id == " s1 "
+    lookup = BridgeLookup(dim, listCol="cast", valueCol="actor", idCol="actor_id")
+    out = Pipeline(stages=[TrimStringColumns(), lookup]).fit(raw).transform(raw)
+    assert sorted(map(tuple, out.collect())) == [("s1", "Ann", "dt000000"), ("s1", "Bo", "dt000001"),
+                                                 ("s3", "Cy", None)]
+    assert BridgeLookup.unmatched(out, "actor_id") == 1
