@@ -187,3 +187,53 @@ def daily_live_counts(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
                     .alias("live_shows"),
                     F.coalesce("upserts", F.lit(0)).alias("upserts"),
                     F.coalesce("deletes", F.lit(0)).alias("deletes")))
+
+
+def _reach(seeds: DataFrame, links: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+    """Ids reachable from ``seeds`` (column ``k``) along ``links`` from ``src`` to ``dst``."""
+    reached = cut_lineage(seeds.select("k").distinct())
+    for _ in range(max_rounds):
+        step = (links.join(reached.withColumnRenamed("k", src), src)
+                .select(F.col(dst).alias("k")).distinct().join(reached, "k", "left_anti"))
+        step = cut_lineage(step)
+        if step.isEmpty():
+            break
+        reached = cut_lineage(reached.unionByName(step))
+    return reached
+
+
+def affected_ids(new_events: DataFrame, all_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ids whose merged rows may change with ``new_events``, and the ids needed to recompute them.
+
+    The first set adds, to every id the new events touch, the targets of
+    rekeys out of those ids (transitively): what they received may differ.
+    The second adds the sources of rekeys into the first set (transitively),
+    whose histories decide what was moved.
+    """
+    touched = (new_events.select(F.col("show_id").alias("k"))
+               .unionByName(new_events.select(F.col("new_show_id").alias("k")))
+               .where(F.col("k").isNotNull()))
+    rekeys = (all_events.where((F.col("op") == "rekey") & F.col("new_show_id").isNotNull())
+              .select("show_id", "new_show_id").distinct())
+    changed = _reach(touched, rekeys, "show_id", "new_show_id")
+    needed = _reach(changed, rekeys, "new_show_id", "show_id")
+    return changed, needed
+
+
+def merge_increment(previous: DataFrame, snapshot: DataFrame, new_events: DataFrame,
+                    all_events: DataFrame) -> DataFrame:
+    """The merged catalogue after ``new_events``, given the one before them.
+
+    Only ids the new events can affect are recomputed, from their own and
+    their rekey sources' full histories; every other row is carried over.
+    Equal to ``apply_updates(snapshot, all_events)``.
+    """
+    changed, needed = affected_ids(new_events, all_events)
+    ev = (all_events.join(needed.withColumnRenamed("k", "show_id"), "show_id", "left_semi")
+          .unionByName(all_events.join(needed.withColumnRenamed("k", "new_show_id"),
+                                       "new_show_id", "left_semi")))
+    snap = snapshot.join(needed.withColumnRenamed("k", "show_id"), "show_id", "left_semi")
+    fresh = apply_updates(snap, ev).join(changed.withColumnRenamed("k", "show_id"), "show_id",
+                                         "left_semi")
+    kept = previous.join(changed.withColumnRenamed("k", "show_id"), "show_id", "left_anti")
+    return kept.unionByName(fresh)

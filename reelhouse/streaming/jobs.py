@@ -94,30 +94,58 @@ def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def merge_feed(stream: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str,
                available_now: bool = True):
-    """Keep ``out_dir/catalogue`` equal to the snapshot merged with every event seen so far.
-
-    Each batch appends its new change ids to the event log (copies already
-    logged by earlier batches are dropped), then the catalogue is rebuilt
-    from the snapshot and the whole log in event-time order, so late,
-    repeated and out-of-order events give the same result as a batch run.
+    """Keep the merged catalogue under ``out_dir`` equal to the snapshot plus every event seen.
+
+    Each batch appends its new change ids to the event log (copies logged by
+    earlier batches are dropped) and writes catalogue version ``v=<batch>``:
+    the previous version with only the affected ids recomputed from their
+    full histories, so late, repeated and out-of-order events give the same
+    result as a batch run.  A replayed batch rebuilds from the last version
+    before it, so replays are harmless.
     """
     spark = snapshot.sparkSession
-    log_dir = f"{out_dir}/event_log"
+    log_dir, cat_dir = f"{out_dir}/event_log", f"{out_dir}/catalogue"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_batches(spark, log_dir).where(F.col("batch") != batch_id)
+        earlier = _read_batches(spark, log_dir).where(F.col("batch") < batch_id)
         fresh = (changefeed.distinct_events(batch)
                  .join(earlier.select("change_id"), "change_id", "left_anti"))
         fresh.write.mode("overwrite").parquet(_batch_path(log_dir, batch_id))
-        log = spark.read.parquet(log_dir).drop("batch")
-        merged = changefeed.apply_updates(snapshot, log)
-        merged.write.mode("overwrite").parquet(f"{out_dir}/catalogue")
+        log = spark.read.parquet(log_dir).where(F.col("batch") <= batch_id).drop("batch")
+        fresh = spark.read.parquet(_batch_path(log_dir, batch_id))
+        base = _latest_version(spark, cat_dir, before=batch_id)
+        if base is None:
+            previous = (snapshot.select(*RAW_COLUMNS).distinct()
+                        .withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz")))
+        else:
+            previous = spark.read.parquet(f"{cat_dir}/v={base}")
+        merged = changefeed.merge_increment(previous, snapshot, fresh, log)
+        merged.write.mode("overwrite").parquet(f"{cat_dir}/v={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _latest_version(spark: SparkSession, cat_dir: str, before: int | None = None) -> int | None:
+    """Number of the newest complete catalogue version (below ``before`` if given)."""
+    try:
+        versions = spark.read.parquet(cat_dir).select("v").distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    if before is not None:
+        versions = versions.where(F.col("v") < before)
+    return versions.agg(F.max("v")).first()[0]
+
+
+def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest merged catalogue written by ``merge_feed``."""
+    v = _latest_version(spark, f"{out_dir}/catalogue")
+    return spark.read.parquet(f"{out_dir}/catalogue/v={v}")
+
+
 def ingest_files(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Parse each newly delivered file once; records and unreadable files go to their tables."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -162,7 +190,7 @@ def stream_apply_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, "title_records").select(*RAW_COLUMNS)
     _run(merge_feed(stream_table(spark, data_dir, "title_updates.parquet", schema), snapshot,
                     work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/catalogue")
+    return current_catalogue(spark, work)
 
 
 def stream_ingest_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_merge_stream_across_restart_matches_replay(spark, data_root, workdir):
     pq.write_table(chunks[-1][1], again)
     stream = jobs.stream_table(spark, feed_dir, "title_updates.parquet", schema)
     jobs.merge_feed(stream, snapshot, out, f"{out}/ck").awaitTermination()
-    got = _rows(spark.read.parquet(f"{out}/catalogue"))
+    got = _rows(jobs.current_catalogue(spark, out))
     recs = pd.read_parquet(os.path.join(folder, "title_records.parquet"))
     ups = pd.read_parquet(src)
     want = sorted((tuple(_norm(v) for v in r) for r in replay(recs, ups)), key=repr)
