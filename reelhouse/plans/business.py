@@ -174,3 +174,21 @@ def export_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def shows_lost_in_denormalized_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the denormalized view leaves out, with the bridges that have no link for them.
+
+    The view is an inner join across all four bridges, so a show with no
+    director (most series), or whose list held only empty items, vanishes
+    from it; this report makes that loss visible.
+    """
+    m = catalogue_model(spark, data_dir)
+    shows = m["shows"].select("show_id").distinct()
+    flags = [shows.join(m[d.bridge].select("show_id").distinct(), "show_id", "left_anti")
+             .select("show_id", F.lit(d.bridge).alias("bridge")) for d in CATALOGUE_DIMENSIONS]
+    missing = flags[0]
+    for f in flags[1:]:
+        missing = missing.unionByName(f)
+    return missing.groupBy("show_id").agg(
+        F.array_sort(F.collect_list("bridge")).alias("missing_bridges"))

@@ -408,3 +408,7 @@ STREAM_DEDUPE_UPDATE_EVENTS = ("SELECT DISTINCT ON (change_id) change_id, show_i
 
 STREAM_HOURLY_CHANGE_COUNTS = ("SELECT date_trunc('hour', changed_at) AS window_start, op, "
                                "count(DISTINCT change_id) AS events FROM title_updates GROUP BY ALL")
+
+SHOWS_LOST_IN_DENORMALIZED_VIEW = MODEL + "\nSELECT show_id, list_sort(list(bridge)) AS missing_bridges FROM (" + \
+    " UNION ALL ".join(f"SELECT DISTINCT show_id, '{b}' AS bridge FROM shows WHERE show_id NOT IN "
+                       f"(SELECT show_id FROM {b})" for _, _, _, _, _, b in _DIMS) + ") GROUP BY show_id"

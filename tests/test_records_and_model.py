@@ -34,6 +34,7 @@ CASES = [
     (business.q2b_genre_yoy, duckdb_sql.Q2B_GENRE_YOY),
     (business.q3_duration_by_rating, duckdb_sql.Q3_DURATION_BY_RATING),
     (business.q4_top_directors, duckdb_sql.Q4_TOP_DIRECTORS),
+    (business.shows_lost_in_denormalized_view, duckdb_sql.SHOWS_LOST_IN_DENORMALIZED_VIEW),
 ]
 
 
