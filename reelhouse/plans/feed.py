@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import RAW_COLUMNS
-from reelhouse.operators import changefeed
+from reelhouse.operators import changefeed, modeling
 from reelhouse.operators.asof import asof_lookup
 from reelhouse.operators.selection import nearest_rank_values
 from reelhouse.operators.analytics import top_k
-from reelhouse.plans.model import normalize_records
+from reelhouse.plans.model import validate_and_publish
 from reelhouse.plans.records import raw_records
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources.store import TableStore
@@ -140,14 +140,10 @@ def orphan_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_normalize_after_updates(spark: SparkSession, data_dir: str,
                                         store: TableStore | None = None) -> DataFrame:
     """Rebuild, validate and publish the nine tables from the merged catalogue."""
-    from reelhouse.operators import modeling
-    from reelhouse.plans.model import validate_and_publish
-
     store = store or TableStore(spark, new_work_dir(spark, "rebuilt"))
     merged = changefeed.apply_updates(raw_records(spark, data_dir), title_updates(spark, data_dir))
     staged = TableStore(spark, store.path("_staging"))
     merged = staged.overwrite(MERGED_TABLE, merged.select(*RAW_COLUMNS))
     tables = modeling.normalize(merged)
     validate_and_publish(tables, store)
-    out = modeling.long_form(tables)
-    return out
+    return modeling.long_form(tables)

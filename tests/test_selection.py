@@ -33,7 +33,6 @@ def test_matches_sorting(spark):
 
 
 def test_positions_split_into_ranges(spark):
-    from pyspark.sql import functions as F
     from reelhouse.operators.keys import ordered_positions
     rng = random.Random(3)
     rows = [("hot", rng.choice(["a", "b", None, "c"]), i, rng.randint(1, 3)) for i in range(400)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reelhouse.functions.text import RAW_COLUMNS
