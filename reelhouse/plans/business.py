@@ -162,7 +162,7 @@ def export_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "export")
     m = catalogue_model(spark, data_dir)
     store = TableStore(spark, f"{out_dir}/_tables")
-    stored = {name: store.overwrite(name, m[name]) for name in TABLE_ORDER}
+    stored = store.publish({name: m[name] for name in TABLE_ORDER})
     modeling.release(m)
     stored[DENORMALIZED_VIEW] = store.overwrite(DENORMALIZED_VIEW, denormalize(stored))
     counts = []

@@ -26,16 +26,15 @@ def catalogue_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def write_model(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the nine stored tables, then release the cached inputs.
+    """Replace the nine stored tables together (one commit), then release cached inputs.
 
-    Dimensions are written before bridges, and bridges resolve tokens
-    against the stored dimensions, so member ids are computed once.
+    Dimensions are materialized first and bridges resolve tokens against
+    them, so member ids are computed once.
     """
-    stored = {}
-    for name in TABLE_ORDER:
-        stored[name] = store.overwrite(name, tables[name])
-        if hasattr(tables, "use"):
-            tables.use(name, stored[name])
+    if hasattr(tables, "use"):
+        for d in CATALOGUE_DIMENSIONS:
+            tables.use(d.table, cut_lineage(tables[d.table]))
+    stored = store.publish({name: tables[name] for name in TABLE_ORDER})
     modeling.release(tables)
     return stored
 

@@ -37,9 +37,12 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write ``df`` as headed CSV to ``path`` and return it read back with ``df``'s schema."""
+    """Write ``df`` as headed CSV to a new folder ``path``; return it read back with ``df``'s schema.
+
+    An existing ``path`` is an error: the export never clears a folder.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 

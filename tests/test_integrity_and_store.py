@@ -72,3 +72,22 @@ def test_views_materialize_once_and_refresh(spark, sf001, workdir):
     assert view.select("show_id").distinct().count() <= 3
     full = business.refresh_view(store, m)
     assert full.count() >= few
+
+
+def test_store_versions_never_delete(spark, workdir):
+    store = TableStore(spark, workdir)
+    a = spark.createDataFrame([(1,)], "x long")
+    b = spark.createDataFrame([(2,), (3,)], "x long")
+    store.overwrite("t", a)
+    first = store.version("t")
+    store.overwrite("t", b)
+    assert store.version("t") > first
+    assert [r.x for r in spark.read.parquet(store.path("t", first)).collect()] == [1]
+    assert sorted(r.x for r in store.read("t").collect()) == [2, 3]
+    store.publish({"t": a, "u": b})
+    assert store.version("t") == store.version("u")
+    assert not store.exists("missing") and not store.has_rows("missing")
+    store.declare("e", a)
+    assert store.exists("e") and not store.has_rows("e")
+    assert store.stage_if_empty("e", b) and store.read("e").count() == 2
+    assert not store.stage_if_empty("e", a)

@@ -150,7 +150,7 @@ def test_export_round_trips_every_table(spark, sf001, workdir):
     counts = dict(business.export_catalogue_csv(spark, sf001, workdir).collect())
     assert len(counts) == 10
     for name, n in counts.items():
-        stored = spark.read.parquet(os.path.join(workdir, "_tables", name))
+        stored = TableStore(spark, os.path.join(workdir, "_tables")).read(name)
         back = csv_export.read_csv(spark, os.path.join(workdir, name), stored.schema)
         assert back.count() == n == stored.count()
         assert back.exceptAll(stored).isEmpty() and stored.exceptAll(back).isEmpty()
