@@ -142,7 +142,7 @@ def incremental_normalize_after_updates(spark: SparkSession, data_dir: str,
     """Rebuild, validate and publish the nine tables from the merged catalogue."""
     store = store or TableStore(spark, new_work_dir(spark, "rebuilt"))
     merged = changefeed.apply_updates(raw_records(spark, data_dir), title_updates(spark, data_dir))
-    staged = TableStore(spark, store.path("_staging"))
+    staged = TableStore(spark, f"{store.root}/_staging")
     merged = staged.overwrite(MERGED_TABLE, merged.select(*RAW_COLUMNS))
     tables = modeling.normalize(merged)
     validate_and_publish(tables, store)
