@@ -17,11 +17,6 @@ def top_k(df: DataFrame, measure: str, k: int, tie_break: list[str]) -> DataFram
     return df.orderBy(F.col(measure).desc(), *[F.col(c).asc() for c in tie_break]).limit(k)
 
 
-def rank_within(df: DataFrame, group: list[str], measure: str, rank_col: str = "rank") -> Column:
-    """SQL ``rank()`` of ``measure`` (descending) within each group."""
-    return F.rank().over(Window.partitionBy(*group).orderBy(F.col(measure).desc()))
-
-
 def rollup_count(df: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
     """Row counts at every prefix level of ``keys``; rolled-up keys are NULL."""
     return df.rollup(*keys).agg(F.count(F.lit(1)).alias(count_col))

@@ -129,13 +129,25 @@ def ordered_positions(df: DataFrame, order: list[str], weight: str | None = None
 
 
 def occurrence_numbers(df: DataFrame, key_cols: list[str], order_cols: list[str],
-                       occurrence_col: str = "occurrence", copies_col: str = "copies") -> DataFrame:
+                       weight: str | None = None, occurrence_col: str = "occurrence",
+                       copies_col: str = "copies", rows_per_range: int = 2_000_000) -> DataFrame:
     """Number rows 1..copies within each key, ordered by ``order_cols`` (NULLs first).
 
-    ``copies`` is the number of rows sharing the key.  The window is
-    partitioned by the key, so only rows of one key meet in one task.
+    With ``weight`` a row stands for that many identical rows and gets the
+    first of their numbers.  ``copies`` is the key's total weight.  Numbers
+    come from global positions over range buckets, so a key with a huge
+    number of rows is spread over many tasks.
     """
-    w = Window.partitionBy(*key_cols)
-    ordered = w.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return (df.withColumn(occurrence_col, F.row_number().over(ordered))
-            .withColumn(copies_col, F.count(F.lit(1)).over(w)))
+    wcol = F.col(weight) if weight else F.lit(1)
+    placed = ordered_positions(df, key_cols + order_cols, weight, "_pos", rows_per_range,
+                               sample_per_range=8)
+    per_key = placed.groupBy(*key_cols).agg(F.min("_pos").alias("_first"),
+                                            F.sum(wcol).alias(copies_col))
+    per_key = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in key_cols], "_first", copies_col)
+    cond = None
+    for k in key_cols:
+        c = placed[k].eqNullSafe(per_key[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return (placed.join(per_key, cond)
+            .withColumn(occurrence_col, F.col("_pos") - F.col("_first") + 1)
+            .drop("_pos", "_first", *[f"_k_{k}" for k in key_cols]))

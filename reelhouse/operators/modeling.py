@@ -186,11 +186,6 @@ def release(tables: dict[str, DataFrame]) -> None:
         kept.unpersist()
 
 
-def model_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine model tables without helper entries."""
-    return {k: v for k, v in tables.items() if not k.startswith("_")}
-
-
 def long_form(tables: dict[str, DataFrame], dimensions=CATALOGUE_DIMENSIONS) -> DataFrame:
     """The nine tables as rows of ``(table_name, row_key, member_key)``.
 

@@ -12,7 +12,7 @@ from reelhouse.functions.text import (
     trim_spaces,
 )
 from reelhouse.operators import modeling
-from reelhouse.operators.keys import ordered_positions
+from reelhouse.operators.keys import occurrence_numbers
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
@@ -107,20 +107,16 @@ def record_occurrence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of each show id 1..copies in a fixed column order.
 
     Exact copies are counted first (map-side), then each distinct version
-    gets its position in the global (show_id, columns) order from range
-    buckets, so a show id with a huge number of rows is spread over many
-    tasks.  A show id's first position, subtracted, numbers its rows from 1;
-    identical rows take consecutive numbers.
+    is numbered from its global position in (show_id, columns) order, so a
+    show id with a huge number of rows is spread over many tasks; identical
+    rows take consecutive numbers.
     """
     versions = _versions(raw_records(spark, data_dir))
-    placed = ordered_positions(versions, RAW_COLUMNS, "_copies", "_pos")
-    per_id = placed.groupBy("show_id").agg(F.min("_pos").alias("_first"),
-                                           F.sum("_copies").alias("copies"))
-    start = F.col("_pos") - F.col("_first") + 1
-    return (placed.join(per_id, "show_id")
-            .select("show_id", "title", "description",
-                    F.explode(F.sequence(start, start + F.col("_copies") - 1)).alias("occurrence"),
-                    "copies")
+    numbered = occurrence_numbers(versions, ["show_id"], RAW_COLUMNS[1:], "_copies", "_first_no")
+    start = F.col("_first_no")
+    return (numbered.select("show_id", "title", "description",
+                            F.explode(F.sequence(start, start + F.col("_copies") - 1)).alias("occurrence"),
+                            "copies")
             .withColumn("occurrence", F.col("occurrence").cast("int")))
 
 

@@ -88,3 +88,20 @@ def test_asof_over_many_ranges_with_a_hot_key(spark):
             pick = (max(cands) if direction == "before" else min(cands)) if cands else None
             want[pid] = pick[2] if pick else None
         assert got == want, direction
+
+
+def test_occurrence_numbers_over_many_ranges(spark):
+    from reelhouse.operators.keys import occurrence_numbers
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), rng.choice(["x", "y", None]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, o string, i long")
+    got = {r.i: (r.occurrence, r.copies) for r in
+           occurrence_numbers(df, ["k"], ["o", "i"]).collect()}
+    small = {r.i: (r.occurrence, r.copies) for r in
+             occurrence_numbers(df, ["k"], ["o", "i"], rows_per_range=40).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == k), key=lambda r: ((r[1] is not None, r[1]), r[2]))
+        for n, r in enumerate(group, start=1):
+            want[r[2]] = (n, len(group))
+    assert got == want == small
