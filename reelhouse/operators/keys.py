@@ -139,8 +139,7 @@ def occurrence_numbers(df: DataFrame, key_cols: list[str], order_cols: list[str]
     number of rows is spread over many tasks.
     """
     wcol = F.col(weight) if weight else F.lit(1)
-    placed = ordered_positions(df, key_cols + order_cols, weight, "_pos", rows_per_range,
-                               sample_per_range=8)
+    placed = ordered_positions(df, key_cols + order_cols, weight, "_pos", rows_per_range)
     per_key = placed.groupBy(*key_cols).agg(F.min("_pos").alias("_first"),
                                             F.sum(wcol).alias(copies_col))
     per_key = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in key_cols], "_first", copies_col)
