@@ -12,6 +12,7 @@ from reelhouse.plans.business import linked, movie_minutes
 from reelhouse.operators.modeling import clean_records, fact_rows
 from reelhouse.plans.model import build_fact_shows, catalogue_model
 from reelhouse.plans.records import raw_records
+from reelhouse.session import cut_lineage
 
 # Source actor of the degrees-of-separation report.
 SOURCE_ACTOR = "Karen Karenka"
@@ -61,7 +62,8 @@ def approx_heavy_hitter_actors(spark: SparkSession, data_dir: str, support: floa
     reported figures carry no error; the threshold needs the total, a scalar.
     """
     bridge = catalogue_model(spark, data_dir)["rt_show_casting"]
-    counts = bridge.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits_estimate"))
+    # one pass over the credits; the per-actor counts are kept for the filter
+    counts = cut_lineage(bridge.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits_estimate")))
     total = counts.agg(F.sum("credits_estimate")).first()[0] or 0
     return counts.where(F.col("credits_estimate") >= F.lit(support * total))
 
