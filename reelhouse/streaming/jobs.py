@@ -68,7 +68,9 @@ def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, available_no
     Events arrive in receiving order, at most LATENESS after they happened,
     so the event-time watermark never passes an event still to come.
     Aggregates run in update mode; each batch writes its updated windows to
-    ``batch=<id>`` and the current table is the latest row of each window.
+    ``counts/batch=<id>`` and the current table is the latest row of each
+    window.  A second small stream records the newest event time per batch,
+    so ``finished_hourly_counts`` can tell windows the watermark has closed.
     """
     counts = (stream.withColumn("_changed", wall_clock_to_instant(F.col("changed_at")))
               .withWatermark("_changed", LATENESS)
@@ -76,22 +78,45 @@ def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, available_no
               .groupBy(F.window("_changed", "1 hour"), "op")
               .agg(F.count(F.lit(1)).alias("events")))
 
+    marks = stream.select("changed_at")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select(instant_to_wall_clock(F.col("window.start")).alias("window_start"), "op", "events")
-         .write.mode("overwrite").parquet(_batch_path(out_dir, batch_id)))
+         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id)))
+
+    def mark(batch: DataFrame, batch_id: int) -> None:
+        (batch.agg(F.max("changed_at").alias("newest"))
+         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/marks", batch_id)))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
+    marker = marks.writeStream.foreachBatch(mark).option("checkpointLocation", f"{checkpoint}-marks")
+    marker = marker.trigger(availableNow=True) if available_now else marker
+    marker.start().awaitTermination() if available_now else marker.start()
     return writer.start()
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _read_batches(spark, out_dir, "window_start timestamp_ntz, op string, events long, batch int")
+    """Every window's latest count (windows still open may grow)."""
+    rows = _read_batches(spark, f"{out_dir}/counts",
+                         "window_start timestamp_ntz, op string, events long, batch int")
     return (rows.groupBy("window_start", "op")
             .agg(F.max_by("events", "batch").alias("events")))
 
 
+def finished_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows the watermark has passed: LATENESS behind the newest change seen, they are final."""
+    marks = _read_batches(spark, f"{out_dir}/marks", "newest timestamp_ntz, batch int")
+    newest = marks.agg(F.max("newest")).first()[0]
+    counts = current_hourly_counts(spark, out_dir)
+    if newest is None:
+        return counts.limit(0)
+    days = int(LATENESS.split()[0])
+    cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+    return counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cutoff)
+
+
 def merge_feed(stream: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str,
                available_now: bool = True):
     """Keep the merged catalogue under ``out_dir`` equal to the snapshot plus every event seen.
@@ -179,8 +204,8 @@ def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_dir(spark, "hourly-stream")
     schema = read_table(spark, data_dir, "title_updates").schema
     _run(hourly_counts(stream_table(spark, data_dir, "title_updates.parquet", schema),
-                       f"{work}/counts", f"{work}/checkpoint"))
-    return current_hourly_counts(spark, f"{work}/counts")
+                       f"{work}/hourly", f"{work}/checkpoint"))
+    return current_hourly_counts(spark, f"{work}/hourly")
 
 
 def stream_apply_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 import pandas as pd
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from reelhouse.functions.text import RAW_COLUMNS
 from reelhouse.plans import duckdb_sql, staging
 from reelhouse.streaming import jobs
@@ -50,11 +52,15 @@ def test_dedupe_and_hourly_across_restart(spark, sf001, workdir):
         stream = jobs.stream_table(spark, feed_dir, "title_updates.parquet", schema)
         jobs.dedupe_feed(stream, f"{out}/events", f"{out}/ck1").awaitTermination()
         stream = jobs.stream_table(spark, feed_dir, "title_updates.parquet", schema)
-        jobs.hourly_counts(stream, f"{out}/counts", f"{out}/ck2").awaitTermination()
+        jobs.hourly_counts(stream, f"{out}/hourly", f"{out}/ck2").awaitTermination()
     events = spark.read.parquet(f"{out}/events").select(*jobs.FEED_COLUMNS)
     assert_same(events, sf001, duckdb_sql.STREAM_DEDUPE_UPDATE_EVENTS)
-    assert_same(jobs.current_hourly_counts(spark, f"{out}/counts").select("window_start", "op", "events"),
+    assert_same(jobs.current_hourly_counts(spark, f"{out}/hourly").select("window_start", "op", "events"),
                 sf001, duckdb_sql.STREAM_HOURLY_CHANGE_COUNTS)
+    finished = jobs.finished_hourly_counts(spark, f"{out}/hourly")
+    newest = spark.read.parquet(src).agg(F.max("changed_at")).first()[0]
+    assert finished.where(F.col("window_start") > F.lit(newest)).isEmpty()
+    assert 0 < finished.count() < jobs.current_hourly_counts(spark, f"{out}/hourly").count()
 
 
 def test_merge_stream_across_restart_matches_replay(spark, data_root, workdir):
