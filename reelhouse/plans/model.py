@@ -25,18 +25,29 @@ def catalogue_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return modeling.normalize(raw_records(spark, data_dir))
 
 
-def write_model(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the nine stored tables together (one commit), then release cached inputs.
+def stage_model(store: TableStore, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
+    """Write the nine tables as one uncommitted version of the store.
 
-    Dimensions are materialized first and bridges resolve tokens against
-    them, so member ids are computed once.
+    Dimensions are written first and bridges resolve tokens against the
+    written dimensions, so member ids are computed once.
     """
+    dims = {d.table: tables[d.table] for d in CATALOGUE_DIMENSIONS}
+    version, staged = store.stage(dims)
     if hasattr(tables, "use"):
-        for d in CATALOGUE_DIMENSIONS:
-            tables.use(d.table, cut_lineage(tables[d.table]))
-    stored = store.publish({name: tables[name] for name in TABLE_ORDER})
+        for name, df in staged.items():
+            tables.use(name, df)
+    rest = {name: tables[name] for name in TABLE_ORDER if name not in staged}
+    _, more = store.stage(rest, version)
+    staged.update(more)
+    return version, {name: staged[name] for name in TABLE_ORDER}
+
+
+def write_model(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the nine stored tables together (one commit), then release cached inputs."""
+    version, staged = stage_model(store, tables)
+    store.commit(TABLE_ORDER, version)
     modeling.release(tables)
-    return stored
+    return staged
 
 
 def normalize_records(spark: SparkSession, raw: DataFrame,
@@ -95,19 +106,19 @@ def validate_model(tables: dict[str, DataFrame]) -> DataFrame:
 def validate_and_publish(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Check all constraints together; publish the nine tables only if none fails.
 
-    The tables are first materialized once in the shared checkpoint folder,
-    so the 17 checks and the publication read the same, finished rows.  The
-    report has one row per constraint and is small enough to bring to the
-    driver for the decision.
+    The tables are written once as an uncommitted version of the store; the
+    17 checks read exactly those rows, and the version is committed (made
+    current, all nine at once) only when every check passes.  The report
+    has one row per constraint and is small enough to bring to the driver
+    for the decision.
     """
-    staged = {}
-    for name in TABLE_ORDER:
-        staged[name] = cut_lineage(tables[name])
-        if hasattr(tables, "use"):
-            tables.use(name, staged[name])
+    version, staged = stage_model(store, tables)
+    if hasattr(tables, "use"):
+        for name, df in staged.items():
+            tables.use(name, df)
     report = cut_lineage(validate_model(staged))
     if report.where("violations > 0").isEmpty():
-        store.publish(staged)
+        store.commit(TABLE_ORDER, version)
     return report
 
 

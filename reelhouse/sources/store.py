@@ -54,14 +54,28 @@ class TableStore:
             raise KeyError(f"no table {name!r} in {self.root}")
         return self.spark.read.parquet(self.path(name, version))
 
-    def _write(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        version = time.time_ns()
+    def stage(self, tables: dict[str, DataFrame], version: int | None = None
+              ) -> tuple[int, dict[str, DataFrame]]:
+        """Write tables as a new (or the given) version without making them current.
+
+        Returns the version and the staged tables; ``commit`` publishes them,
+        and a version never committed is simply never read.
+        """
+        version = time.time_ns() if version is None else version
         for name, df in tables.items():
             df.write.parquet(self.path(name, version))
-        commit = self.spark.createDataFrame([(name, version) for name in tables],
-                                            "name string, version long")
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return {name: self.spark.read.parquet(self.path(name, version)) for name in tables}
+        return version, {name: self.spark.read.parquet(self.path(name, version)) for name in tables}
+
+    def commit(self, names, version: int) -> None:
+        """Make ``version`` current for every named table, in one appended log file."""
+        rows = self.spark.createDataFrame([(name, version) for name in names],
+                                          "name string, version long")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def _write(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        version, staged = self.stage(tables)
+        self.commit(list(tables), version)
+        return staged
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's whole content (as a new version) and return it as stored."""
