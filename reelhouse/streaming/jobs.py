@@ -92,8 +92,10 @@ def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, available_no
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     marker = marks.writeStream.foreachBatch(mark).option("checkpointLocation", f"{checkpoint}-marks")
-    marker = marker.trigger(availableNow=True) if available_now else marker
-    marker.start().awaitTermination() if available_now else marker.start()
+    if available_now:
+        marker.trigger(availableNow=True).start().awaitTermination()
+    else:
+        marker.start()
     return writer.start()
 
 
