@@ -9,6 +9,7 @@ from reelhouse.functions.numbers import leading_int
 from reelhouse.operators import analytics, modeling
 from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER
 from reelhouse.plans.model import catalogue_model
+from reelhouse.plans.records import raw_records
 from reelhouse.session import new_work_dir
 from reelhouse.sources import csv_export
 from reelhouse.sources.store import TableStore
@@ -115,7 +116,7 @@ def materialize_business_views(spark: SparkSession, data_dir: str,
                                store: TableStore | None = None) -> DataFrame:
     """Store the five business views under their names unless they exist."""
     store = store or TableStore(spark, new_work_dir(spark, "views"))
-    m = catalogue_model(spark, data_dir)
+    m = modeling.normalize(raw_records(spark, data_dir), cache=True)
     out = materialize_views(spark, m, store)
     modeling.release(m)
     return out
@@ -160,7 +161,7 @@ def export_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     back from its CSV output.
     """
     out_dir = out_dir or new_work_dir(spark, "export")
-    m = catalogue_model(spark, data_dir)
+    m = modeling.normalize(raw_records(spark, data_dir), cache=True)
     store = TableStore(spark, f"{out_dir}/_tables")
     stored = store.publish({name: m[name] for name in TABLE_ORDER})
     modeling.release(m)
