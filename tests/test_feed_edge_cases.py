@@ -62,3 +62,21 @@ def test_chains_and_odd_rekeys(spark):
     titles = {r[0][1]: r[2][1] for r in got}
     assert titles["h"] == "h1" and "e" not in titles and "f" not in titles
     assert titles["c"] == "orig c"
+
+
+def test_daily_live_counts_match_replay(spark, sf001):
+    import os
+    from reelhouse.plans import feed
+    recs = pd.read_parquet(os.path.join(sf001, "title_records.parquet"))
+    ups = pd.read_parquet(os.path.join(sf001, "title_updates.parquet"))
+    got = {r.day: (r.live_shows, r.upserts, r.deletes) for r in feed.daily_live_catalogue_size(spark, sf001).collect()}
+    ev = ups.drop_duplicates("change_id")
+    first, last = ev["changed_at"].min().normalize(), ev["changed_at"].max().normalize()
+    days = pd.date_range(first, last, freq="D")
+    assert len(got) == len(days)
+    for day in days[:: max(1, len(days) // 40)]:
+        midnight = day + pd.Timedelta(days=1)
+        live = len({row[0] for row in replay(recs, ups, before=midnight)})
+        today = ev[(ev["changed_at"] >= day) & (ev["changed_at"] < midnight)]
+        want = (live, int((today["op"] == "upsert").sum()), int((today["op"] == "delete").sum()))
+        assert got[day.date()] == want, day
