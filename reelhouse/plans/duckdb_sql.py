@@ -412,3 +412,27 @@ STREAM_HOURLY_CHANGE_COUNTS = ("SELECT date_trunc('hour', changed_at) AS window_
 SHOWS_LOST_IN_DENORMALIZED_VIEW = MODEL + "\nSELECT show_id, list_sort(list(bridge)) AS missing_bridges FROM (" + \
     " UNION ALL ".join(f"SELECT DISTINCT show_id, '{b}' AS bridge FROM shows WHERE show_id NOT IN "
                        f"(SELECT show_id FROM {b})" for _, _, _, _, _, b in _DIMS) + ") GROUP BY show_id"
+
+
+def _doc_text(field: str) -> str:
+    v = f"json_extract(body, '$.\"{field}\"')"
+    return (f"CASE WHEN json_type({v}) = 'OBJECT' AND json_extract_string({v}, '$.\"$numberDouble\"') = 'NaN' "
+            f"THEN {_MARKER} ELSE json_extract_string(body, '$.\"{field}\"') END")
+
+
+def _doc_long(field: str) -> str:
+    v = f"json_extract(body, '$.\"{field}\"')"
+    return (f"CASE WHEN json_type({v}) = 'OBJECT' THEN try_cast(coalesce("
+            f"json_extract_string({v}, '$.\"$numberLong\"'), json_extract_string({v}, '$.\"$numberInt\"'), "
+            f"json_extract_string({v}, '$.\"$numberDouble\"')) AS BIGINT) "
+            f"ELSE try_cast(json_extract_string(body, '$.\"{field}\"') AS BIGINT) END")
+
+
+DOCUMENT_SCAN = "SELECT doc_oid, " + ", ".join(
+    f"{_doc_long(c) if c == 'release_year' else _doc_text(c)} AS {_q(c)}" for c in _RAW) + \
+    " FROM staged_documents"
+
+NORMALIZE_STAGED_DOCUMENTS = model_ctes(f"({DOCUMENT_SCAN})") + "\n" + " UNION ALL ".join(
+    ["SELECT DISTINCT 'shows' AS table_name, show_id AS row_key, CAST(NULL AS VARCHAR) AS member_key FROM shows"]
+    + [f"SELECT '{t}', {i}, {_q(v)} FROM {t}" for _, t, v, i, _, _ in _DIMS]
+    + [f"SELECT '{b}', show_id, {i} FROM {b}" for _, _, _, i, _, b in _DIMS])

@@ -154,3 +154,12 @@ def test_export_round_trips_every_table(spark, sf001, workdir):
         back = csv_export.read_csv(spark, os.path.join(workdir, name), stored.schema)
         assert back.count() == n == stored.count()
         assert back.exceptAll(stored).isEmpty() and stored.exceptAll(back).isEmpty()
+
+
+def test_documents_match_sql(spark, data_root):
+    from reelhouse.plans import duckdb_sql
+    from tests.support import assert_same
+    for folder in _folders(data_root):
+        assert_same(staging.document_scan(spark, folder), folder, duckdb_sql.DOCUMENT_SCAN)
+        assert_same(staging.normalize_staged_documents(spark, folder), folder,
+                    duckdb_sql.NORMALIZE_STAGED_DOCUMENTS)
