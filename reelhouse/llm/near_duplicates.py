@@ -258,7 +258,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("candidate").alias("of"))))
     wanted = placed.select("set_key", "candidate", meetings.alias("meetings"),
                            F.col("sample.text_hash").alias("text_hash"), F.col("sample.id").alias("id"))
-    links = (texts.join(wanted, same_row(texts, wanted, ["text_hash", "id"]))
+    # hashed on both sides at any size: neither the texts nor the wanted rows have a size bound
+    links = (texts.join(wanted.hint("shuffle_hash"), same_row(texts, wanted, ["text_hash", "id"]))
              .select("set_key", "candidate", "text", F.explode("meetings").alias("meeting"))
              .groupBy("meeting").applyInPandas(_confirm(percent, shingle_words), "set_key binary, hub binary"))
     linked = connected_components(cut_lineage(links.distinct()), "set_key", "hub")
