@@ -149,14 +149,15 @@ def _similar_in_nodes(cutoff: float):
 def components(linked: np.ndarray) -> np.ndarray:
     """Least reachable index of every node of a small symmetric link matrix (true diagonal)."""
     n = len(linked)
-    label = np.full(n, -1)
+    label = np.arange(n)
+    todo = linked.sum(axis=1) > 1
     for i in range(n):
-        if label[i] < 0:
+        if todo[i]:
             reached = frontier = np.arange(n) == i
             while frontier.any():
                 fresh = linked[frontier].any(axis=0) & ~reached
                 reached, frontier = reached | fresh, fresh
-            label[reached] = i
+            label[reached], todo[reached] = i, False
     return label
 
 
