@@ -18,6 +18,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from reelhouse.session import cut_lineage
 #: how byte-level BPE splits texts
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: bytes of text in a bundle, about
-BUNDLE_BYTES = 32 << 20
+BUNDLE_BYTES = 24 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -64,33 +65,31 @@ def splitter(tokenizer: str):
 
 def _bundles(tokenizer: str):
     """Per bundle: its pre-tokens, and of each document id, size and pre-token frequencies."""
-    def close(key, ids, sizes, lists, vocabulary):
-        lengths = np.array([len(x) for x in lists], np.int64)
-        words = np.concatenate([np.zeros(0, np.int64), *lists])
-        owner = np.repeat(np.arange(len(lists)), lengths)
-        pairs, times = np.unique(owner * (len(vocabulary) + 1) + words, return_counts=True)
-        owner, words = np.divmod(pairs, len(vocabulary) + 1)
-        gaps = np.diff(words, prepend=0)
-        gaps[np.flatnonzero(np.diff(owner, prepend=-1))] = words[np.flatnonzero(np.diff(owner, prepend=-1))]
-        per_doc = np.bincount(owner, minlength=len(lists))
+    def close(key, ids, sizes, words, times, vocabulary):
+        # places ascend within a document, so that their gaps are small numbers
+        gaps = [np.diff(w, prepend=0) for w in words]
         return pa.RecordBatch.from_arrays([
             pa.array([key]), pa.array([list(vocabulary)], pa.list_(pa.string())),
-            pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(ids[0].type)), pa.array([sizes], pa.list_(pa.int64())),
-            pa.array([_pack(per_doc)]), pa.array([_pack(gaps)]), pa.array([_pack(times)])],
+            _single(pa.concat_arrays(ids)), _single(pa.concat_arrays(sizes)),
+            pa.array([_pack(np.array([len(w) for w in words]))]), pa.array([_pack(np.concatenate(gaps))]),
+            pa.array([_pack(np.concatenate(times))])],
             ["bundle", "pre_tokens", "ids", "sizes", "lengths", "gaps", "times"])
 
     def run(batches):
         split = splitter(tokenizer)
-        fresh = lambda: (uuid.uuid4().hex, [], [], [], {})
+        fresh = lambda: (uuid.uuid4().hex, [], [], [], [], {})
         state, held = fresh(), 0
         for batch in batches:
-            _, ids, sizes, lists, vocabulary = state
+            _, ids, sizes, words, times, vocabulary = state
             ids.append(batch.column("id"))
-            for text in batch.column("text").to_pylist():
-                text = text or ""
-                lists.append(np.array([vocabulary.setdefault(t, len(vocabulary)) for t in split(text)], np.int32))
-                sizes.append(len(text.encode()))
-                held += sizes[-1]
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+            sizes.append(size)
+            for text in batch.column("text"):
+                places = [vocabulary.setdefault(t, len(vocabulary)) for t in split(text.as_py() or "")]
+                found, n = np.unique(np.array(places, np.int32), return_counts=True)
+                words.append(found)
+                times.append(n.astype(np.int32))
+            held += pc.sum(size).as_py() or 0
             if held >= BUNDLE_BYTES:
                 yield close(*state)
                 state, held = fresh(), 0
@@ -99,6 +98,11 @@ def _bundles(tokenizer: str):
     return run
 
 
+def _single(values: pa.Array) -> pa.Array:
+    """All values as one list."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _count_pieces(tokenizer: str):
     """Pieces of each pre-token; equal ones are next to each other and encoded once."""
     def run(batches):
