@@ -12,7 +12,7 @@ from reelhouse.functions.text import NULL_MARKER, trim_spaces
 MONTHS = ["january", "february", "march", "april", "may", "june", "july",
           "august", "september", "october", "november", "december"]
 
-_DATE_TEXT = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+_DATE_TEXT = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
 
 
 def _month_lookup() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import trim_spaces
 
-_AMOUNT_UNIT = r"^([0-9]+) (\p{L}+)$"
+_AMOUNT_UNIT = r"^([0-9]+) (\p{L}+)\z"
 
 
 def leading_int(c: Column | str, strict: bool = False) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_tokens
@@ -84,10 +84,14 @@ def _training_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(parity == 0), df.where(parity == 1)
 
 
+def _row_key(rows: DataFrame) -> Column:
+    """A key of the whole row: versions of a show with the same words stay apart."""
+    return F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row_key")
+
+
 def _fit_and_predict(labelled: DataFrame, out_col: str) -> DataFrame:
-    """Train on even ids, predict odd ids; one output row per held-out row."""
-    keyed = labelled.withColumn("row_key", F.sha2(F.to_json(F.struct("show_id", "words", "label")), 256))
-    train, test = _training_split(keyed)
+    """Train on even ids, predict odd ids; one output row per held-out ``row_key``."""
+    train, test = _training_split(labelled)
     model = naive_bayes.train(train, "words", "label")
     pred = naive_bayes.predict(model, test, "row_key", "words")
     return (test.join(pred.withColumnRenamed("id", "row_key"), "row_key")
@@ -98,9 +102,9 @@ def genre_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes prediction of a show's first listed genre from its description words."""
     kept = clean_records(raw_records(spark, data_dir))
     first_genre = F.element_at(split_tokens("listed_in"), 1)
-    labelled = (fact_rows(kept, {"label": first_genre})
-                .select("show_id", similarity.word_list(F.col("description")).alias("words"), "label")
-                .where(F.col("label").isNotNull()).distinct())
+    facts = fact_rows(kept, {"label": first_genre}).where(F.col("label").isNotNull()).distinct()
+    labelled = facts.select(_row_key(facts), "show_id",
+                            similarity.word_list(F.col("description")).alias("words"), "label")
     return _fit_and_predict(labelled, "predicted_genre")
 
 
@@ -117,5 +121,5 @@ def rating_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = F.concat(similarity.word_list(F.col("description")),
                      F.array(F.concat(F.lit("type="), F.col("type"))),
                      F.coalesce(F.col("g"), F.array().cast("array<string>")))
-    labelled = shows.select("show_id", feats.alias("words"), F.col("rating").alias("label")).distinct()
+    labelled = shows.select(_row_key(m["shows"]), "show_id", feats.alias("words"), F.col("rating").alias("label"))
     return _fit_and_predict(labelled, "predicted_rating")

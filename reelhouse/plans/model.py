@@ -137,12 +137,19 @@ def _delete_events(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("show_id").distinct())
 
 
-def cascade_delete_shows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridges after deleting every show named by a delete event (dimensions unchanged)."""
+def _store_shows(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore | None) -> DataFrame:
+    """Replace ``shows`` and its bridges in one commit; returns the stored bridges in long form."""
+    store = store or TableStore(spark, new_work_dir(spark, "cascade"))
+    names = ["shows"] + [d.bridge for d in CATALOGUE_DIMENSIONS]
+    return _bridge_long({**tables, **store.publish({name: tables[name] for name in names})})
+
+
+def cascade_delete_shows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Bridges after deleting every show named by a delete event, from ``shows`` and bridges alike."""
     m = catalogue_model(spark, data_dir)
     out = integrity.cascade_delete(m, "shows", "show_id", _delete_events(spark, data_dir),
                                    [d.bridge for d in CATALOGUE_DIMENSIONS])
-    return _bridge_long(out)
+    return _store_shows(spark, out, store)
 
 
 def rekey_mapping(updates: DataFrame) -> DataFrame:
@@ -152,10 +159,10 @@ def rekey_mapping(updates: DataFrame) -> DataFrame:
                                     "new_show_id", ["changed_at", "change_id"])
 
 
-def cascade_rekey_shows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridges after replacing show ids by their rekey events' new ids."""
+def cascade_rekey_shows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Bridges after replacing show ids by their rekey events' new ids, in ``shows`` and bridges alike."""
     m = catalogue_model(spark, data_dir)
     mapping = rekey_mapping(read_table(spark, data_dir, "title_updates"))
     out = integrity.cascade_update(m, "show_id", mapping, "show_id", "new_show_id",
                                    ["shows"] + [d.bridge for d in CATALOGUE_DIMENSIONS])
-    return _bridge_long(out)
+    return _store_shows(spark, out, store)

@@ -16,8 +16,8 @@ from reelhouse.operators.keys import occurrence_numbers
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
-_DURATION_IN_RATING = r"^[0-9]+ min$"
-_GOOD_DURATION = r"^[0-9]+ (min|Season|Seasons)$"
+_DURATION_IN_RATING = r"^[0-9]+ min\z"
+_GOOD_DURATION = r"^[0-9]+ (min|Season|Seasons)\z"
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:

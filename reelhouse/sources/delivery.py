@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 import zlib
 
@@ -50,7 +51,12 @@ def _year(text: str | None) -> int | None:
 
 
 def parse_csv_bytes(data: bytes):
-    """Records of one CSV file as lists of 12 values, or raise ValueError('bad_header')."""
+    """Records of one CSV file as lists of 12 values, or raise ValueError('bad_header').
+
+    A row with more than 12 cells gives a record of its first 12; after the last
+    record of such a file ValueError('surplus_cells') reports it.
+    """
+    csv.field_size_limit(sys.maxsize)
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError as err:
@@ -61,13 +67,17 @@ def parse_csv_bytes(data: bytes):
     header = next(rows, None)
     if header != RAW_COLUMNS:
         raise ValueError("bad_header")
+    surplus = False
     for row in rows:
         if not row:
             continue
+        surplus |= len(row) > len(RAW_COLUMNS)
         row = (row + [""] * len(RAW_COLUMNS))[: len(RAW_COLUMNS)]
         values = [v if v != "" else None for v in row]
         values[RAW_COLUMNS.index("release_year")] = _year(values[RAW_COLUMNS.index("release_year")])
         yield values
+    if surplus:
+        raise ValueError("surplus_cells")
 
 
 def parse_file(path: str, content: bytes):

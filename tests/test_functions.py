@@ -62,3 +62,21 @@ def test_rounded_mean_is_exact(spark):
                                "s long, n long")
     got = [r[0] for r in df.select(rounded_mean(F.col("s"), F.col("n"))).collect()]
     assert got == [1.01, 1.0, -1.01, 0.33, 0.67, 0.0]
+
+
+def test_text_after_the_value_is_refused(spark):
+    from reelhouse.functions.dates import parse_date_added
+
+    df = spark.createDataFrame([("May 4, 2019",), ("May 4, 2019\n",), ("May 4, 2019\r\n",)], "d string")
+    assert [r[0] is None for r in df.select(parse_date_added("d")).collect()] == [False, True, True]
+
+
+def test_long_fields_and_surplus_cells():
+    from reelhouse.functions.text import RAW_COLUMNS
+    from reelhouse.sources.delivery import parse_file
+
+    row = ["x"] * 7 + ["2020"] + ["x"] * 3 + ["d" * 200_000]
+    lines = [",".join(RAW_COLUMNS), ",".join(row), ",".join(row + ["surplus"])]
+    found = list(parse_file("a.csv", "\n".join(lines).encode()))
+    assert [p for _, p, _ in found] == [None, None, "surplus_cells"]
+    assert [len(v[11]) for _, _, v in found if v] == [200_000, 200_000]

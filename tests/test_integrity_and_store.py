@@ -91,3 +91,21 @@ def test_store_versions_never_delete(spark, workdir):
     assert store.exists("e") and not store.has_rows("e")
     assert store.stage_if_empty("e", b) and store.read("e").count() == 2
     assert not store.stage_if_empty("e", a)
+
+
+def test_cascades_replace_shows_and_bridges_together(spark, sf001, workdir):
+    from reelhouse.plans import model
+    from reelhouse.sources.store import TableStore
+
+    before = {r.show_id for r in model.build_fact_shows(spark, sf001).select("show_id").collect()}
+    updates = spark.read.parquet(f"{sf001}/title_updates.parquet")
+    deleted = {r.show_id for r in updates.where("op = 'delete'").select("show_id").collect()}
+    moved = dict(model.rekey_mapping(updates).select("show_id", "new_show_id").collect())
+    for job, want in ((model.cascade_delete_shows, before - deleted),
+                      (model.cascade_rekey_shows, {moved.get(s, s) for s in before})):
+        store = TableStore(spark, f"{workdir}/{job.__name__}")
+        job(spark, sf001, store)
+        assert want != before
+        assert {r.show_id for r in store.read("shows").collect()} == want
+        linked = {r.show_id for r in store.read("rt_show_genres").select("show_id").distinct().collect()}
+        assert linked and linked <= want
