@@ -13,23 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import RAW_COLUMNS
-from reelhouse.functions.times import instant_to_wall_clock, wall_clock_to_instant
 from reelhouse.operators import changefeed
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources import delivery
 
 FEED_COLUMNS = ["change_id", "show_id", "op", "new_show_id", "changed_at", "received_at"]
 
-# How late an event (or a re-delivered copy) may arrive and still count.
+# How late an event may arrive; windows that ended longer ago are finished.
 LATENESS = "61 days"
 
 
 def stream_table(spark: SparkSession, folder: str, pattern: str, schema) -> DataFrame:
-    """Files of ``folder`` matching ``pattern`` as a stream (new files are picked up)."""
+    """Files under ``folder`` matching ``pattern`` as a stream (new files are picked up)."""
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
+def stream_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` as a stream, be it one file or a folder of part files."""
+    schema = read_table(spark, data_dir, name).schema
+    # a pattern, because a stream's plain path must be a folder
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .parquet(f"{data_dir.rstrip('/')}/{name}.[p]arquet"))
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -44,78 +51,64 @@ def _read_batches(spark: SparkSession, root: str, empty_schema: str = "change_id
         raise
 
 
+def _log_unseen(batch: DataFrame, batch_id: int, log_dir: str) -> DataFrame:
+    """Append the batch's change ids that no earlier batch logged, and return them as stored."""
+    spark = batch.sparkSession
+    earlier = _read_batches(spark, log_dir).where(F.col("batch") < batch_id).select("change_id")
+    fresh = changefeed.distinct_events(batch).join(earlier, "change_id", "left_anti")
+    fresh.write.mode("overwrite").parquet(_batch_path(log_dir, batch_id))
+    return spark.read.schema(batch.schema).parquet(_batch_path(log_dir, batch_id))
+
+
 def dedupe_feed(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Write the feed without re-delivered copies of a change_id.
 
-    Copies share their changed_at, so the key's state lives until the
-    event-time watermark (LATENESS behind the newest change seen) has passed
-    it by LATENESS: bounded state, and a copy arriving within that time is
-    still caught.  Events arrive in receiving order at most LATENESS after
-    they happened, so none is older than the watermark.
+    The written events are themselves the record of what was seen, so a copy is
+    recognised however late it comes, and no event is dropped for its age.
     """
-    unique = (stream.withColumn("_changed", wall_clock_to_instant(F.col("changed_at")))
-              .withWatermark("_changed", LATENESS)
-              .dropDuplicatesWithinWatermark(["change_id"])
-              .drop("_changed"))
-    writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _log_unseen(batch, batch_id, out_dir)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out_dir)
+    return writer.start()
 
 
 def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Events per hour of event time and operation, late events up to LATENESS included.
-
-    Events arrive in receiving order, at most LATENESS after they happened,
-    so the event-time watermark never passes an event still to come.
-    Aggregates run in update mode; each batch writes its updated windows to
-    ``counts/batch=<id>`` and the current table is the latest row of each
-    window.  A second small stream records the newest event time per batch,
-    so ``finished_hourly_counts`` can tell windows the watermark has closed.
-    """
-    counts = (stream.withColumn("_changed", wall_clock_to_instant(F.col("changed_at")))
-              .withWatermark("_changed", LATENESS)
-              .dropDuplicates(["change_id", "_changed"])
-              .groupBy(F.window("_changed", "1 hour"), "op")
-              .agg(F.count(F.lit(1)).alias("events")))
-
-    marks = stream.select("changed_at")
+    """Events per hour of event time and operation, however late or often they are delivered.
 
+    Each batch logs its unseen events and writes how many of them fall into
+    each window, with the newest event time it saw; the table is the sum over
+    batches.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(instant_to_wall_clock(F.col("window.start")).alias("window_start"), "op", "events")
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id)))
-
-    def mark(batch: DataFrame, batch_id: int) -> None:
-        (batch.agg(F.max("changed_at").alias("newest"))
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/marks", batch_id)))
+        fresh = _log_unseen(batch, batch_id, f"{out_dir}/events")
+        counts = (fresh.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "op")
+                  .agg(F.count(F.lit(1)).alias("events"), F.max("changed_at").alias("newest")))
+        counts.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    marker = marks.writeStream.foreachBatch(mark).option("checkpointLocation", f"{checkpoint}-marks")
-    if available_now:
-        marker.trigger(availableNow=True).start().awaitTermination()
-    else:
-        marker.start()
     return writer.start()
 
 
+def _hourly_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read_batches(spark, f"{out_dir}/counts",
+                         "window_start timestamp_ntz, op string, events long, newest timestamp_ntz, batch int")
+
+
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every window's latest count (windows still open may grow)."""
-    rows = _read_batches(spark, f"{out_dir}/counts",
-                         "window_start timestamp_ntz, op string, events long, batch int")
-    return (rows.groupBy("window_start", "op")
-            .agg(F.max_by("events", "batch").alias("events")))
+    """Every window's count so far (windows still open may grow)."""
+    return _hourly_batches(spark, out_dir).groupBy("window_start", "op").agg(F.sum("events").alias("events"))
 
 
 def finished_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Windows the watermark has passed: LATENESS behind the newest change seen, they are final."""
-    marks = _read_batches(spark, f"{out_dir}/marks", "newest timestamp_ntz, batch int")
-    newest = marks.agg(F.max("newest")).first()[0]
+    """Windows that ended LATENESS or longer before the newest change seen."""
+    newest = _hourly_batches(spark, out_dir).agg(F.max("newest")).first()[0]
     counts = current_hourly_counts(spark, out_dir)
     if newest is None:
         return counts.limit(0)
-    days = int(LATENESS.split()[0])
-    cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+    cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS}")
     return counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cutoff)
 
 
@@ -134,12 +127,8 @@ def merge_feed(stream: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint:
     log_dir, cat_dir = f"{out_dir}/event_log", f"{out_dir}/catalogue"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_batches(spark, log_dir).where(F.col("batch") < batch_id)
-        fresh = (changefeed.distinct_events(batch)
-                 .join(earlier.select("change_id"), "change_id", "left_anti"))
-        fresh.write.mode("overwrite").parquet(_batch_path(log_dir, batch_id))
+        fresh = _log_unseen(batch, batch_id, log_dir)
         log = spark.read.parquet(log_dir).where(F.col("batch") <= batch_id).drop("batch")
-        fresh = spark.read.parquet(_batch_path(log_dir, batch_id))
         base = _latest_version(spark, cat_dir, before=batch_id)
         if base is None:
             previous = (snapshot.select(*RAW_COLUMNS).distinct()
@@ -195,8 +184,7 @@ def _run(query) -> None:
 def stream_dedupe_update_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed read as a stream, without re-delivered copies."""
     work = new_work_dir(spark, "dedupe-stream")
-    schema = read_table(spark, data_dir, "title_updates").schema
-    _run(dedupe_feed(stream_table(spark, data_dir, "title_updates.parquet", schema),
+    _run(dedupe_feed(stream_stored(spark, data_dir, "title_updates"),
                      f"{work}/events", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/events").select(*FEED_COLUMNS)
 
@@ -204,8 +192,7 @@ def stream_dedupe_update_events(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per event-time hour and operation, from the feed read as a stream."""
     work = new_work_dir(spark, "hourly-stream")
-    schema = read_table(spark, data_dir, "title_updates").schema
-    _run(hourly_counts(stream_table(spark, data_dir, "title_updates.parquet", schema),
+    _run(hourly_counts(stream_stored(spark, data_dir, "title_updates"),
                        f"{work}/hourly", f"{work}/checkpoint"))
     return current_hourly_counts(spark, f"{work}/hourly")
 
@@ -213,9 +200,8 @@ def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_apply_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged catalogue kept current from the change feed read as a stream."""
     work = new_work_dir(spark, "merge-stream")
-    schema = read_table(spark, data_dir, "title_updates").schema
     snapshot = read_table(spark, data_dir, "title_records").select(*RAW_COLUMNS)
-    _run(merge_feed(stream_table(spark, data_dir, "title_updates.parquet", schema), snapshot,
+    _run(merge_feed(stream_stored(spark, data_dir, "title_updates"), snapshot,
                     work, f"{work}/checkpoint"))
     return current_catalogue(spark, work)
 
@@ -223,7 +209,6 @@ def stream_apply_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files ingested as a stream into the staging table."""
     work = new_work_dir(spark, "ingest-stream")
-    schema = read_table(spark, data_dir, "delivery_files").schema
-    _run(ingest_files(stream_table(spark, data_dir, "delivery_files.parquet", schema),
+    _run(ingest_files(stream_stored(spark, data_dir, "delivery_files"),
                       work, f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/staged_records").drop("batch")

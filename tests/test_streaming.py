@@ -44,7 +44,7 @@ def _rows(df):
 def test_dedupe_and_hourly_across_restart(spark, sf001, workdir):
     src = os.path.join(sf001, "title_updates.parquet")
     feed_dir = os.path.join(workdir, "feed")
-    chunks = _split(src, feed_dir, "title_updates", 3, order="received_at")
+    chunks = _split(src, feed_dir, "title_updates", 3)
     schema = spark.read.parquet(src).schema
     out = os.path.join(workdir, "out")
     for upto in (1, 3):
@@ -103,3 +103,10 @@ def test_ingest_stream_across_restart(spark, sf001, workdir):
     got = _rows(spark.read.parquet(f"{out}/staged_records").drop("batch"))
     want = _rows(staging.stage_catalogue_files(spark, sf001))
     assert got == want
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, workdir):
+    for name in ("title_updates", "delivery_files"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    assert_same(jobs.stream_dedupe_update_events(spark, workdir), sf001, duckdb_sql.STREAM_DEDUPE_UPDATE_EVENTS)
+    assert _rows(jobs.stream_ingest_delivery_files(spark, workdir)) == _rows(staging.stage_catalogue_files(spark, sf001))
