@@ -34,7 +34,7 @@ def _sort_value(df: DataFrame, c: str, negate: bool) -> Column:
 
 def asof_lookup(probes: DataFrame, events: DataFrame, key: str, time_col: str,
                 position: list[str], payload: list[str], direction: str = "before",
-                probe_id: str = "probe_id", rows_per_range: int = 2_000_000) -> DataFrame:
+                probe_id: str = "probe_id", ranges: int | None = None) -> DataFrame:
     """``(probe_id, <payload>...)`` of the nearest event strictly before/after each probe.
 
     ``probes`` has ``probe_id``, ``key`` and the ``position`` columns;
@@ -57,6 +57,6 @@ def asof_lookup(probes: DataFrame, events: DataFrame, key: str, time_col: str,
                        F.col(probe_id).alias("_pid"))
     # a probe sorts before an event at the same position, so "strictly" holds
     filled = fill_forward(ev.unionByName(pr), "_k", keys + ["_kind"], "_val", "_found",
-                          rows_per_range=rows_per_range)
+                          ranges=ranges)
     return (filled.where(F.col("_kind") == 0)
             .select(F.col("_pid").alias(probe_id), *[F.col(f"_found.{c}").alias(c) for c in payload]))

@@ -55,7 +55,7 @@ def _touches(events: DataFrame) -> DataFrame:
     return own.where(usable).drop("_new").unionByName(target)
 
 
-def resolve_moves(snapshot_keys: DataFrame, events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_moves(snapshot_keys: DataFrame, events: DataFrame) -> DataFrame:
     """What each rekey moved: ``(change_id, ptype, pref, last_changed_at)``.
 
     ptype is ``image`` (pref = the upsert's change_id as text), ``snapshot``
@@ -63,14 +63,16 @@ def resolve_moves(snapshot_keys: DataFrame, events: DataFrame, max_rounds: int =
     empty and the rekey had no effect.
     """
     spark = events.sparkSession
-    touches = _touches(events).persist(StorageLevel.MEMORY_AND_DISK)
+    touches = _touches(events)
     rekeys = touches.where(F.col("kind") == "in").select(
         F.col("change_id").alias("probe_id"), F.col("src").alias("key"), "changed_at", "change_id",
         F.lit(0).alias("sub"))
+    # only the histories of ids that a rekey moves from are looked at
+    touches = touches.join(rekeys.select("key").distinct(), "key", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     schema = "change_id long, ptype string, pref string, last_changed_at timestamp_ntz"
     resolved = spark.createDataFrame([], schema)
     in_snapshot = snapshot_keys.select(F.col("show_id").alias("_sk")).distinct()
-    for _ in range(max_rounds):
+    while True:
         open_ = rekeys.join(resolved.select(F.col("change_id").alias("probe_id")), "probe_id",
                             "left_anti")
         if open_.isEmpty():
@@ -189,10 +191,10 @@ def daily_live_counts(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
                     F.coalesce("deletes", F.lit(0)).alias("deletes")))
 
 
-def _reach(seeds: DataFrame, links: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+def _reach(seeds: DataFrame, links: DataFrame, src: str, dst: str) -> DataFrame:
     """Ids reachable from ``seeds`` (column ``k``) along ``links`` from ``src`` to ``dst``."""
     reached = cut_lineage(seeds.select("k").distinct())
-    for _ in range(max_rounds):
+    while True:
         step = (links.join(reached.withColumnRenamed("k", src), src)
                 .select(F.col(dst).alias("k")).distinct().join(reached, "k", "left_anti"))
         step = cut_lineage(step)

@@ -11,6 +11,7 @@ Loop state is written to the shared folder every round.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(memberships: DataFrame, node: str, group: str,
-                         nodes: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: component is the smallest node reachable from it.
 
     Each group first links its members to its least member (a star, not a
@@ -59,7 +60,7 @@ def connected_components(memberships: DataFrame, node: str, group: str,
     edges = cut_lineage(members.join(least_member, "g").where(F.col("n") != F.col("c"))
                         .select(F.col("n").alias("u"), F.col("c").alias("v")).distinct())
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
         rounds += 1
         fresh = cut_lineage(_small_star(_large_star(edges)))
         # both are sets, so an edge seen once is in exactly one of them
@@ -79,8 +80,7 @@ def connected_components(memberships: DataFrame, node: str, group: str,
     return out
 
 
-def distances_from(memberships: DataFrame, node: str, group: str, source: str,
-                   max_rounds: int = 100_000) -> DataFrame:
+def distances_from(memberships: DataFrame, node: str, group: str, source: str) -> DataFrame:
     """``(node, distance)`` for every node reachable from ``source`` (itself at 0).
 
     Breadth-first search over the bipartite graph: each round expands the
@@ -93,7 +93,7 @@ def distances_from(memberships: DataFrame, node: str, group: str, source: str,
                           .withColumn("distance", F.lit(0)))
     seen_groups = spark.createDataFrame([], "g " + edges.schema["g"].dataType.simpleString())
     frontier = visited.select("n")
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         groups = frontier.join(edges, "n").select("g").distinct().join(seen_groups, "g", "left_anti")
         groups = cut_lineage(groups)
         if groups.isEmpty():

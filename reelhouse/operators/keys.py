@@ -1,20 +1,24 @@
 """Surrogate keys and occurrence numbers.
 
 Dense keys are the 0-based rank of each distinct value in code-point order.
-A global ``row_number()`` window would pull every value into one task, so the
-values are cut into ranges at boundaries drawn from a bounded sample; each
-range is numbered on its own and shifted by the sizes of the ranges before
-it.  The result equals the global rank whatever the boundaries are, so ids
-never depend on partitioning or on the sample.
+A global ``row_number()`` window would pull every value into one task, so
+Spark's range partitioning puts the rows in order over many tasks; the result
+is stored once, with each row's place in its range, and shifted by the sizes of
+the ranges before it.  The result equals the global rank whatever the ranges
+are, so ids never depend on partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import cut_lineage
+
+# monotonically_increasing_id holds the partition number above this many bits
+# and the row's place in its partition below them
+_ROW_BITS = 33
+
 
 def format_key(n: Column, prefix: str = "", pad: int = 0) -> Column:
     """``prefix`` plus ``n`` zero-padded to at least ``pad`` digits (never truncated)."""
@@ -25,47 +29,31 @@ def format_key(n: Column, prefix: str = "", pad: int = 0) -> Column:
 
 
 def dense_rank_ids(values: DataFrame, value_col: str, id_col: str = "id",
-                   prefix: str = "", pad: int = 0,
-                   rows_per_range: int = 2_000_000,
-                   sample_per_range: int = 64) -> DataFrame:
+                   prefix: str = "", pad: int = 0, ranges: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``value_col`` with a dense, ordered id.
 
     Returns ``(value_col, id_col)``; ids are ``prefix`` plus the value's rank
     among all distinct values in ascending code-point order.
     """
     distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    ranked = ordered_positions(distinct, [value_col], None, "_rank", rows_per_range, sample_per_range)
+    ranked = ordered_positions(distinct, [value_col], None, "_rank", ranges)
     return ranked.select(value_col, format_key(F.col("_rank"), prefix, pad).alias(id_col))
 
 
-def _null_first_key(row):
-    return tuple((v is not None, v) for v in row)
-
+def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` stored in ``order`` (NULLs first) with ``_range`` and the place ``_at`` of each row.
 
-def range_bucket(df: DataFrame, order: list[str], total: int, ranges: int,
-                 sample_per_range: int = 64) -> Column:
-    """Index of the key range each row falls in, for ``ranges`` ranges of similar size.
-
-    Boundaries are sort keys drawn from a bounded sample (about
-    ``ranges * sample_per_range`` rows); the index is the number of
-    boundaries at or below the row's key, so it grows with the key whatever
-    the boundaries are.
+    Both ascend along the order.  ``ranges`` defaults to Spark's number of
+    shuffle partitions.  No sort key reaches the driver.
     """
-    fraction = min(1.0, ranges * sample_per_range / max(total, 1))
-    sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()),
-                    key=_null_first_key)
-    step = max(1, len(sample) // ranges)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, row)])
-              for row in sample[step::step]]
-    if not bounds:
-        return F.lit(0)
-    key = F.struct(*[F.col(c) for c in order])
-    return F.size(F.filter(F.array(*bounds), lambda b: b <= key))
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    split = df.repartitionByRange(ranges, *sort) if ranges else df.repartitionByRange(*sort)
+    placed = split.sortWithinPartitions(*sort).withColumn("_at", F.monotonically_increasing_id())
+    return cut_lineage(placed).withColumn("_range", F.shiftright("_at", _ROW_BITS))
 
 
 def fill_forward(rows: DataFrame, key: str, order: list[str], value: str, out_col: str,
-                 rows_per_range: int = 2_000_000, sample_per_range: int = 64) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """``rows`` with ``out_col``: the last non-NULL ``value`` of an earlier row of the same key.
 
     Rows are ordered by ``order`` within each key.  The whole table is cut
@@ -75,62 +63,51 @@ def fill_forward(rows: DataFrame, key: str, order: list[str], value: str, out_co
     ranges and so many tasks.
     """
     before = Window.unboundedPreceding, -1
-    total = rows.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
-    if ranges == 1:
-        # at most rows_per_range rows (just counted)
-        w = Window.partitionBy(key).orderBy(*order).rowsBetween(*before)
-        return rows.withColumn(out_col, F.last(value, ignorenulls=True).over(w))
-    b = rows.withColumn("_range", range_bucket(rows, [key] + order, total, ranges, sample_per_range))
-    w = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(*before)
+    b = in_ranges(rows, [key] + order, ranges)
+    w = Window.partitionBy("_range", key).orderBy("_at").rowsBetween(*before)
     within = b.withColumn("_in", F.last(value, ignorenulls=True).over(w))
-    last_in_range = (b.where(F.col(value).isNotNull()).groupBy("_range", key)
-                     .agg(F.max_by(value, F.struct(*[F.col(c) for c in order])).alias("_last")))
-    # one row per (range, key): a key spans at most ``ranges`` rows here
-    carry = (b.select("_range", key).distinct().join(last_in_range, ["_range", key], "left")
+    # one row per (range, key)
+    carry = (b.groupBy("_range", key)
+             .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at"))).alias("_last"))
              .withColumn("_carry", F.last("_last", ignorenulls=True).over(
                  Window.partitionBy(key).orderBy("_range").rowsBetween(*before)))
-             .select("_range", key, "_carry"))
-    return (within.join(carry, ["_range", key])
+             .select(F.col("_range").alias("_r"), F.col(key).alias("_k2"), "_carry"))
+    same = (within["_range"] == carry["_r"]) & within[key].eqNullSafe(carry["_k2"])
+    return (within.join(carry, same)
             .withColumn(out_col, F.coalesce("_in", "_carry"))
-            .drop("_range", "_in", "_carry"))
+            .drop("_range", "_at", "_in", "_carry", "_r", "_k2"))
 
 
 def ordered_positions(df: DataFrame, order: list[str], weight: str | None = None,
-                      out_col: str = "position", rows_per_range: int = 2_000_000,
-                      sample_per_range: int = 64) -> DataFrame:
+                      out_col: str = "position", ranges: int | None = None) -> DataFrame:
     """``df`` with ``out_col``: total weight of the rows before each row in ``order``.
 
-    Order is ascending with NULLs first, strings by code point.  Rows are
-    cut into ranges of the sort key at boundaries drawn from a bounded
-    sample; each range is ordered on its own and shifted by the weight of
-    the ranges before it, so no task holds more than about one range, however
-    many rows share a leading key.  Rows with equal keys get positions in an
-    arbitrary order.
+    Order is ascending with NULLs first, strings by code point.  Each range of
+    the order is numbered on its own and shifted by the weight of the ranges
+    before it, so no task holds more than about one range, however many rows
+    share a leading key.  Rows with equal keys get positions in an arbitrary
+    order.
     """
+    placed = in_ranges(df, order, ranges)
     wcol = F.col(weight) if weight else F.lit(1)
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
     before = Window.unboundedPreceding, -1
-    if ranges == 1:
-        # at most rows_per_range rows (just counted): one sorted task suffices
-        w = Window.orderBy(*sort).rowsBetween(*before)
-        return df.withColumn(out_col, F.coalesce(F.sum(wcol).over(w), F.lit(0)))
-    bucketed = df.withColumn("_range", range_bucket(df, order, total, ranges, sample_per_range))
-    sizes = bucketed.groupBy("_range").agg(F.sum(wcol).alias("_size"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_range").rowsBetween(*before)), F.lit(0)))
-    w = Window.partitionBy("_range").orderBy(*sort).rowsBetween(*before)
-    # one row per range: a proven bound of ``ranges`` rows
-    return (bucketed.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-            .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(wcol).over(w), F.lit(0)))
-            .drop("_range", "_offset"))
+    # one row per range
+    offsets = (placed.groupBy("_range").agg(F.sum(wcol).alias("_size"))
+               .select("_range", F.coalesce(F.sum("_size").over(
+                   Window.orderBy("_range").rowsBetween(*before)), F.lit(0)).alias("_offset")))
+    if weight:
+        inside = F.coalesce(F.sum(wcol).over(
+            Window.partitionBy("_range").orderBy("_at").rowsBetween(*before)), F.lit(0))
+    else:
+        inside = F.col("_at") - F.shiftleft("_range", _ROW_BITS)
+    return (placed.withColumn("_inside", inside).join(offsets, "_range")
+            .withColumn(out_col, F.col("_offset") + F.col("_inside"))
+            .drop("_range", "_at", "_inside", "_offset"))
 
 
 def occurrence_numbers(df: DataFrame, key_cols: list[str], order_cols: list[str],
                        weight: str | None = None, occurrence_col: str = "occurrence",
-                       copies_col: str = "copies", rows_per_range: int = 2_000_000) -> DataFrame:
+                       copies_col: str = "copies", ranges: int | None = None) -> DataFrame:
     """Number rows 1..copies within each key, ordered by ``order_cols`` (NULLs first).
 
     With ``weight`` a row stands for that many identical rows and gets the
@@ -139,7 +116,7 @@ def occurrence_numbers(df: DataFrame, key_cols: list[str], order_cols: list[str]
     number of rows is spread over many tasks.
     """
     wcol = F.col(weight) if weight else F.lit(1)
-    placed = ordered_positions(df, key_cols + order_cols, weight, "_pos", rows_per_range)
+    placed = ordered_positions(df, key_cols + order_cols, weight, "_pos", ranges)
     per_key = placed.groupBy(*key_cols).agg(F.min("_pos").alias("_first"),
                                             F.sum(wcol).alias(copies_col))
     per_key = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in key_cols], "_first", copies_col)

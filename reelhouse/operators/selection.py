@@ -18,7 +18,7 @@ from reelhouse.session import cut_lineage
 
 
 def nearest_rank_values(values: DataFrame, group: str, value: str, fractions: dict[str, float],
-                        buckets: int = 4096, max_rounds: int = 64) -> DataFrame:
+                        buckets: int = 4096) -> DataFrame:
     """``(group, n, <name>...)``: for each fraction p, the smallest value v such
     that at least p of the group's values are <= v (nearest-rank percentile).
 
@@ -34,7 +34,7 @@ def nearest_rank_values(values: DataFrame, group: str, value: str, fractions: di
         F.greatest(F.ceil(F.col("t.p") * F.col("n")), F.lit(1)).cast("long").alias("k"),
         "lo", "hi")
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    while True:
         if state.where(F.col("lo") < F.col("hi")).isEmpty():
             break
         open_ = state.where(F.col("lo") < F.col("hi")).withColumn(

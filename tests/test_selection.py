@@ -38,7 +38,7 @@ def test_positions_split_into_ranges(spark):
     rows = [("hot", rng.choice(["a", "b", None, "c"]), i, rng.randint(1, 3)) for i in range(400)]
     rows += [(None, "z", 1, 2), ("cold", None, None, 1), ("cold", "a", 5, 4)]
     df = spark.createDataFrame(rows, "k string, s string, i long, w long")
-    got = ordered_positions(df, ["k", "s", "i"], "w", "pos", rows_per_range=50, sample_per_range=8)
+    got = ordered_positions(df, ["k", "s", "i"], "w", "pos", ranges=9)
     got = {(r.k, r.s, r.i): r.pos for r in got.collect()}
 
     def key(r):
@@ -56,7 +56,7 @@ def test_dense_ids_do_not_depend_on_ranges(spark):
     names = [f"n{i:03d}" for i in range(300)] + ["Ann", "ann", "Zoé", "Zoé", "", None, "n001"]
     df = spark.createDataFrame([(n,) for n in names], "v string").repartition(7)
     one = dict(dense_rank_ids(df, "v", "id", "dt", 5).collect())
-    many = dict(dense_rank_ids(df, "v", "id", "dt", 5, rows_per_range=20, sample_per_range=4).collect())
+    many = dict(dense_rank_ids(df, "v", "id", "dt", 5, ranges=15).collect())
     ordered = sorted({n for n in names if n is not None})
     assert one == many == {n: f"dt{i:05d}" for i, n in enumerate(ordered)}
     wide = dict(dense_rank_ids(df, "v", "id", "dt", 1).collect())
@@ -80,7 +80,7 @@ def test_asof_over_many_ranges_with_a_hot_key(spark):
     pr = spark.createDataFrame(probes, "probe_id long, k string, t timestamp_ntz, cid long")
     for direction in ("before", "after"):
         got = {r.probe_id: r.v for r in asof_lookup(pr, ev, "k", "t", ["t", "cid"], ["v"], direction,
-                                                    rows_per_range=60).collect()}
+                                                    ranges=13).collect()}
         want = {}
         for pid, k, t, cid in probes:
             cands = [(et, ec, v) for ek, et, ec, v in events if ek == k and
@@ -96,9 +96,9 @@ def test_occurrence_numbers_over_many_ranges(spark):
     rows = [(rng.choice(["hot"] * 8 + ["a", None]), rng.choice(["x", "y", None]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, o string, i long")
     got = {r.i: (r.occurrence, r.copies) for r in
-           occurrence_numbers(df, ["k"], ["o", "i"]).collect()}
+           occurrence_numbers(df, ["k"], ["o", "i"], ranges=1).collect()}
     small = {r.i: (r.occurrence, r.copies) for r in
-             occurrence_numbers(df, ["k"], ["o", "i"], rows_per_range=40).collect()}
+             occurrence_numbers(df, ["k"], ["o", "i"], ranges=8).collect()}
     want = {}
     for k in {r[0] for r in rows}:
         group = sorted((r for r in rows if r[0] == k), key=lambda r: ((r[1] is not None, r[1]), r[2]))
