@@ -13,6 +13,7 @@ costs one row per bundle.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 
@@ -38,7 +39,7 @@ def _pack(values: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def splitter(tokenizer: str):
@@ -93,6 +94,7 @@ def _bundles(tokenizer: str):
             if held >= BUNDLE_BYTES:
                 yield close(*state)
                 state, held = fresh(), 0
+                pa.default_memory_pool().release_unused()
         if state[3]:
             yield close(*state)
     return run
@@ -106,6 +108,8 @@ def _single(values: pa.Array) -> pa.Array:
 def _count_pieces(tokenizer: str):
     """Pieces of each pre-token; equal ones are next to each other and encoded once."""
     def run(batches):
+        # Spark runs a task per core already; more threads only take memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_str(tokenizer)
@@ -129,15 +133,20 @@ def _sum_up(batches):
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             counted = row["counted"].values
-            pieces = np.zeros(len(counted), np.int64)
+            pieces = np.zeros(len(counted), np.uint32)
             pieces[counted.field("place").to_numpy()] = counted.field("pieces").to_numpy()
             lengths, gaps, times = (_unpack(row[c].as_py()) for c in ("lengths", "gaps", "times"))
-            first = np.append(0, np.cumsum(lengths))
-            sums = np.append(0, np.cumsum(gaps))
-            words = sums[1:] - np.repeat(sums[first[:-1]], lengths)
-            totals = np.append(0, np.cumsum(pieces[words] * times))
+            starts = np.cumsum(lengths, dtype=np.int64) - lengths
+            # running sums may pass 2**32; differences within a document are right all the same
+            words = np.cumsum(gaps, dtype=np.uint32)
+            words -= np.repeat(np.append(np.uint32(0), words)[starts], lengths)
+            times *= pieces[words]
+            full = lengths > 0
+            totals = np.zeros(len(lengths), np.int64)
+            if full.any():
+                totals[full] = np.add.reduceat(times, starts[full], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [row["ids"].values, row["sizes"].values, pa.array(totals[first[1:]] - totals[first[:-1]])],
+                [row["ids"].values, row["sizes"].values, pa.array(totals)],
                 ["id", "n_bytes", "n_tokens"])
 
 
