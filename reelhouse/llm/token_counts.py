@@ -140,7 +140,7 @@ def _sum_up(batches):
             # running sums may pass 2**32; differences within a document are right all the same
             words = np.cumsum(gaps, dtype=np.uint32)
             words -= np.repeat(np.append(np.uint32(0), words)[starts], lengths)
-            times *= pieces[words]
+            times = times * pieces[words]
             full = lengths > 0
             totals = np.zeros(len(lengths), np.int64)
             if full.any():
