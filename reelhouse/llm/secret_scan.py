@@ -55,41 +55,66 @@ def find_spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(start["spans"])
 
 
-def _strength(s: Column) -> Column:
-    """Evidence against ordinary text (tenths of a power of ten); null for strings that aren't random."""
-    n = F.length(s).cast("double")
-    alphabet = (F.when(s.rlike("^[0-9a-f]+$"), _ALPHABETS["hex"]).when(s.rlike("^[0-9A-F]+$"), _ALPHABETS["HEX"])
-                .when(s.rlike("^[A-Z2-7]+=*$"), _ALPHABETS["base32"]).otherwise(_ALPHABETS["base64"]))
-    k = F.length(alphabet).cast("double")
+def _alphabet(s: Column) -> Column:
+    return (F.when(s.rlike("^[0-9a-f]+$"), _ALPHABETS["hex"]).when(s.rlike("^[0-9A-F]+$"), _ALPHABETS["HEX"])
+            .when(s.rlike("^[A-Z2-7]+=*$"), _ALPHABETS["base32"]).otherwise(_ALPHABETS["base64"]))
+
+
+def _statistics(s: Column, alphabet: Column) -> Column:
+    """What the tests need to know of a string, in time proportional to its length."""
     chars = F.filter(F.split(s, ""), lambda c: c != "")
-    # chi-squared distance from equal counts of all characters of the alphabet
-    pairs = F.aggregate(chars, F.lit(0.0), lambda acc, c: acc + n - F.length(F.replace(s, c, F.lit(""))))
-    chi = k / n * pairs - n
+    counts = F.transform(F.array_distinct(chars), lambda c: (F.length(s) - F.length(F.replace(s, c, F.lit("")))).cast("double"))
+    # runs of one class of character (capital, small letter, digit, sign)
+    kinds = F.translate(s, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=-_", "A" * 26 + "a" * 26 + "0" * 10 + "-" * 5)
+    # sums over the characters' places in the alphabet: of places, squares, and products of neighbours
+    start = F.struct(*[F.lit(0.0).alias(x) for x in ("sum", "squares", "products", "last")])
+    places = F.aggregate(F.transform(chars, lambda c: F.instr(alphabet, c).cast("double")), start, lambda a, v: F.struct(
+        (a["sum"] + v).alias("sum"), (a["squares"] + v * v).alias("squares"), (a["products"] + a["last"] * v).alias("products"),
+        v.alias("last")))
+    return F.struct(
+        F.length(s).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
+        F.aggregate(counts, F.lit(0.0), lambda a, count: a + count * count).alias("pairs"),
+        (F.length(F.regexp_replace(kinds, r"(.)\1*", "x")).cast("double") - 1).alias("changes"),
+        F.instr(alphabet, F.substring(s, 1, 1)).cast("double").alias("first"), places.alias("places"))
+
+
+def _test(of: Column) -> Column:
+    """Chi-squared distance of a string from equal counts, and how its neighbouring characters vary and vary together."""
+    n, places = of["n"], of["places"]
+    mean = places["sum"] / n
+    return F.struct(
+        n.alias("n"), of["k"].alias("k"), (of["changes"] / (n - 1)).alias("share"), (of["k"] / n * of["pairs"] - n).alias("chi"),
+        (places["squares"] - n * mean * mean).alias("spread"),
+        (places["products"] - mean * (2 * places["sum"] - of["first"] - places["last"]) + (n - 1) * mean * mean).alias("follow"))
+
+
+def _evidence(of: Column) -> Column:
+    """Evidence against ordinary text from the tests' results; null where one of them rules random characters out."""
+    n, k, chi = of["n"], of["k"], of["chi"]
     free = k - 1
     uneven = n * (F.greatest(F.lit(COINCIDENCE), UNEVENNESS / k) * k - 1)
     z_text = (chi - free - uneven) / F.sqrt(2 * (free + 2 * uneven))
-    # runs of one class of character (capital, small letter, digit, sign)
-    kinds = F.translate(s, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=-_", "A" * 26 + "a" * 26 + "0" * 10 + "-" * 5)
-    changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")).cast("double") - 1
-    share = F.least(changes / (n - 1), F.lit(0.999))
+    share = F.least(of["share"], F.lit(0.999))
     # natural logarithms of upper bounds for ordinary text (normal and binomial tails)
     log_even = F.when(z_text < 0, F.log(F.lit(0.5)) - z_text * z_text / 2).otherwise(0.0)
     log_mixed = F.when(share > CHANGES, -(n - 1) * (
         share * F.log(share / CHANGES) + (1 - share) * F.log((1 - share) / (1 - CHANGES)))).otherwise(0.0)
     both = -(log_even + log_mixed)  # Fisher's combination of two tests
     strength = 10 * (both - F.log(1 + both)) / F.log(F.lit(10.0))
-    # correlation of neighbouring characters' places in the alphabet, such as in 12345678 or abcdefgh
-    codes = F.transform(chars, lambda c: F.instr(alphabet, c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, v: a + v) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, v: a + (v - mean) * (v - mean))
-    follow = F.aggregate(F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
-                                    lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda a, v: a + v)
-    random = (s.rlike("[0-9]") & s.rlike("[A-Za-z]") & (spread > 0)
-              & (chi < free + REJECT * F.sqrt(2 * free) + REJECT)
-              & (F.abs(follow) * F.sqrt(n) < REJECT * spread))
+    # neighbours go together in strings such as 12345678 or abcdefgh
+    random = ((of["spread"] > 0) & (chi < free + REJECT * F.sqrt(2 * free) + REJECT)
+              & (F.abs(of["follow"]) * F.sqrt(n) < REJECT * of["spread"]))
     return F.when(random, F.least(F.floor(strength), F.lit(_STRENGTH)).cast("int"))
 
 
+def _strength(s: Column) -> Column:
+    """Evidence against ordinary text (tenths of a power of ten); null for strings that aren't random."""
+    # a step over an array of one evaluates what it passes on once, however often the next step uses it
+    known = F.transform(F.array(_alphabet(s)), lambda alphabet: _statistics(s, alphabet))
+    tested = F.transform(F.transform(known, _test), _evidence)
+    return F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]"), F.get(tested, F.lit(0)))
+
+
 def _length_class(s: Column) -> Column:
     return F.floor(2 * F.log2(F.length(s))).cast("int")
 

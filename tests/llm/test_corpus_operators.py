@@ -211,6 +211,14 @@ def test_random_strings_are_reported_and_masked(spark):
     assert all(masked[30 + i] == f"see {t} here" for i, t in enumerate(plain))
 
 
+def test_secrets_after_a_very_long_string(spark):
+    """A picture embedded in a text as one string of 300,000 characters, and a credential; both made up for the test."""
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+    text = f"see {''.join(np.random.default_rng(2).choice(letters, 300_000))} token=abcdef1"
+    found = secret_scan.with_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
+    assert (300_005, 0, 300_018) in [tuple(s) for s in found]
+
+
 def test_main_text_leaves_page_furniture_out():
     table = np.array(LABELLED_BLOCKS, float)
     tree = train_tree(table[:, :-1], table[:, -1])
