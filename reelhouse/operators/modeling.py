@@ -114,14 +114,7 @@ def build_bridge(tokens: DataFrame, dim: DataFrame, dimension: Dimension) -> Dat
             .select("show_id", dimension.id).distinct())
 
 
-def lookup_member_ids(left: DataFrame, dim: DataFrame, left_on: str, right_on: str | None = None,
-                      how: str = "left") -> DataFrame:
-    """Left lookup of a token column against a dimension; unmatched rows keep a NULL id."""
-    right_on = right_on or left_on
-    return left.join(dim, left[left_on] == dim[right_on], how)
-
-
-def normalize(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS, cache: bool = False) -> dict[str, DataFrame]:
+def normalize(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS, cache: bool = False) -> CatalogueModel:
     """One raw table to the nine tables of the catalogue model.
 
     With ``cache`` the kept rows are persisted, for jobs that write every
@@ -154,6 +147,14 @@ class CatalogueModel(Mapping):
             self._tokens[d.table] = show_tokens(self._kept, d)
         return self._tokens[d.table]
 
+    def members(self, table: str) -> DataFrame:
+        """``(show_id, <value>)`` of a dimension, straight from the kept rows' lists.
+
+        The same rows as its bridge joined with its dimension, without making ids.
+        """
+        d = self._dims[table]
+        return self._token_pairs(d).withColumnRenamed("token", d.value)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             if name == "shows":

@@ -10,9 +10,9 @@ over the document's words w in the training vocabulary (size V).  Split as
 L the document's in-vocabulary word count, the last sum only involves
 classes that saw the word, so documents join only the (word, class) counts
 that exist.  A class that saw none of the document's words scores
-``log P(c) - L * log(total(c) + V)``; the best such class is evaluated from
-the class table, which is the model's label set (checked small) held as
-literals, so no document is paired with every class.
+``log P(c) - L * log(total(c) + V)``.  The best such class is one that no other
+beats in both terms at once; those few are held as literals, so no document
+is paired with every class, however many there are.
 """
 
 from __future__ import annotations
@@ -20,26 +20,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
+from reelhouse.session import cut_lineage
 
 
 def train(docs: DataFrame, words_col: str, label_col: str) -> dict:
-    """Model: ``classes`` [(label, log_prior, log_denominator)] and tables ``likelihood``, ``vocabulary``."""
+    """Model: tables ``classes``, ``likelihood`` and ``vocabulary``, and the ``unbeaten`` classes as a list."""
     occurrences = docs.select(F.col(label_col).alias("label"), F.explode(words_col).alias("word"))
     vocab = occurrences.select("word").distinct()
     v = vocab.count()
     n = docs.count()
     totals = occurrences.groupBy("label").agg(F.count(F.lit(1)).alias("total"))
     priors = docs.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("docs"))
-    table = (priors.join(totals, "label", "left")
-             .select("label", (F.log(F.col("docs")) - F.log(F.lit(float(n)))).alias("log_prior"),
-                     F.log(F.coalesce("total", F.lit(0)) + F.lit(float(v))).alias("log_denominator")))
-    if table.limit(MAX_CLASSES + 1).count() > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    classes = sorted((r.label, r.log_prior, r.log_denominator) for r in table.collect())
+    classes = cut_lineage(
+        priors.join(totals, "label", "left")
+        .select("label", (F.log(F.col("docs")) - F.log(F.lit(float(n)))).alias("log_prior"),
+                F.log(F.coalesce("total", F.lit(0)) + F.lit(float(v))).alias("log_denominator")))
     likelihood = (occurrences.groupBy("word", "label").agg(F.count(F.lit(1)).alias("count"))
                   .select("word", "label", F.log(F.col("count") + F.lit(1)).alias("log_count")))
-    return {"classes": classes, "likelihood": likelihood, "vocabulary": vocab}
+    return {"classes": classes, "unbeaten": _unbeaten(classes), "likelihood": likelihood, "vocabulary": vocab}
+
+
+def _unbeaten(classes: DataFrame) -> list[tuple[str, float, float]]:
+    """Classes ``(label, log_prior, log_denominator)`` that can be best without a matched word.
+
+    One class is fetched per distinct prior.  Priors are document counts that
+    add up to n, so there are at most sqrt(2 n) of them.
+    """
+    per_prior = classes.groupBy("log_prior").agg(
+        F.min(F.struct("log_denominator", "label")).alias("least"),
+        F.min(F.struct("label", "log_denominator")).alias("first")).collect()
+    best = []
+    for row in sorted(per_prior, key=lambda r: -r.log_prior):
+        if not best:  # for a document without any known word only the prior counts, then the label
+            best.append((row.first.label, row.log_prior, row.first.log_denominator))
+            lowest = float("inf")
+        if row.least.log_denominator < lowest:
+            lowest = row.least.log_denominator
+            best.append((row.least.label, row.log_prior, lowest))
+    return sorted(set(best))
 
 
 def _best_unmatched(classes, length):
@@ -53,21 +71,18 @@ def _best_unmatched(classes, length):
 
 def predict(model: dict, docs: DataFrame, id_col: str, words_col: str) -> DataFrame:
     """``(id, predicted)``: the class of highest posterior, ties to the smaller label."""
-    classes = model["classes"]
     occ = (docs.select(F.col(id_col).alias("id"), F.explode(words_col).alias("word"))
            .join(model["vocabulary"], "word", "left_semi"))
     per_word = occ.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
     lengths = per_word.groupBy("id").agg(F.sum("n").alias("L"))
     ids = docs.select(F.col(id_col).alias("id")).distinct()
     lengths = ids.join(lengths, "id", "left").withColumn("L", F.coalesce("L", F.lit(0)))
-    class_table = docs.sparkSession.createDataFrame(
-        classes, "label string, log_prior double, log_denominator double")
     sparse = (per_word.join(model["likelihood"], "word")
               .groupBy("id", "label").agg(F.sum(F.col("n") * F.col("log_count")).alias("s")))
-    matched = (sparse.join(lengths, "id").join(F.broadcast(class_table), "label")
+    matched = (sparse.join(lengths, "id").join(model["classes"], "label")
                .select("id", "label", (F.col("log_prior") - F.col("L") * F.col("log_denominator")
                                        + F.col("s")).alias("score")))
-    label, score = _best_unmatched(classes, F.col("L"))
+    label, score = _best_unmatched(model["unbeaten"], F.col("L"))
     fallback = lengths.select("id", label.alias("label"), score.alias("score"))
     cands = matched.unionByName(fallback)
     best = F.min_by(F.col("label"), F.struct(-F.col("score"), F.col("label")))

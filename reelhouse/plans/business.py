@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import leading_int
 from reelhouse.operators import analytics, modeling
-from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER
+from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER, CatalogueModel
 from reelhouse.plans.model import catalogue_model
 from reelhouse.plans.records import raw_records
 from reelhouse.session import new_work_dir
@@ -18,7 +18,12 @@ _DIM = {d.table: d for d in CATALOGUE_DIMENSIONS}
 
 
 def linked(m: dict[str, DataFrame], table: str) -> DataFrame:
-    """``(show_id, <value>)`` for each bridge row whose show is in ``shows``."""
+    """``(show_id, <value>)`` for each bridge row whose show is in ``shows``.
+
+    A model still to be built from raw records gives them without its ids.
+    """
+    if isinstance(m, CatalogueModel):
+        return m.members(table)
     d = _DIM[table]
     present = m["shows"].select("show_id").distinct()
     return (m[d.bridge].join(present, "show_id", "left_semi")

@@ -25,6 +25,11 @@ def catalogue_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return modeling.normalize(raw_records(spark, data_dir))
 
 
+def stored_model(store: TableStore) -> dict[str, DataFrame]:
+    """The nine tables as they are stored; reports take them like a freshly built model."""
+    return {name: store.read(name) for name in TABLE_ORDER}
+
+
 def stage_model(store: TableStore, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
     """Write the nine tables as one uncommitted version of the store.
 

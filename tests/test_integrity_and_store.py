@@ -10,6 +10,7 @@ from reelhouse.operators import integrity, modeling
 from reelhouse.plans import business, model
 from reelhouse.plans.records import raw_records
 from reelhouse.sources.store import TableStore
+from tests.support import spark_rows
 
 
 def test_primary_and_foreign_keys(spark):
@@ -74,6 +75,16 @@ def test_views_materialize_once_and_refresh(spark, sf001, workdir):
     assert full.count() >= few
 
 
+def test_reports_from_stored_tables_equal_those_from_raw_records(spark, sf001, workdir):
+    store = TableStore(spark, f"{workdir}/catalogue")
+    model.normalize_catalogue(spark, sf001, store)
+    stored, fresh = model.stored_model(store), model.catalogue_model(spark, sf001)
+    for name, report in business.BUSINESS_VIEWS.items():
+        rows = report(stored).collect()  # in the report's own order
+        assert rows and rows == report(fresh).collect(), name
+    assert spark_rows(business.denormalize(stored)) == spark_rows(business.denormalize(fresh))
+
+
 def test_store_versions_never_delete(spark, workdir):
     store = TableStore(spark, workdir)
     a = spark.createDataFrame([(1,)], "x long")

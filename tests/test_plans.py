@@ -34,6 +34,12 @@ def test_no_pair_explosions(spark, sf001, query):
 def test_denormalized_view_plan(spark, sf001):
     plan = _plan(business.denormalize(model.catalogue_model(spark, sf001)))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("ReadSchema") <= 5  # the shows and each of the four lists, once
+
+
+def test_reports_read_one_list_once(spark, sf001):
+    for query in (business.q1_top_actors, business.q4_top_directors):
+        assert _plan(query(spark, sf001)).count("ReadSchema") == 1
 
 
 def test_feed_reports_read_only_what_they_need(spark, sf001):
