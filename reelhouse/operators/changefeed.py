@@ -156,6 +156,46 @@ def apply_updates(snapshot: DataFrame, updates: DataFrame, before=None) -> DataF
     return images.unionByName(moved).unionByName(untouched)
 
 
+def first_arrivals(deliveries: DataFrame, columns: list[str]) -> DataFrame:
+    """``change_id`` and ``columns`` of each event's first delivered row (ties to the smaller delivery_id)."""
+    first = F.min_by(F.struct(*columns), F.struct("received_at", "delivery_id"))
+    return deliveries.groupBy("change_id").agg(first.alias("_first")).select("change_id", "_first.*")
+
+
+def follow_replacements(events: DataFrame) -> DataFrame:
+    """Where each id replacement leads: ``(change_id, show_id, replaced_at, current_show_id, replacements)``.
+
+    After a replacement the new id's next replacement in order of
+    (changed_at, change_id) is taken, and so on to the last.  Each
+    replacement thus has at most one successor; every round joins the known
+    stretches end to end, so their length doubles and a chain of n
+    replacements takes log2(n) rounds.  Later always follows earlier, so ids
+    that come back in their own chain do no harm.
+    """
+    moves = cut_lineage(events.where((F.col("op") == "rekey") & F.col("new_show_id").isNotNull())
+                        .select("change_id", "show_id", "new_show_id", "changed_at"))
+    position = ["changed_at", "change_id"]
+    probes = moves.select(F.col("change_id").alias("probe_id"), F.col("new_show_id").alias("key"), *position)
+    following = asof_lookup(probes, moves.select(F.col("show_id").alias("key"), *position), "key",
+                            "changed_at", position, ["change_id"], direction="after")
+    following = following.select(F.col("probe_id").alias("change_id"), F.col("change_id").alias("next"))
+    stretches = cut_lineage(moves.join(following, "change_id").select(
+        "change_id", "next", F.col("new_show_id").alias("reached"), F.lit(1).cast("long").alias("taken")))
+    while True:
+        unfinished = stretches.where(F.col("next").isNotNull())
+        if unfinished.isEmpty():
+            break
+        onward = stretches.select(F.col("change_id").alias("next"), F.col("next").alias("_next"),
+                                  F.col("reached").alias("_reached"), F.col("taken").alias("_taken"))
+        longer = unfinished.join(onward, "next").select(
+            "change_id", F.col("_next").alias("next"), F.col("_reached").alias("reached"),
+            (F.col("taken") + F.col("_taken")).alias("taken"))
+        stretches = cut_lineage(stretches.where(F.col("next").isNull()).unionByName(longer))
+    return moves.join(stretches, "change_id").select(
+        "change_id", "show_id", F.col("changed_at").alias("replaced_at"),
+        F.col("reached").alias("current_show_id"), F.col("taken").alias("replacements"))
+
+
 def daily_live_counts(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Per day from the first to the last change: live ids at day end, upserts, deletes.
 

@@ -48,12 +48,23 @@ def connected_components(memberships: DataFrame, node: str, group: str,
                          nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: component is the smallest node reachable from it.
 
+    ``nodes`` adds members of no group, which stay alone.
+    """
+    out, _ = components_and_rounds(memberships, node, group)
+    if nodes is not None:
+        alone = nodes.select(F.col(node)).distinct().join(out, node, "left_anti")
+        out = out.unionByName(alone.withColumn("component", F.col(node)))
+    return out
+
+
+def components_and_rounds(memberships: DataFrame, node: str, group: str) -> tuple[DataFrame, int]:
+    """``(node, component)`` of every member, and the rounds taken to the fixed point.
+
     Each group first links its members to its least member (a star, not a
     clique, so no pairs are emitted).  Alternating large-star and small-star
     steps (Kiveris et al., 2014) then turn every component into a star
     around its least node in O(log^2 n) rounds; the edge set is written to
-    the shared folder after each round.  ``nodes`` adds members of no group,
-    which stay alone.
+    the shared folder after each round.  A NULL group links nobody.
     """
     members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     least_member = members.groupBy("g").agg(F.min("n").alias("c"))
@@ -74,10 +85,7 @@ def connected_components(memberships: DataFrame, node: str, group: str,
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     out = (members.select("n").distinct().join(labels, members["n"] == labels["u"], "left")
            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
-    if nodes is not None:
-        alone = nodes.select(F.col(node)).distinct().join(out, node, "left_anti")
-        out = out.unionByName(alone.withColumn("component", F.col(node)))
-    return out
+    return out, rounds
 
 
 def distances_from(memberships: DataFrame, node: str, group: str, source: str) -> DataFrame:

@@ -62,19 +62,39 @@ def fill_forward(rows: DataFrame, key: str, order: list[str], value: str, out_co
     from earlier ranges.  A key holding a large share of the rows spans many
     ranges and so many tasks.
     """
+    last_of_range = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at")))
+    return _from_earlier_rows(rows, key, order, value, out_col, ranges, last_of_range,
+                              lambda c: F.last(c, ignorenulls=True), F.coalesce)
+
+
+def running_max(rows: DataFrame, key: str, order: list[str], value: str, out_col: str,
+                ranges: int | None = None) -> DataFrame:
+    """``rows`` with ``out_col``: the greatest ``value`` of the earlier rows of the same key, NULL if none.
+
+    Works in ranges like ``fill_forward``.
+    """
+    return _from_earlier_rows(rows, key, order, value, out_col, ranges, F.max(value), F.max, F.greatest)
+
+
+def _from_earlier_rows(rows: DataFrame, key: str, order: list[str], value: str, out_col: str,
+                       ranges: int | None, of_range: Column, pick, merge) -> DataFrame:
+    """``pick`` of ``value`` over the earlier rows of the same key.
+
+    ``of_range`` sums up a key's rows in one range, and ``merge`` joins what
+    a row's own range and the ranges before it give.
+    """
     before = Window.unboundedPreceding, -1
     b = in_ranges(rows, [key] + order, ranges)
     w = Window.partitionBy("_range", key).orderBy("_at").rowsBetween(*before)
-    within = b.withColumn("_in", F.last(value, ignorenulls=True).over(w))
+    within = b.withColumn("_in", pick(value).over(w))
     # one row per (range, key)
-    carry = (b.groupBy("_range", key)
-             .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_at"))).alias("_last"))
-             .withColumn("_carry", F.last("_last", ignorenulls=True).over(
+    carry = (b.groupBy("_range", key).agg(of_range.alias("_sum"))
+             .withColumn("_carry", pick("_sum").over(
                  Window.partitionBy(key).orderBy("_range").rowsBetween(*before)))
              .select(F.col("_range").alias("_r"), F.col(key).alias("_k2"), "_carry"))
     same = (within["_range"] == carry["_r"]) & within[key].eqNullSafe(carry["_k2"])
     return (within.join(carry, same)
-            .withColumn(out_col, F.coalesce("_in", "_carry"))
+            .withColumn(out_col, merge("_in", "_carry"))
             .drop("_range", "_at", "_in", "_carry", "_r", "_k2"))
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_tokens
 from reelhouse.operators import naive_bayes, similarity
-from reelhouse.operators.graph import connected_components, distances_from
+from reelhouse.operators.graph import components_and_rounds, connected_components, distances_from
 from reelhouse.plans.business import linked, movie_minutes
 from reelhouse.operators.modeling import clean_records, fact_rows
 from reelhouse.plans.model import build_fact_shows, catalogue_model
 from reelhouse.plans.records import raw_records
-from reelhouse.session import cut_lineage
+from reelhouse.session import cut_lineage, read_table
+
+log = logging.getLogger(__name__)
 
 # Source actor of the degrees-of-separation report.
 SOURCE_ACTOR = "Karen Karenka"
@@ -29,6 +33,25 @@ def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
                                 nodes=m["casting"].select("actor"))
 
 
+def credit_communities(credits: DataFrame) -> DataFrame:
+    """Each person's community in a credit archive, named by its smallest person key, and its size.
+
+    People are linked through the titles they share, over chains of any
+    length; a credit whose title was lost links nobody.  The number of rounds
+    taken to the fixed point is logged.
+    """
+    found, rounds = components_and_rounds(credits, "person_key", "title_key")
+    log.warning("credit communities settled after %d rounds", rounds)
+    found = cut_lineage(found)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("people"))
+    return found.join(sizes, "component").select("person_key", "component", "people")
+
+
+def costar_components_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of the people in the credit archive."""
+    return credit_communities(read_table(spark, data_dir, "credit_archive"))
+
+
 def costar_distance_from_actor(spark: SparkSession, data_dir: str,
                                source: str = SOURCE_ACTOR) -> DataFrame:
     """Degrees of separation from ``source`` through shared shows."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,29 @@ BUSINESS_VIEWS = {
 }
 
 
+# The business questions and the column each one is about.
+QUESTIONS = {
+    "q1_top_actors": (top_actors, "actor"),
+    "q2_genre_year_rollup": (genre_year_rollup, "genres"),
+    "q2b_genre_yoy": (genre_yoy, "genres"),
+    "q3_duration_by_rating": (duration_by_rating, "rating"),
+    "q4_top_directors": (top_directors, "director"),
+}
+
+
+def answers(m: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the five business questions: ``(question, subject, release_year, measure, value)``."""
+    parts = []
+    for question, (query, subject) in QUESTIONS.items():
+        found = query(m)
+        year = F.col("release_year") if "release_year" in found.columns else F.lit(None)
+        figures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                   for c in found.columns if c not in (subject, "release_year")]
+        parts.append(found.select(F.lit(question).alias("question"), F.col(subject).alias("subject"),
+                                  year.cast("bigint").alias("release_year"), F.inline(F.array(*figures))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def materialize_views(spark: SparkSession, m: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Store each business view once; existing views are kept as they are."""
     for name, query in BUSINESS_VIEWS.items():

@@ -12,7 +12,7 @@ from reelhouse.operators import changefeed, modeling
 from reelhouse.operators.asof import asof_lookup
 from reelhouse.operators.selection import nearest_rank_values
 from reelhouse.operators.analytics import top_k
-from reelhouse.plans.model import validate_and_publish
+from reelhouse.plans.model import rebuild_and_compare, validate_and_publish, write_model
 from reelhouse.plans.records import raw_records
 from reelhouse.session import new_work_dir, read_table
 from reelhouse.sources.store import TableStore
@@ -147,3 +147,22 @@ def incremental_normalize_after_updates(spark: SparkSession, data_dir: str,
     tables = modeling.normalize(merged)
     validate_and_publish(tables, store)
     return modeling.long_form(tables)
+
+
+def catalogue_rebuild_diff(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """What changes in the nine stored tables when the change feed is merged into the snapshot.
+
+    The tables of the snapshot are stored first; those of the merged
+    catalogue are compared with them before they take their place.
+    """
+    store = store or TableStore(spark, new_work_dir(spark, "republished"))
+    write_model(store, modeling.normalize(raw_records(spark, data_dir), cache=True))
+    merged = apply_title_updates(spark, data_dir).select(*RAW_COLUMNS)
+    return rebuild_and_compare(store, modeling.normalize(merged, cache=True))
+
+
+def resolve_replaced_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every id replacement in the delivered feed, the id that stands for the show today."""
+    deliveries = read_table(spark, data_dir, "feed_deliveries")
+    events = changefeed.first_arrivals(deliveries, ["show_id", "op", "new_show_id", "changed_at"])
+    return changefeed.follow_replacements(events)

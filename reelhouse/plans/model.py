@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import FACT_COLUMNS
 from reelhouse.operators import integrity, modeling
 from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER
 from reelhouse.plans.records import raw_records
@@ -137,6 +138,63 @@ def validate_catalogue_keys(spark: SparkSession, data_dir: str,
     return report
 
 
+def _named_rows(m: dict[str, DataFrame]) -> DataFrame:
+    """Dimension and bridge rows as ``(table_name, row_key, member, id)``, keyed by names rather than ids."""
+    rows = bridge_members(m).select(F.col("bridge").alias("table_name"), F.col("show_id").alias("row_key"),
+                                    F.col("member_name").alias("member"), F.col("member_id").alias("id"))
+    for d in CATALOGUE_DIMENSIONS:
+        rows = rows.unionByName(m[d.table].select(
+            F.lit(d.table).alias("table_name"), F.col(d.value).alias("row_key"),
+            F.lit(None).cast("string").alias("member"), F.col(d.id).alias("id")))
+    return rows
+
+
+def compare_models(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Rows that differ between two builds of the nine tables, matched by content.
+
+    Columns: table_name, row_key (show id or member name), member (of a
+    bridge row), change, old_id, new_id.  ``change`` is ``added``,
+    ``removed``, ``renumbered`` (the same row under another generated id) or,
+    for a show whose fact rows differ, ``changed``.
+    """
+    def both(rows_of) -> DataFrame:
+        return (rows_of(old).withColumn("is_new", F.lit(False))
+                .unionByName(rows_of(new).withColumn("is_new", F.lit(True))))
+
+    in_old, in_new = F.max(~F.col("is_new")), F.max("is_new")
+    links = (both(_named_rows).groupBy("table_name", "row_key", "member")
+             .agg(F.max(F.when(~F.col("is_new"), F.col("id"))).alias("old_id"),
+                  F.max(F.when(F.col("is_new"), F.col("id"))).alias("new_id"))
+             .where(~F.col("old_id").eqNullSafe(F.col("new_id")))
+             .withColumn("change", F.when(F.col("old_id").isNull(), "added")
+                         .when(F.col("new_id").isNull(), "removed").otherwise("renumbered")))
+    # a digest stands for the whole fact row, so long descriptions are not shuffled
+    digest = F.sha2(F.to_json(F.struct(*FACT_COLUMNS)), 256).alias("digest")
+    shows = (both(lambda m: m["shows"].select("show_id", digest)).groupBy("show_id", "digest")
+             .agg(in_old.alias("in_old"), in_new.alias("in_new")).groupBy("show_id")
+             .agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"),
+                  F.max(F.col("in_old") != F.col("in_new")).alias("differs")).where("differs")
+             .select(F.lit("shows").alias("table_name"), F.col("show_id").alias("row_key"),
+                     F.lit(None).cast("string").alias("member"),
+                     F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")
+                     .otherwise("changed").alias("change"),
+                     F.lit(None).cast("string").alias("old_id"), F.lit(None).cast("string").alias("new_id")))
+    return shows.unionByName(links.select(*shows.columns))
+
+
+def rebuild_and_compare(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Replace the nine stored tables and return what changed.
+
+    The new tables are written and compared while the old ones are still
+    current; the comparison is stored before the new version is committed.
+    """
+    version, staged = stage_model(store, tables)
+    changes = cut_lineage(compare_models(stored_model(store), staged))
+    store.commit(TABLE_ORDER, version)
+    modeling.release(tables)
+    return changes
+
+
 def _delete_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return (read_table(spark, data_dir, "title_updates").where(F.col("op") == "delete")
             .select("show_id").distinct())

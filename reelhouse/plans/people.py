@@ -12,18 +12,22 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from reelhouse.functions.names import name_key
-from reelhouse.functions.text import is_missing, split_tokens
+from reelhouse.functions.text import RAW_COLUMNS, is_missing, split_tokens, trim_spaces
 from reelhouse.operators import modeling
 from reelhouse.operators.stages import BridgeLookup, TrimStringColumns
 from reelhouse.plans.model import build_fact_shows, catalogue_model
-from reelhouse.plans.records import raw_records
-from reelhouse.session import read_table
+from reelhouse.plans.records import duration_in_rating, raw_records
+from reelhouse.session import new_work_dir, read_table
+from reelhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 # Credit roles and the raw list column each comes from.
 ROLES = {"actor": "cast", "director": "director"}
 
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CORRECTED_TABLE = "corrected_records"
+
 
 def credits(raw: DataFrame) -> DataFrame:
     """Distinct ``(show_id, role, name)`` of the raw cast and director lists."""
@@ -65,16 +69,22 @@ def unmatched_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_counts(credit_registry_lookup(spark, data_dir))
 
 
-def registry_keys(people: DataFrame) -> DataFrame:
-    """``(key, person_id, by_full_name)`` per matching key of the registry.
+def _keyed_spellings(people: DataFrame) -> DataFrame:
+    """``(person_id, full_name, full, key)`` per full name and alias of the registry.
 
     Keys are computed once per distinct spelling, then joined back.
     """
-    spellings = people.select("person_id", F.col("full_name").alias("spelling"),
+    spellings = people.select("person_id", "full_name", F.col("full_name").alias("spelling"),
                               F.lit(True).alias("full")).unionByName(
-        people.select("person_id", F.explode("aliases").alias("spelling"), F.lit(False).alias("full")))
+        people.select("person_id", "full_name", F.explode("aliases").alias("spelling"),
+                      F.lit(False).alias("full")))
     keys = spellings.select("spelling").distinct().withColumn("key", name_key("spelling"))
-    return (spellings.join(keys, "spelling")
+    return spellings.join(keys, "spelling").drop("spelling")
+
+
+def registry_keys(people: DataFrame) -> DataFrame:
+    """``(key, person_id, by_full_name)`` per matching key of the registry."""
+    return (_keyed_spellings(people)
             .groupBy("key").agg(F.min("person_id").alias("person_id"),
                                 F.max("full").alias("by_full_name")))
 
@@ -94,6 +104,68 @@ def resolve_credits_to_registry(spark: SparkSession, data_dir: str) -> DataFrame
     return resolve_credits(credits(raw_records(spark, data_dir)), registry(spark, data_dir))
 
 
+def name_corrections(names: DataFrame, people: DataFrame) -> DataFrame:
+    """``(name, correct)`` for each of ``names`` that the registry spells differently.
+
+    A name the registry holds as it is needs no correction.  Others take the
+    full name with the same key, else the full name of the person with such
+    an alias; the smallest person id wins.
+    """
+    odd = names.distinct().join(people.select(F.col("full_name").alias("name")), "name", "left_anti")
+    best = _keyed_spellings(people).groupBy("key").agg(
+        F.min_by("full_name", F.struct(~F.col("full"), "person_id")).alias("correct"))
+    return odd.withColumn("key", name_key("name")).join(best, "key").select("name", "correct")
+
+
+def _correct_names(records: DataFrame, column: str, people: DataFrame) -> DataFrame:
+    """``records`` with the names in a list column spelled as in the registry, each once.
+
+    Wrong names are looked up per distinct list, so repeated records stay
+    as they are and only lists holding a wrong name are joined.
+    """
+    digest = F.sha2(F.col(column), 256)
+    lists = (records.where(F.col(column).isNotNull())
+             .select(digest.alias("_list"), F.explode(split_tokens(column)).alias("name")).distinct())
+    fixes = (lists.join(name_corrections(lists.select("name"), people), "name")
+             .groupBy("_list").agg(F.map_from_entries(F.collect_list(F.struct("name", "correct"))).alias("_fixes")))
+    # records without a list match nothing; their ids spread them over the tasks
+    keyed = records.withColumn("_list", F.coalesce(digest, F.concat(F.lit("none "), "show_id")))
+    names = F.array_distinct(F.transform(split_tokens(column),
+                                         lambda n: F.coalesce(F.try_element_at("_fixes", n), n)))
+    return (keyed.join(fixes, "_list", "left")
+            .withColumn(column, F.when(F.size(names) > 0, F.array_join(names, ", ")))
+            .drop("_list", "_fixes"))
+
+
+def correct_records(raw: DataFrame, people: DataFrame) -> DataFrame:
+    """Raw records with recognizable errors mended, and the names of the columns that changed.
+
+    A film duration found in ``rating`` moves to an empty ``duration``, ISO
+    dates are written out like the others, and people are spelled as in the
+    registry.  Missing-value markers become NULL, which does not count as a
+    correction.
+    """
+    before = modeling.replace_null_marker(raw.select(*RAW_COLUMNS))
+    mended = ["cast", "date_added", "director", "duration", "rating"]
+    out = before.withColumns({f"_{c}": F.col(c) for c in mended})
+    swapped = F.col("_duration").isNull() & F.coalesce(duration_in_rating("_rating"), F.lit(False))
+    iso = F.when(trim_spaces("date_added").rlike(ISO_DATE), F.try_to_date(trim_spaces("date_added"), "yyyy-MM-dd"))
+    out = out.withColumns({
+        "duration": F.when(swapped, trim_spaces("_rating")).otherwise(F.col("duration")),
+        "rating": F.when(~swapped, F.col("rating")),
+        "date_added": F.coalesce(F.date_format(iso, "MMMM d, yyyy"), "date_added")})
+    for column in ROLES.values():
+        out = _correct_names(out, column, people)
+    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in mended]
+    return out.select(*RAW_COLUMNS, F.array_compact(F.array(*changed)).alias("corrections"))
+
+
+def correct_raw_records(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Correct the raw snapshot against the person registry and store the result."""
+    store = store or TableStore(spark, new_work_dir(spark, "corrected"))
+    return store.overwrite(CORRECTED_TABLE, correct_records(raw_records(spark, data_dir), registry(spark, data_dir)))
+
+
 def _people_links(m: dict[str, DataFrame]) -> DataFrame:
     d = m["rt_show_directors"].join(m["directors"], "director_id").select(
         "show_id", F.col("director").alias("name"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import parse_date_added
@@ -20,6 +20,11 @@ _DURATION_IN_RATING = r"^[0-9]+ min\z"
 _GOOD_DURATION = r"^[0-9]+ (min|Season|Seasons)\z"
 
 
+def duration_in_rating(rating: str) -> Column:
+    """True where a rating holds a film duration such as ``90 min``."""
+    return trim_spaces(rating).rlike(_DURATION_IN_RATING)
+
+
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged raw catalogue snapshot (``title_records``), twelve columns."""
     return read_table(spark, data_dir, "title_records").select(*RAW_COLUMNS)
@@ -203,5 +208,5 @@ def invalid_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_duration_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose rating holds a film duration such as ``90 min``."""
     raw = raw_records(spark, data_dir)
-    return (raw.where(trim_spaces("rating").rlike(_DURATION_IN_RATING))
+    return (raw.where(duration_in_rating("rating"))
             .select("show_id", "rating", "duration"))
