@@ -9,7 +9,7 @@ the same checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import RAW_COLUMNS
@@ -20,7 +20,7 @@ from reelhouse.sources import delivery
 
 FEED_COLUMNS = ["change_id", "show_id", "op", "new_show_id", "changed_at", "received_at"]
 
-# How late an event may arrive; windows that ended longer ago are finished.
+# Windows that ended longer ago than this are taken as finished.
 LATENESS = "61 days"
 
 
@@ -80,19 +80,33 @@ def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, available_no
 
     Each batch logs its unseen events and writes how many of them fall into
     each window, with the newest event time it saw; the table is the sum over
-    batches.
+    batches.  Windows that ended LATENESS or longer before the newest change
+    are written to a table of their own, and again when a later event falls
+    into one.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = _log_unseen(batch, batch_id, f"{out_dir}/events")
         counts = (fresh.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "op")
                   .agg(F.count(F.lit(1)).alias("events"), F.max("changed_at").alias("newest")))
         counts.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id))
+        so_far = _hourly_batches(batch.sparkSession, out_dir).where(F.col("batch") <= batch_id)
+        newest, newest_before = so_far.agg(
+            F.max("newest"), F.max(F.when(F.col("batch") < batch_id, F.col("newest")))).first()
+        (so_far.groupBy("window_start", "op").agg(F.sum("events").alias("events"), F.max("batch").alias("changed_in"))
+         .where(_finished_by(newest) & (~_finished_by(newest_before) | (F.col("changed_in") == batch_id)))
+         .drop("changed_in").write.mode("overwrite").parquet(_batch_path(f"{out_dir}/finished", batch_id)))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _finished_by(newest) -> Column:
+    """True for windows that ended LATENESS or longer before ``newest`` (a datetime or None)."""
+    ended = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return F.coalesce(ended <= F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS}"), F.lit(False))
+
+
 def _hourly_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/counts",
                          "window_start timestamp_ntz, op string, events long, newest timestamp_ntz, batch int")
@@ -104,13 +118,9 @@ def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def finished_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Windows that ended LATENESS or longer before the newest change seen."""
-    newest = _hourly_batches(spark, out_dir).agg(F.max("newest")).first()[0]
-    counts = current_hourly_counts(spark, out_dir)
-    if newest is None:
-        return counts.limit(0)
-    cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS}")
-    return counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cutoff)
+    """The written windows that ended LATENESS or longer before the newest change seen, as last corrected."""
+    written = _read_batches(spark, f"{out_dir}/finished", "window_start timestamp_ntz, op string, events long, batch int")
+    return written.groupBy("window_start", "op").agg(F.max_by("events", "batch").alias("events"))
 
 
 def merge_feed(stream: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str,

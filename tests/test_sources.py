@@ -163,3 +163,38 @@ def test_documents_match_sql(spark, data_root):
         assert_same(staging.document_scan(spark, folder), folder, duckdb_sql.DOCUMENT_SCAN)
         assert_same(staging.normalize_staged_documents(spark, folder), folder,
                     duckdb_sql.NORMALIZE_STAGED_DOCUMENTS)
+
+
+def test_warehouse_from_a_landing_folder(spark, workdir):
+    # made-up delivery: a CSV file, an archive, exported documents and files that cannot be read
+    record = {"type": "Movie", "title": "T", "director": "D", "country": "X", "date_added": "May 1, 2020",
+              "rating": "PG", "duration": "90 min", "listed_in": "G", "description": "text"}
+
+    def row(show_id, cast, year):
+        return {**record, "show_id": show_id, "cast": cast, "release_year": year}
+
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(os.path.join(folder, "in", "2024"))
+    csv_text = pd.DataFrame([row("s1", "A, B", 2000), row("s1", "A, B", 2000)])[RAW_COLUMNS].to_csv(index=False)
+    with open(f"{folder}/in/2024/one.CSV", "w") as f:
+        f.write(csv_text)
+    with zipfile.ZipFile(f"{folder}/in/two.zip", "w") as z:
+        z.writestr("two.csv", pd.DataFrame([row("s2", "A", 2001)])[RAW_COLUMNS].to_csv(index=False))
+    with open(f"{folder}/export.jsonl", "w") as f:
+        f.write(json.dumps({"_id": {"$oid": "0" * 24}, **row("s3", "C", 2001)}) + "\n\n")
+    for name in ("broken.zip", "notes.txt"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("not a delivery")
+    store = TableStore(spark, f"{workdir}/store")
+    got = {tuple(r) for r in staging.warehouse_from_folder(spark, folder, store).collect()}
+    assert got == {
+        ("q1_top_actors", "A", None, "num_shows_starred", 2.0), ("q1_top_actors", "B", None, "num_shows_starred", 1.0),
+        ("q1_top_actors", "C", None, "num_shows_starred", 1.0),
+        ("q2_genre_year_rollup", None, None, "num_shows", 3.0), ("q2_genre_year_rollup", "G", None, "num_shows", 3.0),
+        ("q2_genre_year_rollup", "G", 2000, "num_shows", 1.0), ("q2_genre_year_rollup", "G", 2001, "num_shows", 2.0),
+        ("q2b_genre_yoy", "G", 2000, "num_shows", 1.0), ("q2b_genre_yoy", "G", 2000, "diff_shows_yoy", None),
+        ("q2b_genre_yoy", "G", 2001, "num_shows", 2.0), ("q2b_genre_yoy", "G", 2001, "diff_shows_yoy", 1.0),
+        ("q3_duration_by_rating", "PG", None, "avg_duration", 90.0), ("q3_duration_by_rating", "PG", None, "min_duration", 90.0),
+        ("q3_duration_by_rating", "PG", None, "max_duration", 90.0), ("q4_top_directors", "D", None, "num_shows", 3.0)}
+    bad = {os.path.basename(r.path): r.reason for r in store.read(staging.UNREADABLE_TABLE).collect()}
+    assert bad == {"broken.zip": "corrupt_archive", "notes.txt": "unknown_extension"}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -59,8 +61,10 @@ def test_dedupe_and_hourly_across_restart(spark, sf001, workdir):
                 sf001, duckdb_sql.STREAM_HOURLY_CHANGE_COUNTS)
     finished = jobs.finished_hourly_counts(spark, f"{out}/hourly")
     newest = spark.read.parquet(src).agg(F.max("changed_at")).first()[0]
-    assert finished.where(F.col("window_start") > F.lit(newest)).isEmpty()
-    assert 0 < finished.count() < jobs.current_hourly_counts(spark, f"{out}/hourly").count()
+    ended = F.col("window_start") <= F.lit(newest - datetime.timedelta(days=61, hours=1)).cast("timestamp_ntz")
+    current = jobs.current_hourly_counts(spark, f"{out}/hourly")
+    assert _rows(finished) == _rows(current.where(ended))
+    assert 0 < finished.count() < current.count()
 
 
 def test_merge_stream_across_restart_matches_replay(spark, data_root, workdir):
@@ -110,3 +114,41 @@ def test_streams_read_a_table_of_part_files(spark, sf001, workdir):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")
     assert_same(jobs.stream_dedupe_update_events(spark, workdir), sf001, duckdb_sql.STREAM_DEDUPE_UPDATE_EVENTS)
     assert _rows(jobs.stream_ingest_delivery_files(spark, workdir)) == _rows(staging.stage_catalogue_files(spark, sf001))
+
+
+def _accounts(rows):
+    """Per file the counts of a plain pass over all rows in order of arrival."""
+    seen, newest, out = set(), {}, {}
+    for r in rows.sort_values(["received_at", "delivery_id"]).itertuples():
+        counts = out.setdefault(r.file_no, [0, 0, 0, 0])
+        counts[0] += 1
+        if r.change_id in seen:
+            continue
+        seen.add(r.change_id)
+        version = (r.changed_at, r.change_id)
+        counts[1] += 1
+        counts[2] += r.received_at - r.changed_at > pd.Timedelta(hours=24)
+        counts[3] += newest.get(r.show_id, version) > version
+        newest[r.show_id] = max(newest.get(r.show_id, version), version)
+    return sorted((file_no, *counts) for file_no, counts in out.items())
+
+
+@pytest.mark.parametrize("cuts", [[1.0], [0.02, 0.5, 0.51, 1.0]])
+def test_arrivals_are_accounted_across_restarts(spark, data_root, workdir, cuts):
+    src = os.path.join(data_root, "sf0.01", "feed_deliveries.parquet")
+    feed = pq.read_table(src).sort_by("delivery_id")
+    schema = spark.read.parquet(src).schema
+    done = 0
+    for i, cut in enumerate(cuts):
+        upto = int(cut * feed.num_rows)
+        os.makedirs(f"{workdir}/feed", exist_ok=True)
+        pq.write_table(feed.slice(done, upto - done), f"{workdir}/feed/{i}.parquet")
+        done = upto
+        stream = jobs.stream_table(spark, f"{workdir}/feed", "*.parquet", schema)
+        jobs.account_arrivals(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in jobs.arrival_counts(spark, f"{workdir}/out").collect())
+    assert got == _accounts(pd.read_parquet(src))
+    pq.write_table(feed.slice(0, 5), f"{workdir}/feed/old.parquet")
+    stream = jobs.stream_table(spark, f"{workdir}/feed", "*.parquet", schema)
+    with pytest.raises(Exception, match="come after rows received"):
+        jobs.account_arrivals(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
