@@ -1,12 +1,12 @@
 """Near-duplicate documents by word shingles, found with a chosen-path join.
 
-Each document gets a minwise signature.  Every tree sends it down one path:
-the next step of a path is the signature's value at a position that the tree
-and the path so far choose, so two documents stay together with a
-probability equal to their Jaccard similarity.  A node that has become small
-is compared exhaustively on signature sketches; a larger one branches on.
-Independent trees repeat this until a pair at the threshold is missed about
-once in a million times.
+Each document gets a minwise signature.  Every tree sends it down a path: the
+next step is the signature's value at a position that the tree and the path so
+far choose, so two documents stay together with a probability equal to their
+Jaccard similarity.  A node that has become small is compared exhaustively on
+signature sketches.  In a larger one every document goes on along several
+paths, more than a pair at the threshold loses on the way, so that such a pair
+is found however often large nodes are split.
 
 Pairs are never emitted.  Similar documents first join candidate groups
 (connected components over sketches), then each group is compared on the
@@ -31,8 +31,10 @@ from reelhouse.session import cut_lineage
 
 SHINGLE_WORDS = 5
 TREES = 16
-#: path lengths at which nodes are looked at; a node too large at one goes on to the next
-DEPTHS = (3, 6, 12)
+#: steps of a path between two looks at the size of its node
+STEPS = 3
+#: paths on which each document leaves a node that is too large; twice 1 / 0.8 ** STEPS
+BRANCHES = 4
 #: nodes up to this size are compared exhaustively
 NODE_SIZE = 128
 SIGNATURE = 128
@@ -50,22 +52,27 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def path_keys(signature: np.ndarray) -> np.ndarray:
-    """Node of every document in each tree at each of DEPTHS (texts x trees x depths)."""
+def walk(path: np.ndarray, signature: np.ndarray) -> np.ndarray:
+    """Node that each document reaches from ``path`` after STEPS steps."""
     rows = np.arange(len(signature))
-    out = np.empty((len(signature), TREES, len(DEPTHS)), np.uint64)
-    for tree in range(TREES):
-        path = np.full(len(signature), tree + 1, np.uint64)
-        for step in range(1, DEPTHS[-1] + 1):
-            position = mix64(path) % np.uint64(SIGNATURE)
-            path = mix64(path ^ signature[rows, position.astype(np.int64)])
-            if step in DEPTHS:
-                out[:, tree, DEPTHS.index(step)] = path
-    return out
+    for _ in range(STEPS):
+        position = mix64(path) % np.uint64(SIGNATURE)
+        path = mix64(path ^ signature[rows, position.astype(np.int64)].astype(np.uint64))
+    return path
+
+
+def roots(signature: np.ndarray) -> np.ndarray:
+    """First node of every document in each tree (texts x trees)."""
+    return np.stack([walk(np.full(len(signature), tree + 1, np.uint64), signature) for tree in range(TREES)], axis=1)
+
+
+def branches(nodes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Nodes on which every document goes on from a large one (texts x BRANCHES)."""
+    return np.stack([walk(mix64(nodes + np.uint64(i + 1)), sketches) for i in range(BRANCHES)], axis=1)
 
 
 def _profiles(shingle_words: int):
-    """Per document: set size, set fingerprint, sketch and tree nodes."""
+    """Per document: set size, set fingerprint, sketch and first nodes."""
     def run(batches):
         for batch in batches:
             for row, data, offsets in slices(batch.column("text")):
@@ -83,7 +90,7 @@ def _profiles(shingle_words: int):
                     prints[full, 1] = np.add.reduceat(mix64(hashes ^ np.uint64(0x5851F42D4C957F2D)), at)
                     signature = signatures(hashes, np.append(at, len(hashes)))
                     low = mix64(signature).astype(np.uint8)
-                    keys = path_keys(signature).reshape(len(full), -1).view(np.int64)
+                    keys = roots(signature).view(np.int64)
                     for i, k in enumerate(full):
                         sketch[k], nodes[k] = low[i].tobytes(), keys[i]
                 yield pa.RecordBatch.from_arrays([
@@ -95,37 +102,47 @@ def _profiles(shingle_words: int):
     return run
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """``members`` (two or more set keys) of every distinct node at which a path ends.
+def _split(cutoff: float):
+    """Per document of a large node: whether its sketch is unlike that of the node's hub, and the nodes it goes on to."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                own, hubs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+                             for c in ("sketch", "hub_sketch"))
+                nodes = branches(batch.column("node").to_numpy().view(np.uint64), own).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("set_key"), batch.column("hub"), pa.array((own == hubs).mean(axis=1) < cutoff),
+                    pa.array(list(nodes), pa.list_(pa.int64()))], ["set_key", "hub", "apart", "nodes"])
+    return run
+
+
+def _small_nodes(sets: DataFrame, cutoff: float) -> tuple[DataFrame, DataFrame | None]:
+    """``members`` (two or more set keys) of every distinct small node, and links found in large ones.
 
-    A path ends at the first depth where its node has at most NODE_SIZE
-    documents, or at the last depth.  Documents that still share a node there
-    agree in a dozen random minima; they become groups of two around the
-    node's first document, whatever their number.
+    In a large node all documents like its first one, the hub, are linked to
+    it and so share a candidate group.  Any other pair is still to be found, so
+    all documents go on; a node that only linked ones reach has no such pair.
+    Documents that stay together step after step have equal sketches in the
+    end, so every path ends.
     """
-    paths = sets.select("set_key", F.posexplode("nodes").alias("at", "node"))
-    step = F.pmod("at", F.lit(len(DEPTHS)))
-    going, done = paths.withColumns({"depth": step, "tree": F.floor(F.col("at") / len(DEPTHS))}), []
-    ends = None
-    for depth in range(len(DEPTHS)):
-        here = going.where(F.col("depth") == depth)
-        if ends is not None:
-            here = here.join(ends, ["set_key", "tree"], "left_semi")
-        sizes = here.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("hub"))
-        small = sizes.where(F.col("n").between(2, NODE_SIZE)).select("node")
-        done.append(here.join(small, "node").groupBy("node")
-                    .agg(F.sort_array(F.collect_list("set_key")).alias("members")).select("members"))
-        large = cut_lineage(here.join(sizes.where(F.col("n") > NODE_SIZE).select("node", "hub"), "node")
-                            .select("set_key", "tree", "hub"))
-        if large.isEmpty():
-            break
-        ends = large.select("set_key", "tree")
-    else:
-        done.append(large.where("set_key != hub").select(F.array("hub", "set_key").alias("members")))
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+    going = sets.select("set_key", F.lit(True).alias("apart"), F.explode("nodes").alias("node"))
+    small, links = None, None
+    while True:
+        sizes = (going.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("hub"), F.max("apart").alias("open"))
+                 .where("open and n > 1"))
+        found = (going.join(sizes.where(F.col("n") <= NODE_SIZE).select("node"), "node").groupBy("node")
+                 .agg(F.sort_array(F.collect_list("set_key")).alias("members")).select("members"))
+        small = found if small is None else small.unionByName(found)
+        hubs = cut_lineage(sizes.where(F.col("n") > NODE_SIZE).select("node", "hub")
+                           .join(sets.select(F.col("set_key").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub"))
+        if hubs.isEmpty():
+            return small.distinct(), links
+        split = cut_lineage(going.select("set_key", "node").join(hubs, "node").join(sets.select("set_key", "sketch"), "set_key")
+                            .select("set_key", "sketch", "node", "hub", "hub_sketch")
+                            .mapInArrow(_split(cutoff), "set_key binary, hub binary, apart boolean, nodes array<bigint>"))
+        near = split.where("not apart and set_key != hub").select("set_key", "hub")
+        links = near if links is None else links.unionByName(near)
+        going = split.select("set_key", "apart", F.explode("nodes").alias("node"))
 
 
 def _similar_in_nodes(cutoff: float):
@@ -236,12 +253,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("sketch").alias("sketch"), F.first("nodes").alias("nodes"), F.first("n_shingles").alias("n_shingles"),
         F.min(F.struct("text_hash", "id")).alias("sample"), F.min("id").alias("least_id")))
 
-    members = _small_nodes(sets).withColumn("at", F.xxhash64("members"))
     cutoff = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / SIGNATURE) ** 0.5
+    members, links = _small_nodes(sets, cutoff)
+    members = members.withColumn("at", F.xxhash64("members"))
     candidates = (members.select("at", F.explode("members").alias("set_key"))
                   .join(sets.select("set_key", "sketch"), "set_key")
                   .groupBy("at").agg(F.collect_list("set_key").alias("keys"), F.collect_list("sketch").alias("sketches"))
-                  .mapInArrow(_similar_in_nodes(cutoff), "set_key binary, hub binary").distinct())
+                  .mapInArrow(_similar_in_nodes(cutoff), "set_key binary, hub binary"))
+    candidates = (candidates.unionByName(links) if links is not None else candidates).distinct()
     groups = cut_lineage(connected_components(candidates, "set_key", "hub")
                          .withColumnRenamed("component", "candidate")
                          .join(sets.select("set_key", "n_shingles", "sample"), "set_key"))

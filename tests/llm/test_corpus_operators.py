@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelhouse.llm import jobs, secret_scan
+from reelhouse.llm import jobs, near_duplicates as near_duplicates_module, secret_scan
 from reelhouse.llm.decontamination import with_leaks
 from reelhouse.llm.html_text import LABELLED_BLOCKS, main_text, train_tree
 from reelhouse.llm.language import fit_languages, with_language
@@ -88,6 +88,21 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_documents_of_frequent_passages(spark, monkeypatch):
+    """Nodes stay large here, since every document shares passages with most others."""
+    monkeypatch.setattr(near_duplicates_module, "NODE_SIZE", 2)
+    rng = np.random.default_rng(5)
+    passages = [" ".join(f"w{n}" for n in rng.integers(0, 10**6, 40)) for _ in range(20)]
+    rows = []
+    for i in range(200):
+        text = [passages[k] for k in rng.permutation(20)[:10]]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join([*text[:9], *(f"n{i}x{k}" for k in range(40))]))]
+    sets = [shingles(t) for _, t in rows]
+    root = components_by_force(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(set(root)) <= 200 and [got[i] for i in range(400)] == root
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
