@@ -79,6 +79,17 @@ class LanguageFilter:
         return out
 
 
+def _sample(labelled: DataFrame, text_col: str, lang_col: str, sample: int) -> tuple[list[str], DataFrame]:
+    """All languages, and about ``sample`` rows (text, lang) of each."""
+    rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
+    rows = rows.where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return [], rows
+    share = F.create_map(*[F.lit(x) for k in sizes for x in (k, min(1.0, sample / sizes[k]))])
+    return sorted(sizes), rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   sample: int = SAMPLE_PER_LANGUAGE) -> LanguageFilter:
     """A filter for every language in ``labelled``, from about ``sample`` whole texts of each.
@@ -88,15 +99,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     filter knows no language.
     """
     bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
-    rows = rows.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    languages, chosen = _sample(labelled, text_col, lang_col, sample)
     masks = np.zeros((SLOTS, (len(languages) + 7) // 8), np.uint8)
     if not languages:
         return LanguageFilter([], masks)
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches):
         for batch in batches:
@@ -157,3 +163,15 @@ def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text"
 
     return annotate(docs, text_col, StructType([
         StructField(lang_name, StringType()), StructField(score_name, DoubleType())]), decide)
+
+
+def least_scores(labelled: DataFrame, model: LanguageFilter, text_col: str = "text", lang_col: str = "lang",
+                 sample: int = SAMPLE_PER_LANGUAGE) -> dict[str, float]:
+    """Per language, the score from which on a text counts as written in it.
+
+    It is half the score that 95% of the labelled texts reach which the model
+    puts in their own language; a language without such texts has none.
+    """
+    _, chosen = _sample(labelled, text_col, lang_col, sample)
+    right = with_language(chosen, model).where("lang = lang_pred")
+    return {r["lang"]: r["low"] / 2 for r in right.groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("low")).collect()}
