@@ -67,11 +67,50 @@ LABELLED_BLOCKS = (
     (10, 0.6, 60, 0.0, 45, 0.1, 0, 1, 1),
     (4, 1.0, 30, 0.0, 50, 0.0, 0, 1, 1),
     (25, 0.0, 20, 0.0, 6, 0.0, 0, 1, 1),
-    (3, 1.0, 4, 1.0, 5, 1.0, 0, 1, 1),
-    (6, 0.5, 2, 1.0, 8, 0.9, 0, 1, 1),
     (2, 0.0, 3, 0.0, 4, 0.0, 0, 1, 1),
     (5, 0.0, 2, 0.0, 3, 0.0, 0, 1, 1),
-    (12, 0.0, 6, 0.5, 4, 0.6, 0, 1, 1),
+    (12, 0.0, 6, 0.5, 14, 0.1, 0, 1, 1),
+    (3, 1.0, 4, 1.0, 5, 1.0, 0, 1, 0),
+    (6, 0.9, 2, 1.0, 8, 0.9, 0, 1, 0),
+    (8, 1.0, 55, 0.0, 7, 1.0, 0, 1, 0),
+    (7, 1.0, 2, 0.0, 9, 1.0, 0, 1, 0),
+    (9, 1.0, 8, 1.0, 60, 0.0, 0, 1, 0),
+    (6, 1.0, 7, 1.0, 12, 0.0, 0, 1, 0),
+    (14, 0.8, 11, 0.9, 13, 0.8, 0, 1, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
+    (2, 1.0, 1, 1.0, 2, 1.0, 0, 1, 0),
+    (10, 1.0, 9, 1.0, 0, 0.0, 0, 1, 0),
+    (2, 0.0, 55, 0.0, 7, 1.0, 0, 1, 0),
+    (3, 0.0, 8, 1.0, 6, 1.0, 0, 1, 0),
+    (6, 0.0, 12, 0.0, 14, 0.0, 0, 1, 1),
+    (3, 0.0, 20, 0.0, 9, 0.0, 0, 1, 1),
+    (7, 0.0, 15, 0.0, 7, 0.0, 0, 1, 1),
+    (1, 0.0, 6, 0.0, 18, 0.0, 0, 1, 1),
+    (4, 0.0, 0, 0.0, 11, 0.0, 0, 1, 1),
+    (8, 0.0, 30, 0.0, 22, 0.1, 0, 1, 1),
+    (2, 0.0, 9, 0.0, 6, 0.0, 0, 1, 1),
+    (4, 0.0, 40, 0.0, 6, 1.0, 0, 1, 0),
+    (2, 0.0, 12, 0.0, 3, 1.0, 0, 1, 0),
+    (15, 0.0, 50, 0.0, 7, 1.0, 0, 1, 1),
+    (20, 0.0, 60, 0.0, 5, 1.0, 0, 1, 1),
+    (9, 0.0, 45, 0.0, 4, 1.0, 0, 1, 1),
+    (12, 0.0, 25, 0.1, 8, 1.0, 0, 1, 1),
+    (28, 0.1, 35, 0.0, 3, 1.0, 0, 1, 1),
+    (9, 1.0, 70, 0.0, 8, 1.0, 0, 1, 0),
+    (12, 1.0, 90, 0.0, 10, 1.0, 0, 1, 0),
+    (7, 1.0, 110, 0.0, 9, 1.0, 0, 1, 0),
+    (50, 0.0, 8, 0.0, 9, 1.0, 0, 1, 1),
+    (45, 0.0, 7, 1.0, 30, 0.0, 0, 1, 1),
+    (75, 0.0, 60, 0.0, 85, 0.0, 1, 0, 1),
+    (55, 0.1, 90, 0.0, 65, 0.0, 1, 0, 1),
+    (110, 0.0, 70, 0.1, 60, 0.0, 1, 0, 1),
+    (65, 0.0, 75, 0.0, 95, 0.1, 1, 0, 1),
+    (2, 1.0, 1, 1.0, 3, 1.0, 1, 0, 0),
+    (4, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0),
+    (8, 1.0, 9, 1.0, 7, 1.0, 1, 0, 0),
+    (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0),
+    (6, 1.0, 5, 1.0, 7, 1.0, 0, 0, 0),
+    (11, 1.0, 12, 1.0, 9, 1.0, 0, 0, 0),
     (70, 0.0, 8, 0.0, 80, 0.1, 0, 0, 1),
     (120, 0.1, 70, 0.0, 90, 0.0, 0, 0, 1),
     (35, 0.0, 90, 0.0, 4, 1.0, 0, 0, 1),
