@@ -41,6 +41,9 @@ CHROME_NAMES = frozenset((
     "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription teaser toolbar widget widgets").split())
 
+#: beginnings of names that tell how a page is laid out, such as has-sidebar
+LAYOUT = ("has-", "no-", "with-", "without-")
+
 #: Labelled blocks: words, link share, words and link share of the block before and after,
 #: inside page furniture, inside an article element; and whether the block is main text.
 LABELLED_BLOCKS = (
@@ -160,6 +163,12 @@ def classify(tree, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def names_furniture(attributes: str) -> bool:
+    """Whether a class, id, role or label marks an element as page furniture."""
+    names = (n for a in _ATTRIBUTE.findall(attributes) for n in a.lower().strip("\"'").split() if not n.startswith(LAYOUT))
+    return any(CHROME_NAMES & set(re.split(r"[^a-z]+", n)) for n in names)
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """Blocks of a page in order: text, words, link share, in page furniture, in an article element."""
     blocks, parts, linked = [], [], []
@@ -202,8 +211,10 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
                     pass
         elif name not in LEAVES and name not in INLINE and not token["attributes"].rstrip().endswith("/"):
             chrome, article = inside[-1][1:] if inside else (False, False)
-            named = name not in ("html", "body", "main", "article") and any(
-                CHROME_NAMES & set(re.split(r"[^a-z]+", a.lower())) for a in _ATTRIBUTE.findall(token["attributes"]))
+            if name in ("main", "article") and not article:
+                # a wrapper's name or a form around the page says nothing about the article in it
+                chrome = any(open_[0] in ("nav", "aside", "footer", "menu", "dialog") for open_ in inside)
+            named = name not in ("html", "body", "main", "article") and names_furniture(token["attributes"])
             chrome = chrome or name in CHROME or named or (name == "header" and not article)
             inside.append((name, chrome, article or name in ("article", "main")))
     add(page[at:])

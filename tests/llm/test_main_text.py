@@ -19,3 +19,9 @@ def test_word_counts_and_links_decide():
     links = "".join(f'<li><a href="/{i}">Another story number {i}</a></li>' for i in range(5))
     assert text_of(f"<main><p>{TEXT}</p><p>{TEXT}</p><div><ul>{links}</ul></div></main>") == f"{TEXT}\n{TEXT}"
     assert text_of(f'<div class="widget-text"><p>{TEXT}</p><p>{TEXT}</p><p>{TEXT}</p></div>').count(TEXT) >= 1
+
+
+def test_names_of_wrappers_leave_the_article_alone():
+    for wrapper in ('<div class="content has-sidebar">', '<div id="page" class="no-sidebar">', '<div class="sidebar-left">', "<form>"):
+        assert text_of(f"{wrapper}<article><h1>The flood</h1><p>{TEXT}</p><p>It went on.</p></article>") == f"The flood\n{TEXT}\nIt went on."
+    assert text_of("<aside><article><p>Read this too</p></article></aside>") == ""
