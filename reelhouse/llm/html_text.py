@@ -20,7 +20,8 @@ from reelhouse.llm.arrow_text import annotate
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|textarea|select|title|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+(?<=/)>"  # closed in itself
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|textarea|select|title|object)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
     re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)

@@ -25,3 +25,8 @@ def test_names_of_wrappers_leave_the_article_alone():
     for wrapper in ('<div class="content has-sidebar">', '<div id="page" class="no-sidebar">', '<div class="sidebar-left">', "<form>"):
         assert text_of(f"{wrapper}<article><h1>The flood</h1><p>{TEXT}</p><p>It went on.</p></article>") == f"The flood\n{TEXT}\nIt went on."
     assert text_of("<aside><article><p>Read this too</p></article></aside>") == ""
+
+
+def test_text_after_icons_stays():
+    for icon in ('<svg-icon name="x"></svg-icon>', '<svg class="i"/>', "<title-bar></title-bar>", "<math/>", "<svg><path d='M0'/><text>no</text></svg>"):
+        assert text_of(f"<article><p>{TEXT}</p>{icon}<p>{TEXT}</p></article>") == f"{TEXT}\n{TEXT}", icon
