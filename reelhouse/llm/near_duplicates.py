@@ -5,14 +5,16 @@ next step is the signature's value at a position that the tree and the path so
 far choose, so two documents stay together with a probability equal to their
 Jaccard similarity.  A node that has become small is compared exhaustively on
 signature sketches.  In a larger one every document goes on along several
-paths, more than a pair at the threshold loses on the way, so that such a pair
-is found however often large nodes are split.
+paths, just as many as make up for what a pair at the threshold loses on the
+way.  Such a pair is found however often large nodes are split, while less
+similar documents, such as texts from one template, thin out.
 
 Pairs are never emitted.  Similar documents first join candidate groups
 (connected components over sketches), then each group is compared on the
-full shingle sets, inside blocks of bounded size.  Documents with equal sets
-are one node throughout, so a text copied a million times costs one
-comparison.
+full shingle sets, inside blocks of bounded size.  A group of many blocks has
+a hub that meets all of them; only documents that are not connected with the
+hub by then meet the other blocks.  Documents with equal sets are one node
+throughout, so a text copied a million times costs one comparison.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.arrow_text import (
@@ -33,13 +35,13 @@ SHINGLE_WORDS = 5
 TREES = 16
 #: steps of a path between two looks at the size of its node
 STEPS = 3
-#: paths on which each document leaves a node that is too large; twice 1 / 0.8 ** STEPS
-BRANCHES = 4
 #: nodes up to this size are compared exhaustively
 NODE_SIZE = 128
 SIGNATURE = 128
 #: shingles that one block of documents holds on average
 BLOCK_SHINGLES = 1_000_000
+#: a shorter document counts as this many, which bounds the documents of a block
+LEAST_SHINGLES = 500
 
 _SEEDS = mix64(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -66,9 +68,17 @@ def roots(signature: np.ndarray) -> np.ndarray:
     return np.stack([walk(np.full(len(signature), tree + 1, np.uint64), signature) for tree in range(TREES)], axis=1)
 
 
-def branches(nodes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """Nodes on which every document goes on from a large one (texts x BRANCHES)."""
-    return np.stack([walk(mix64(nodes + np.uint64(i + 1)), sketches) for i in range(BRANCHES)], axis=1)
+def branches(nodes: np.ndarray, sketches: np.ndarray, expected: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes on which documents go on from large ones, and the row of the document that takes each.
+
+    A node has ``expected`` branches on average; its hash decides on the last
+    one, so that all its documents decide alike.
+    """
+    chance = (mix64(nodes ^ np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)).astype(float) / 2**53
+    number = np.floor(expected + chance).astype(np.int64)
+    row = np.repeat(np.arange(len(nodes)), number)
+    branch = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+    return walk(mix64(nodes[row] + branch.astype(np.uint64) + np.uint64(1)), sketches[row]), row
 
 
 def _profiles(shingle_words: int):
@@ -102,21 +112,22 @@ def _profiles(shingle_words: int):
     return run
 
 
-def _split(cutoff: float):
+def _split(cutoff: float, expected: float):
     """Per document of a large node: whether its sketch is unlike that of the node's hub, and the nodes it goes on to."""
     def run(batches):
         for batch in batches:
             if batch.num_rows:
                 own, hubs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
                              for c in ("sketch", "hub_sketch"))
-                nodes = branches(batch.column("node").to_numpy().view(np.uint64), own).view(np.int64)
+                nodes, row = branches(batch.column("node").to_numpy().view(np.uint64), own, expected)
+                offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("set_key"), batch.column("hub"), pa.array((own == hubs).mean(axis=1) < cutoff),
-                    pa.array(list(nodes), pa.list_(pa.int64()))], ["set_key", "hub", "apart", "nodes"])
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes.view(np.int64)))], ["set_key", "hub", "apart", "nodes"])
     return run
 
 
-def _small_nodes(sets: DataFrame, cutoff: float) -> tuple[DataFrame, DataFrame | None]:
+def _small_nodes(sets: DataFrame, cutoff: float, expected: float) -> tuple[DataFrame, DataFrame | None]:
     """``members`` (two or more set keys) of every distinct small node, and links found in large ones.
 
     In a large node all documents like its first one, the hub, are linked to
@@ -139,7 +150,7 @@ def _small_nodes(sets: DataFrame, cutoff: float) -> tuple[DataFrame, DataFrame |
             return small.distinct(), links
         split = cut_lineage(going.select("set_key", "node").join(hubs, "node").join(sets.select("set_key", "sketch"), "set_key")
                             .select("set_key", "sketch", "node", "hub", "hub_sketch")
-                            .mapInArrow(_split(cutoff), "set_key binary, hub binary, apart boolean, nodes array<bigint>"))
+                            .mapInArrow(_split(cutoff, expected), "set_key binary, hub binary, apart boolean, nodes array<bigint>"))
         near = split.where("not apart and set_key != hub").select("set_key", "hub")
         links = near if links is None else links.unionByName(near)
         going = split.select("set_key", "apart", F.explode("nodes").alias("node"))
@@ -223,6 +234,62 @@ def _confirm(percent: int, shingle_words: int):
     return run
 
 
+def _confirmed(texts: DataFrame, wanted: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Links between the documents that ``wanted`` sends to the same ``meetings``."""
+    rows = wanted.select("set_key", "candidate", "meetings", F.col("sample.text_hash").alias("text_hash"),
+                         F.col("sample.id").alias("id"))
+    # hashed on both sides at any size: neither the texts nor the wanted rows have a size bound
+    return cut_lineage(texts.join(rows.hint("shuffle_hash"), same_row(texts, rows, ["text_hash", "id"]))
+                       .select("set_key", "candidate", "text", F.explode("meetings").alias("meeting"))
+                       .groupBy("meeting").applyInPandas(_confirm(percent, shingle_words), "set_key binary, hub binary")
+                       .distinct())
+
+
+def _meeting(low: Column, high: Column, of: Column) -> Column:
+    return F.struct(low.cast("bigint").alias("low"), high.cast("bigint").alias("high"), of.cast("binary").alias("of"))
+
+
+def _upto(n: Column) -> Column:
+    """0 to ``n`` - 1."""
+    return F.when(n > 0, F.sequence(F.lit(0), n.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _links(texts: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Links by full sets that connect the documents of every candidate group as all its links would.
+
+    A small group shares a task with others.  In a larger one each block meets
+    itself and the hub, the document most often found similar to others.
+    Documents that this leaves unconnected with the hub then meet everyone.
+    """
+    per_group = groups.groupBy("candidate").agg(
+        F.ceil(F.sum("mass") / BLOCK_SHINGLES).alias("blocks"), F.max_by("set_key", F.struct("times", "set_key")).alias("centre"))
+    placed = (groups.join(per_group, "candidate")
+              .withColumn("block", F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks")))
+    bundles = F.greatest(F.lit(1), F.ceil(F.lit(groups.agg(F.sum("mass")).first()[0] or 0) / BLOCK_SHINGLES * 4))
+    of = F.col("candidate")
+    first = (F.when(F.col("blocks") == 1, F.array(_meeting(F.pmod(F.xxhash64("candidate"), bundles), F.lit(-1), F.lit(None))))
+             .when(F.col("set_key") == F.col("centre"), F.transform(_upto(F.col("blocks")), lambda b: _meeting(b, b, of)))
+             .otherwise(F.array(_meeting(F.col("block"), F.col("block"), of))))
+    links = _confirmed(texts, placed.withColumn("meetings", first), percent, shingle_words)
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    parts = connected_components(links, "set_key", "hub")
+    centres = per_group.where("blocks > 1").select("candidate", F.col("centre").alias("set_key")).join(parts, "set_key", "left")
+    # the centre of a group may have no link at all; then everyone is apart
+    split = cut_lineage(large.join(parts, "set_key", "left")
+                        .join(centres.select("candidate", F.col("component").alias("main")), "candidate")
+                        .withColumn("apart", ~F.coalesce(F.col("component") == F.col("main"), F.lit(False))))
+    rest = (split.where("apart").groupBy("candidate").agg(F.ceil(F.sum("mass") / BLOCK_SHINGLES).alias("others")))
+    own, others, blocks = F.pmod(F.xxhash64("set_key", F.lit(2)), "others"), F.col("others"), F.col("blocks")
+    second = F.when(F.col("apart"), F.concat(
+        F.transform(_upto(others), lambda o: _meeting(F.least(own, o), F.greatest(own, o), of)),
+        F.transform(_upto(blocks), lambda b: _meeting(own, others + b, of))
+    )).otherwise(F.transform(_upto(others), lambda o: _meeting(o, others + F.col("block"), of)))
+    return links.unionByName(_confirmed(texts, split.join(rest, "candidate").withColumn("meetings", second), percent, shingle_words))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -254,35 +321,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("text_hash", "id")).alias("sample"), F.min("id").alias("least_id")))
 
     cutoff = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / SIGNATURE) ** 0.5
-    members, links = _small_nodes(sets, cutoff)
+    members, links = _small_nodes(sets, cutoff, (100 / percent) ** STEPS)
     members = members.withColumn("at", F.xxhash64("members"))
     candidates = (members.select("at", F.explode("members").alias("set_key"))
                   .join(sets.select("set_key", "sketch"), "set_key")
                   .groupBy("at").agg(F.collect_list("set_key").alias("keys"), F.collect_list("sketch").alias("sketches"))
                   .mapInArrow(_similar_in_nodes(cutoff), "set_key binary, hub binary"))
-    candidates = (candidates.unionByName(links) if links is not None else candidates).distinct()
-    groups = cut_lineage(connected_components(candidates, "set_key", "hub")
-                         .withColumnRenamed("component", "candidate")
-                         .join(sets.select("set_key", "n_shingles", "sample"), "set_key"))
-
-    mass = groups.groupBy("candidate").agg(F.sum("n_shingles").alias("mass"))
-    blocks = F.ceil(F.col("mass") / BLOCK_SHINGLES).cast("int")
-    placed = (groups.join(mass, "candidate").withColumn("blocks", blocks)
-              .withColumn("block", F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks").cast("int")))
-    # small candidate groups share a task; a large one meets itself block by block
-    bundles = F.greatest(F.lit(1), F.ceil(F.lit(groups.agg(F.sum("n_shingles")).first()[0] or 0) / BLOCK_SHINGLES * 4))
-    meetings = F.when(F.col("blocks") == 1, F.array(F.struct(
-        F.pmod(F.xxhash64("candidate"), bundles).alias("low"), F.lit(-1).cast("bigint").alias("high"), F.lit(None).cast("binary").alias("of")))
-    ).otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).cast("bigint").alias("low"), F.greatest("block", other).cast("bigint").alias("high"),
-        F.col("candidate").alias("of"))))
-    wanted = placed.select("set_key", "candidate", meetings.alias("meetings"),
-                           F.col("sample.text_hash").alias("text_hash"), F.col("sample.id").alias("id"))
-    # hashed on both sides at any size: neither the texts nor the wanted rows have a size bound
-    links = (texts.join(wanted.hint("shuffle_hash"), same_row(texts, wanted, ["text_hash", "id"]))
-             .select("set_key", "candidate", "text", F.explode("meetings").alias("meeting"))
-             .groupBy("meeting").applyInPandas(_confirm(percent, shingle_words), "set_key binary, hub binary"))
-    linked = connected_components(cut_lineage(links.distinct()), "set_key", "hub")
+    candidates = cut_lineage((candidates.unionByName(links) if links is not None else candidates)
+                             .groupBy("set_key", "hub").agg(F.count(F.lit(1)).alias("times")))
+    groups = (connected_components(candidates, "set_key", "hub")
+              .withColumnRenamed("component", "candidate")
+              .join(sets.select("set_key", "n_shingles", "sample"), "set_key")
+              .join(candidates.groupBy("set_key").agg(F.sum("times").alias("times")), "set_key")
+              .withColumn("mass", F.greatest("n_shingles", F.lit(LEAST_SHINGLES))))
+    linked = connected_components(_links(texts, cut_lineage(groups), percent, shingle_words), "set_key", "hub")
 
     named = (sets.join(linked, "set_key", "left")
              .select("set_key", "least_id", F.coalesce("component", "set_key").alias("set_group")))
