@@ -41,7 +41,11 @@ SIGNATURE = 128
 #: shingles that one block of documents holds on average
 BLOCK_SHINGLES = 1_000_000
 #: a shorter document counts as this many, which bounds the documents of a block
-LEAST_SHINGLES = 500
+LEAST_SHINGLES = 250
+#: branches of a node against those that make up for what a pair at the threshold loses; some more, since chance ends paths too
+MARGIN = 1.25
+#: documents of a large node that its typical sketch is made from, about
+TYPICAL_OF = 64
 
 _SEEDS = mix64(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -112,48 +116,70 @@ def _profiles(shingle_words: int):
     return run
 
 
+def _typical(batches):
+    """Per node: the most frequent value at each position of its ``sketches``."""
+    for batch in batches:
+        found = []
+        for sketches in batch.column("sketches").to_pylist():
+            s = np.sort(np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SIGNATURE), axis=0)
+            times = np.array([(s == row).sum(axis=0) for row in s])
+            found.append(s[times.argmax(axis=0), np.arange(SIGNATURE)].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "typical"])
+
+
 def _split(cutoff: float, expected: float):
-    """Per document of a large node: whether its sketch is unlike that of the node's hub, and the nodes it goes on to."""
+    """Per document of a large node: whether its sketch is far from the typical one there, and the nodes it goes on to.
+
+    Sketches of near duplicates differ at ``1 - cutoff`` of their positions or
+    fewer.  What is nearer to the typical sketch than half of that has no
+    near duplicate among the far ones, and stops.
+    """
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                own, hubs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-                             for c in ("sketch", "hub_sketch"))
-                nodes, row = branches(batch.column("node").to_numpy().view(np.uint64), own, expected)
+                own, typical = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+                                for c in ("sketch", "typical"))
+                distance = (own != typical).mean(axis=1) / (1 - cutoff)
+                goes = np.flatnonzero(distance > 0.5)
+                nodes, row = branches(batch.column("node").to_numpy().view(np.uint64)[goes], own[goes], expected)
+                row = goes[row]
                 offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("set_key"), batch.column("hub"), pa.array((own == hubs).mean(axis=1) < cutoff),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes.view(np.int64)))], ["set_key", "hub", "apart", "nodes"])
+                    batch.column("set_key"), batch.column("node"), pa.array(distance > 1.5),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes.view(np.int64)))], ["set_key", "node", "far", "nodes"])
     return run
 
 
 def _small_nodes(sets: DataFrame, cutoff: float, expected: float) -> tuple[DataFrame, DataFrame | None]:
-    """``members`` (two or more set keys) of every distinct small node, and links found in large ones.
+    """``members`` (two or more set keys) of every distinct small node, and candidate groups found in large ones.
 
-    In a large node all documents like its first one, the hub, are linked to
-    it and so share a candidate group.  Any other pair is still to be found, so
-    all documents go on; a node that only linked ones reach has no such pair.
-    Documents that stay together step after step have equal sketches in the
-    end, so every path ends.
+    In a large node all documents that are not far from the typical sketch
+    share a candidate group.  Pairs with a far one are still to be found, so
+    all that can be in such a pair go on; a node that no far one reaches has
+    none.  Those that go on are less alike than the typical ones and lose each
+    other, so every path ends.
     """
-    going = sets.select("set_key", F.lit(True).alias("apart"), F.explode("nodes").alias("node"))
-    small, links = None, None
+    going = sets.select("set_key", F.lit(True).alias("far"), F.explode("nodes").alias("node"))
+    small, groups = None, None
     while True:
-        sizes = (going.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("hub"), F.max("apart").alias("open"))
+        sizes = (going.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("first"), F.max("far").alias("open"))
                  .where("open and n > 1"))
         found = (going.join(sizes.where(F.col("n") <= NODE_SIZE).select("node"), "node").groupBy("node")
                  .agg(F.sort_array(F.collect_list("set_key")).alias("members")).select("members"))
         small = found if small is None else small.unionByName(found)
-        hubs = cut_lineage(sizes.where(F.col("n") > NODE_SIZE).select("node", "hub")
-                           .join(sets.select(F.col("set_key").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub"))
-        if hubs.isEmpty():
-            return small.distinct(), links
-        split = cut_lineage(going.select("set_key", "node").join(hubs, "node").join(sets.select("set_key", "sketch"), "set_key")
-                            .select("set_key", "sketch", "node", "hub", "hub_sketch")
-                            .mapInArrow(_split(cutoff, expected), "set_key binary, hub binary, apart boolean, nodes array<bigint>"))
-        near = split.where("not apart and set_key != hub").select("set_key", "hub")
-        links = near if links is None else links.unionByName(near)
-        going = split.select("set_key", "apart", F.explode("nodes").alias("node"))
+        share = F.pmod(F.xxhash64("set_key", "node"), F.lit(1 << 30)) / (1 << 30)
+        large = cut_lineage(going.join(sizes.where(F.col("n") > NODE_SIZE).select("node", "n", "first"), "node")
+                            .join(sets.select("set_key", "sketch"), "set_key")
+                            .select("set_key", "node", "sketch", ((share < TYPICAL_OF / F.col("n")) | (F.col("set_key") == F.col("first"))).alias("sampled")))
+        if large.isEmpty():
+            return small.distinct(), groups
+        typical = (large.where("sampled").groupBy("node").agg(F.collect_list("sketch").alias("sketches"))
+                   .mapInArrow(_typical, "node bigint, typical binary"))
+        split = cut_lineage(large.join(typical, "node").select("set_key", "node", "sketch", "typical")
+                            .mapInArrow(_split(cutoff, expected), "set_key binary, node bigint, far boolean, nodes array<bigint>"))
+        near = split.where("not far").select("set_key", F.unhex(F.hex("node")).alias("hub"))
+        groups = near if groups is None else groups.unionByName(near)
+        going = split.select("set_key", "far", F.explode("nodes").alias("node"))
 
 
 def _similar_in_nodes(cutoff: float):
@@ -200,8 +226,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     total = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, 4096)
+    for low in range(0, columns, max(width, 1)):
         part = slice(*np.searchsorted(column, [low, low + width]))
         present = np.zeros((len(sets), width), np.float32)
         present[owner[part], column[part] - low] = 1
@@ -224,8 +251,7 @@ def _confirm(percent: int, shingle_words: int):
                 sets += np.split(hashes, first[1:-1])
             common = overlaps(sets)
             sizes = np.array([len(s) for s in sets], float)
-            union = sizes[:, None] + sizes[None, :] - common
-            linked = 100.0 * common >= percent * union
+            linked = np.array([100.0 * row >= percent * (size + sizes - row) for row, size in zip(common, sizes)])
             label = components(linked)
             keys = group["set_key"].to_numpy()
             own = linked.sum(axis=1) > 1
@@ -321,7 +347,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("text_hash", "id")).alias("sample"), F.min("id").alias("least_id")))
 
     cutoff = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / SIGNATURE) ** 0.5
-    members, links = _small_nodes(sets, cutoff, (100 / percent) ** STEPS)
+    members, links = _small_nodes(sets, cutoff, MARGIN * (100 / percent) ** STEPS)
     members = members.withColumn("at", F.xxhash64("members"))
     candidates = (members.select("at", F.explode("members").alias("set_key"))
                   .join(sets.select("set_key", "sketch"), "set_key")
