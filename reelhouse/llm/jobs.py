@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.centroids import cluster_vectors
 from reelhouse.llm.decontamination import with_leaks
 from reelhouse.llm.html_text import with_main_text
 from reelhouse.llm.language import fit_languages, with_language
 from reelhouse.llm.near_duplicates import near_duplicates
 from reelhouse.llm.quality import fit_quality, with_quality
 from reelhouse.llm.secret_scan import KINDS, span_names, with_secrets
+from reelhouse.llm.source_divergence import source_divergence
 from reelhouse.llm.source_mix import with_copies
 from reelhouse.llm.token_counts import count_tokens
+from reelhouse.llm.toxicity import fit_toxicity, with_toxicity
 from reelhouse.llm.url_filter import judge_urls
 from reelhouse.llm.vector_duplicates import near_vectors
 from reelhouse.session import read_table
@@ -23,6 +26,8 @@ from reelhouse.session import read_table
 TOKEN_LIMIT = 1024
 #: a document counts as good from this score on
 GOOD = 0.3
+#: a document counts as toxic from this score on
+TOXIC = 0.7
 #: which sites may be crawled: host (with its subdomains), beginning of the path, verdict
 URL_RULES = (
     ("net", "/", "block"),
@@ -112,3 +117,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))
     return found.select("doc_id", of("assign"), of("access"), of("hex"),
                         F.sha2(span_names(known), 256).alias("base_sha256"), span_names(F.col("secrets")).alias("spans"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms each stands out by."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings by k-means."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two of three folds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels, "doc_id").where(_fold(3) != 1))
+    return with_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
