@@ -34,6 +34,8 @@ LEAST_WORDS = 15
 MINED = 100
 #: share of a term's texts that have another term too, from which the two are one voter
 SAME = 0.8
+#: share of toxic texts that are labelled so, at least, and share of the others that are, at most
+TRUST, MISLABELLED = 0.9, 0.01
 #: standard errors that tell a term of toxic texts from chance
 CLEAR = 5.0
 EM_ROUNDS, STEPS, RATE = 20, 400, 1.0
@@ -98,32 +100,34 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def label_model(votes: np.ndarray, side: np.ndarray, prior: float, own: int = 0) -> np.ndarray:
-    """Probability that each row is positive, from ``votes`` (rows x voters, true where a voter speaks).
+def label_model(votes: np.ndarray, prior: float) -> np.ndarray:
+    """Probability that each row is positive, from ``votes`` (rows x voters, true where a voter says so).
 
-    A voter always speaks for its ``side``, 1 or -1, and says nothing
-    otherwise.  Expectation maximization finds how often each is right;
-    voters for the same side whose errors coincide share their weight, except
-    the ``own`` last ones, which look at something else than the others.
+    Expectation maximization finds how often each voter speaks on positive and
+    on other rows.  Voters that coincide more often than the two classes
+    explain share their weight.  The last voter, a given label, is where it
+    begins and is trusted to be right as often as ``TRUST`` and ``MISLABELLED`` say.
     """
     votes = votes.astype(float)
-    n, base = votes.sum(axis=0), _logit(prior)
-    together = votes.T @ votes
-    # to begin with, only those count, and each makes its side eight times as likely
-    start = len(side) - own if own else 0
-    chance = _chance(base + np.log(8.0) * (votes[:, start:] @ side[start:]))
+    chance = np.where(votes[:, -1] > 0, TRUST, 1 - TRUST)
     for _ in range(EM_ROUNDS):
-        right = np.where(side > 0, chance[:, None], 1 - chance[:, None])
-        usual = np.where(side > 0, prior, 1 - prior)
-        accuracy = np.clip(((right * votes).sum(axis=0) + 2 * usual) / (n + 2), 0.001, 0.999)
-        # what a vote adds to the odds; no voter speaks against its own side
-        evidence = side * np.maximum(side * (side * _logit(accuracy) - base), 0)
-        error = (right - accuracy) * votes
-        spread = (error ** 2).T @ votes
-        alike = np.clip(error.T @ error / np.sqrt(np.maximum(spread * spread.T, 1e-12)), 0, 1) * (together > 5)
-        alike[len(side) - own:] = alike[:, len(side) - own:] = 0
+        usual = votes.mean(axis=0)
+        yes, no = ((weight @ votes + 2 * usual) / (weight.sum() + 2) for weight in (chance, 1 - chance))
+        yes, no = np.clip(yes, 1e-4, 1 - 1e-4), np.clip(no, 1e-4, 1 - 1e-4)
+        yes[-1], no[-1] = max(yes[-1], TRUST), min(no[-1], MISLABELLED)
+        rest = votes - chance[:, None] * yes - (1 - chance[:, None]) * no
+        spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
+        alike = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(alike, 1)
-        fresh = _chance(base + (votes * evidence / np.maximum(votes @ alike, 1)).sum(axis=1))
+        # a voter that speaks more often on other rows tells nothing
+        weight = (yes > no) / alike.sum(axis=1)
+        odds = votes @ (weight * (_logit(yes) - _logit(no)))
+        # what silence tells differs by language, so it is set for all together: the share of positives stays as given
+        low, high = -60.0, 60.0
+        for _ in range(40):
+            shift = (low + high) / 2
+            low, high = (shift, high) if _chance(odds + shift).mean() < prior else (low, shift)
+        fresh = _chance(odds + low)
         done = np.abs(fresh - chance).max() < 1e-6
         chance = fresh
         if done:
@@ -162,10 +166,7 @@ def train(row: np.ndarray, bucket: np.ndarray, times: np.ndarray, words: np.ndar
         if shared[i, i] and all(shared[i, j] < SAME * shared[i, i] for j in voices):
             voices.append(i)
     lexicon = lexicon[:, voices]
-    silent = lexicon.sum(axis=1) == 0
-    votes = np.column_stack([lexicon, pattern, given == 1, silent, given == 0])
-    side = np.where(np.arange(votes.shape[1]) < votes.shape[1] - 2, 1.0, -1.0)
-    chance = label_model(votes, side, float(np.clip(given.mean(), 0.01, 0.5)), own=3)
+    chance = label_model(np.column_stack([lexicon, pattern, given]), float(np.clip(given.mean(), 0.01, 0.5)))
 
     # logistic regression on the shares of the terms that tell toxic texts apart
     chosen = np.sort(_clear_terms(row, bucket, present, chance))

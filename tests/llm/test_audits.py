@@ -132,9 +132,7 @@ def test_label_model_finds_who_is_right():
     votes = np.where(truth[:, None], rng.random((5000, 8)) < 0.5, rng.random((5000, 8)) < [0.01] * 4 + [0.2] * 4)
     votes = np.column_stack([votes, votes[:, 7], votes[:, 7]])
     given = truth ^ (rng.random(5000) < 0.05)
-    votes = np.column_stack([votes, given, ~votes.any(axis=1), ~given])
-    side = np.array([1.0] * 11 + [-1.0] * 2)
-    chance = label_model(votes, side, 0.2, own=3)
+    chance = label_model(np.column_stack([votes, given]), 0.2)
     assert ((chance > 0.5) == truth).mean() > max((given == truth).mean(), 0.97)
 
 
