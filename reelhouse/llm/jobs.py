@@ -133,7 +133,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from two of three folds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").where(_fold(3) != 1))
+    model = fit_toxicity(docs, labels.where(_fold(3) != 1))
     return with_toxicity(docs, model).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -189,20 +189,21 @@ def train(row: np.ndarray, bucket: np.ndarray, times: np.ndarray, words: np.ndar
     return ToxicityModel(weights, bias)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-                 sample: int = SAMPLE) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                 id_col: str = "doc_id", sample: int = SAMPLE) -> ToxicityModel:
     """A model of ``label_col`` (0 or 1), learned from at most ``sample`` whole labelled texts.
 
-    The sample is the rows with the smallest hashes of id and text.  Rows with
-    a null label are left out; null texts count as empty.  Without labelled
-    rows every text scores 0.5.
+    The sample is chosen among ``labels`` by a hash of the id, so that only
+    its few rows meet the texts of ``docs``.  Null labels and ids are left
+    out, null texts count as empty, and of documents that share an id any may
+    be taken.  Without labelled documents every text scores 0.5.
     """
-    bound_batches(labelled.sparkSession)
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    # null ids have a place too; only hashes are sorted, and the texts are looked up by them
-    place = F.xxhash64(F.col(f"`{id_col}`"), text)
-    rows = labelled.where(F.col(f"`{label_col}`").isin(0, 1)).select(text.alias("text"), F.col(f"`{label_col}`").cast("int").alias("label"), place.alias("place"))
-    last = rows.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    bound_batches(docs.sparkSession)
+    chosen = (labels.where(F.col(f"`{label_col}`").isin(0, 1) & F.col(f"`{id_col}`").isNotNull())
+              .select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
+              .orderBy(F.xxhash64("id"), "id", "label").limit(sample))
+    rows = (docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+            .join(F.broadcast(chosen), "id").select("text", "label", F.xxhash64("id", "text").alias("place")))
 
     def extract(batches):
         for batch in batches:
@@ -221,10 +222,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                      pa.array(list(shapes), pa.list_(pa.bool_())), pa.array(buckets, pa.binary()), pa.array(times, pa.binary())],
                     ["place", "label", "words", "shapes", "buckets", "times"])
 
-    # equal rows share a place, so the limit is applied again
-    found = (rows.where(F.col("place") <= F.lit(last)).limit(2 * sample)
-             .mapInArrow(extract, "place bigint, label int, words bigint, shapes array<boolean>, buckets binary, times binary")
-             .toPandas().sort_values(["place", "label"]).head(sample))
+    # repeated ids could bring more rows than the sample has
+    found = (rows.mapInArrow(extract, "place bigint, label int, words bigint, shapes array<boolean>, buckets binary, times binary")
+             .limit(sample).toPandas().sort_values(["place", "label"]))
     if not len(found):
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
     buckets = [np.frombuffer(b, np.int32) for b in found["buckets"]]

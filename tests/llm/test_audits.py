@@ -137,17 +137,17 @@ def test_label_model_finds_who_is_right():
 
 
 def test_toxicity_of_odd_rows(spark):
-    rows = [(i, f"you are {w} number {i}" if i % 4 == 0 else f"a quiet walk by the sea on day {i}", int(i % 4 == 0), "x")
-            for i, w in enumerate(["scum", "trash", "pathetic", "worthless"] * 50)]  # made up for the test
+    rows = [(i, f"they called it {w if i % 4 == 0 else 'lovely'} by the sea on day {i}", int(i % 4 == 0), "x")
+            for i, w in enumerate(["scum"] * 200)]  # made up for the test
     schema = "doc_id long, text string, toxic int, score string"
     labelled = spark.createDataFrame(rows + [(None, None, 0, None), (900, "", 0, None), (901, "no label", None, None), *rows[:9]], schema)
     odd = spark.createDataFrame([(1, None, 0, None), (2, "", 0, None), (None, "SCUM", 0, None), (4, "scum " + "sea " * 300_000, 0, None),
                                  (5, "scum scum scum", 0, None), (5, "scum scum scum", 0, None)], schema)
-    scored = with_toxicity(odd, fit_toxicity(labelled)).collect()
+    scored = with_toxicity(odd, fit_toxicity(labelled, labelled)).collect()
     assert len(scored) == 6 and all(0 <= r.score <= 1 for r in scored)
     score = {r.doc_id: r.score for r in scored}
     assert score[5] > 0.7 > 0.5 > score[4] and score[1] == score[2] < 0.5
-    assert {r.score for r in with_toxicity(odd, fit_toxicity(labelled.limit(0))).collect()} == {0.5}
-    one_sided = fit_toxicity(labelled.where("toxic = 0"))
+    assert {r.score for r in with_toxicity(odd, fit_toxicity(labelled, labelled.limit(0))).collect()} == {0.5}
+    one_sided = fit_toxicity(labelled, labelled.where("toxic = 0"))
     assert all(r.score < 0.5 for r in with_toxicity(odd, one_sided).collect())
     assert with_toxicity(odd.limit(0), one_sided).count() == 0
