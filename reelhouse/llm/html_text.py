@@ -2,7 +2,7 @@
 
 A page is read as a flat row of text blocks.  Each block is described by its
 number of words, its share of link text, the same of the blocks before and
-after it, and by the elements it lies in.  A decision tree, trained on a small
+after it, the links in a row there, and where it lies on the page.  A decision tree, trained on a small
 table of labelled blocks, tells the article from everything around it.
 """
 
@@ -18,11 +18,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelhouse.llm.arrow_text import annotate
 
+#: what a tag holds after its name, up to the next tag if it is never closed
+_REST = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^<>]|<(?![a-z/!]))*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?:svg|math)(?=[\s/])(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+(?<=/)>"  # closed in itself
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|textarea|select|title|object)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>"
+    r"|<(?:svg|math)(?=[\s/])" + _REST + r"(?<=/)>"  # closed in itself
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|textarea|select|title|object)(?=[\s/>])" + _REST + r">.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/<>]*+)(?P<attributes>" + _REST + r")>",
     re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
@@ -45,95 +47,118 @@ CHROME_NAMES = frozenset((
 #: beginnings of names that tell how a page is laid out, such as has-sidebar
 LAYOUT = ("has-", "no-", "with-", "without-")
 
-#: Labelled blocks: words, link share, words and link share of the block before and after,
-#: inside page furniture, inside an article element; and whether the block is main text.
+#: share of link text from which a block counts as a link, and words of a long block
+LINKED, LONG = 0.8, 20
+#: Labelled blocks: words, link share, words and link share of the block before and after, links
+#: in a row (with the block, or right after it), inside page furniture, inside an article element,
+#: beside the page's article; and whether the block is main text.
 LABELLED_BLOCKS = (
-    (6, 1.0, 0, 0.0, 5, 1.0, 1, 0, 0),
-    (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0),
-    (9, 0.0, 1, 1.0, 8, 0.0, 1, 0, 0),
-    (45, 0.0, 12, 0.0, 30, 0.0, 1, 0, 0),
-    (80, 0.0, 60, 0.0, 4, 0.0, 1, 0, 0),
-    (30, 0.1, 0, 0.0, 25, 0.0, 1, 1, 0),
-    (12, 0.0, 70, 0.0, 15, 0.0, 1, 1, 0),
-    (3, 0.3, 40, 0.0, 0, 0.0, 1, 1, 0),
-    (8, 0.0, 1, 1.0, 60, 0.0, 1, 0, 0),
-    (5, 0.0, 8, 0.0, 90, 0.0, 1, 0, 0),
-    (40, 0.0, 45, 0.0, 80, 0.0, 1, 0, 0),
-    (15, 0.0, 3, 0.0, 50, 0.0, 1, 1, 0),
-    (60, 0.0, 80, 0.0, 70, 0.0, 1, 1, 0),
-    (2, 1.0, 55, 0.0, 45, 0.0, 1, 0, 0),
-    (20, 0.2, 35, 0.0, 65, 0.1, 1, 1, 0),
-    (8, 0.0, 6, 0.0, 60, 0.0, 0, 1, 1),
-    (1, 0.0, 8, 0.0, 40, 0.0, 0, 1, 1),
-    (2, 0.0, 50, 0.0, 3, 0.0, 0, 1, 1),
-    (60, 0.0, 8, 0.0, 50, 0.0, 0, 1, 1),
-    (90, 0.2, 60, 0.0, 0, 0.0, 0, 1, 1),
-    (10, 0.6, 60, 0.0, 45, 0.1, 0, 1, 1),
-    (4, 1.0, 30, 0.0, 50, 0.0, 0, 1, 1),
-    (25, 0.0, 20, 0.0, 6, 0.0, 0, 1, 1),
-    (2, 0.0, 3, 0.0, 4, 0.0, 0, 1, 1),
-    (5, 0.0, 2, 0.0, 3, 0.0, 0, 1, 1),
-    (12, 0.0, 6, 0.5, 14, 0.1, 0, 1, 1),
-    (3, 1.0, 4, 1.0, 5, 1.0, 0, 1, 0),
-    (6, 0.9, 2, 1.0, 8, 0.9, 0, 1, 0),
-    (8, 1.0, 55, 0.0, 7, 1.0, 0, 1, 0),
-    (7, 1.0, 2, 0.0, 9, 1.0, 0, 1, 0),
-    (9, 1.0, 8, 1.0, 60, 0.0, 0, 1, 0),
-    (6, 1.0, 7, 1.0, 12, 0.0, 0, 1, 0),
-    (14, 0.8, 11, 0.9, 13, 0.8, 0, 1, 0),
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
-    (2, 1.0, 1, 1.0, 2, 1.0, 0, 1, 0),
-    (10, 1.0, 9, 1.0, 0, 0.0, 0, 1, 0),
-    (2, 0.0, 55, 0.0, 7, 1.0, 0, 1, 0),
-    (3, 0.0, 8, 1.0, 6, 1.0, 0, 1, 0),
-    (6, 0.0, 12, 0.0, 14, 0.0, 0, 1, 1),
-    (3, 0.0, 20, 0.0, 9, 0.0, 0, 1, 1),
-    (7, 0.0, 15, 0.0, 7, 0.0, 0, 1, 1),
-    (1, 0.0, 6, 0.0, 18, 0.0, 0, 1, 1),
-    (4, 0.0, 0, 0.0, 11, 0.0, 0, 1, 1),
-    (8, 0.0, 30, 0.0, 22, 0.1, 0, 1, 1),
-    (2, 0.0, 9, 0.0, 6, 0.0, 0, 1, 1),
-    (4, 0.0, 40, 0.0, 6, 1.0, 0, 1, 0),
-    (2, 0.0, 12, 0.0, 3, 1.0, 0, 1, 0),
-    (15, 0.0, 50, 0.0, 7, 1.0, 0, 1, 1),
-    (20, 0.0, 60, 0.0, 5, 1.0, 0, 1, 1),
-    (9, 0.0, 45, 0.0, 4, 1.0, 0, 1, 1),
-    (12, 0.0, 25, 0.1, 8, 1.0, 0, 1, 1),
-    (28, 0.1, 35, 0.0, 3, 1.0, 0, 1, 1),
-    (9, 1.0, 70, 0.0, 8, 1.0, 0, 1, 0),
-    (12, 1.0, 90, 0.0, 10, 1.0, 0, 1, 0),
-    (7, 1.0, 110, 0.0, 9, 1.0, 0, 1, 0),
-    (50, 0.0, 8, 0.0, 9, 1.0, 0, 1, 1),
-    (45, 0.0, 7, 1.0, 30, 0.0, 0, 1, 1),
-    (75, 0.0, 60, 0.0, 85, 0.0, 1, 0, 1),
-    (55, 0.1, 90, 0.0, 65, 0.0, 1, 0, 1),
-    (110, 0.0, 70, 0.1, 60, 0.0, 1, 0, 1),
-    (65, 0.0, 75, 0.0, 95, 0.1, 1, 0, 1),
-    (2, 1.0, 1, 1.0, 3, 1.0, 1, 0, 0),
-    (4, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0),
-    (8, 1.0, 9, 1.0, 7, 1.0, 1, 0, 0),
-    (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0),
-    (6, 1.0, 5, 1.0, 7, 1.0, 0, 0, 0),
-    (11, 1.0, 12, 1.0, 9, 1.0, 0, 0, 0),
-    (70, 0.0, 8, 0.0, 80, 0.1, 0, 0, 1),
-    (120, 0.1, 70, 0.0, 90, 0.0, 0, 0, 1),
-    (35, 0.0, 90, 0.0, 4, 1.0, 0, 0, 1),
-    (20, 0.1, 40, 0.0, 35, 0.0, 0, 0, 1),
-    (9, 0.0, 3, 1.0, 75, 0.0, 0, 0, 1),
-    (5, 0.0, 60, 0.0, 70, 0.0, 0, 0, 1),
-    (18, 0.0, 5, 0.0, 22, 0.0, 0, 0, 1),
-    (3, 1.0, 3, 1.0, 3, 1.0, 0, 0, 0),
-    (12, 0.9, 4, 1.0, 9, 0.8, 0, 0, 0),
-    (25, 0.8, 12, 0.9, 10, 1.0, 0, 0, 0),
-    (40, 0.7, 30, 0.9, 20, 0.8, 0, 0, 0),
-    (5, 0.0, 3, 1.0, 4, 1.0, 0, 0, 0),
-    (4, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
-    (6, 0.0, 5, 0.0, 3, 0.5, 0, 0, 0),
-    (7, 0.2, 4, 0.8, 0, 0.0, 0, 0, 0),
-    (2, 0.5, 90, 0.0, 3, 1.0, 0, 0, 0),
-    (8, 0.0, 60, 0.0, 0, 0.0, 0, 0, 0),
-    (4, 0.0, 3, 0.0, 5, 0.0, 0, 0, 0),
-    (6, 0.0, 7, 0.0, 4, 0.0, 0, 0, 0),
+    (6, 1.0, 0, 0.0, 5, 1.0, 2, 1, 0, 1, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 3, 1, 0, 1, 0),
+    (9, 0.0, 1, 1.0, 8, 0.0, 0, 1, 0, 1, 0),
+    (45, 0.0, 12, 0.0, 30, 0.0, 0, 1, 0, 1, 0),
+    (80, 0.0, 60, 0.0, 4, 0.0, 0, 1, 0, 1, 0),
+    (30, 0.1, 0, 0.0, 25, 0.0, 0, 1, 1, 0, 0),
+    (12, 0.0, 70, 0.0, 15, 0.0, 0, 1, 1, 0, 0),
+    (3, 0.3, 40, 0.0, 0, 0.0, 0, 1, 1, 0, 0),
+    (8, 0.0, 1, 1.0, 60, 0.0, 0, 1, 0, 1, 0),
+    (5, 0.0, 8, 0.0, 90, 0.0, 0, 1, 0, 1, 0),
+    (40, 0.0, 45, 0.0, 80, 0.0, 0, 1, 0, 1, 0),
+    (15, 0.0, 3, 0.0, 50, 0.0, 0, 1, 1, 0, 0),
+    (60, 0.0, 80, 0.0, 70, 0.0, 0, 1, 1, 0, 0),
+    (2, 1.0, 55, 0.0, 45, 0.0, 1, 1, 0, 1, 0),
+    (20, 0.2, 35, 0.0, 65, 0.1, 0, 1, 1, 0, 0),
+    (8, 0.0, 6, 0.0, 60, 0.0, 0, 0, 1, 0, 1),
+    (1, 0.0, 8, 0.0, 40, 0.0, 0, 0, 1, 0, 1),
+    (2, 0.0, 50, 0.0, 3, 0.0, 0, 0, 1, 0, 1),
+    (60, 0.0, 8, 0.0, 50, 0.0, 0, 0, 1, 0, 1),
+    (90, 0.2, 60, 0.0, 0, 0.0, 0, 0, 1, 0, 1),
+    (10, 0.6, 60, 0.0, 45, 0.1, 0, 0, 1, 0, 1),
+    (4, 1.0, 30, 0.0, 50, 0.0, 1, 0, 1, 0, 1),
+    (25, 0.0, 20, 0.0, 6, 0.0, 0, 0, 1, 0, 1),
+    (2, 0.0, 3, 0.0, 4, 0.0, 0, 0, 1, 0, 1),
+    (5, 0.0, 2, 0.0, 3, 0.0, 0, 0, 1, 0, 1),
+    (12, 0.0, 6, 0.5, 14, 0.1, 0, 0, 1, 0, 1),
+    (3, 1.0, 4, 1.0, 5, 1.0, 3, 0, 1, 0, 0),
+    (6, 0.9, 2, 1.0, 8, 0.9, 3, 0, 1, 0, 0),
+    (8, 1.0, 55, 0.0, 7, 1.0, 2, 0, 1, 0, 0),
+    (7, 1.0, 2, 0.0, 9, 1.0, 2, 0, 1, 0, 0),
+    (9, 1.0, 8, 1.0, 60, 0.0, 2, 0, 1, 0, 0),
+    (6, 1.0, 7, 1.0, 12, 0.0, 2, 0, 1, 0, 0),
+    (14, 0.8, 11, 0.9, 13, 0.8, 3, 0, 1, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 3, 0, 1, 0, 0),
+    (2, 1.0, 1, 1.0, 2, 1.0, 3, 0, 1, 0, 0),
+    (10, 1.0, 9, 1.0, 0, 0.0, 2, 0, 1, 0, 0),
+    (2, 0.0, 55, 0.0, 7, 1.0, 2, 0, 1, 0, 0),
+    (3, 0.0, 8, 1.0, 6, 1.0, 2, 0, 1, 0, 0),
+    (6, 0.0, 12, 0.0, 14, 0.0, 0, 0, 1, 0, 1),
+    (3, 0.0, 20, 0.0, 9, 0.0, 0, 0, 1, 0, 1),
+    (7, 0.0, 15, 0.0, 7, 0.0, 0, 0, 1, 0, 1),
+    (1, 0.0, 6, 0.0, 18, 0.0, 0, 0, 1, 0, 1),
+    (4, 0.0, 0, 0.0, 11, 0.0, 0, 0, 1, 0, 1),
+    (8, 0.0, 30, 0.0, 22, 0.1, 0, 0, 1, 0, 1),
+    (2, 0.0, 9, 0.0, 6, 0.0, 0, 0, 1, 0, 1),
+    (4, 0.0, 40, 0.0, 6, 1.0, 2, 0, 1, 0, 0),
+    (2, 0.0, 12, 0.0, 3, 1.0, 2, 0, 1, 0, 0),
+    (15, 0.0, 50, 0.0, 7, 1.0, 2, 0, 1, 0, 1),
+    (20, 0.0, 60, 0.0, 5, 1.0, 2, 0, 1, 0, 1),
+    (9, 0.0, 45, 0.0, 4, 1.0, 2, 0, 1, 0, 1),
+    (12, 0.0, 25, 0.1, 8, 1.0, 2, 0, 1, 0, 1),
+    (28, 0.1, 35, 0.0, 3, 1.0, 2, 0, 1, 0, 1),
+    (9, 1.0, 70, 0.0, 8, 1.0, 2, 0, 1, 0, 0),
+    (12, 1.0, 90, 0.0, 10, 1.0, 2, 0, 1, 0, 0),
+    (7, 1.0, 110, 0.0, 9, 1.0, 2, 0, 1, 0, 0),
+    (50, 0.0, 8, 0.0, 9, 1.0, 2, 0, 1, 0, 1),
+    (45, 0.0, 7, 1.0, 30, 0.0, 0, 0, 1, 0, 1),
+    (75, 0.0, 60, 0.0, 85, 0.0, 0, 1, 0, 0, 1),
+    (55, 0.1, 90, 0.0, 65, 0.0, 0, 1, 0, 0, 1),
+    (110, 0.0, 70, 0.1, 60, 0.0, 0, 1, 0, 0, 1),
+    (65, 0.0, 75, 0.0, 95, 0.1, 0, 1, 0, 0, 1),
+    (2, 1.0, 1, 1.0, 3, 1.0, 3, 1, 0, 1, 0),
+    (4, 1.0, 3, 1.0, 2, 1.0, 3, 1, 0, 1, 0),
+    (8, 1.0, 9, 1.0, 7, 1.0, 3, 1, 0, 1, 0),
+    (1, 1.0, 2, 1.0, 1, 1.0, 3, 0, 0, 0, 0),
+    (6, 1.0, 5, 1.0, 7, 1.0, 3, 0, 0, 0, 0),
+    (11, 1.0, 12, 1.0, 9, 1.0, 3, 0, 0, 0, 0),
+    (70, 0.0, 8, 0.0, 80, 0.1, 0, 0, 0, 0, 1),
+    (120, 0.1, 70, 0.0, 90, 0.0, 0, 0, 0, 0, 1),
+    (35, 0.0, 90, 0.0, 4, 1.0, 2, 0, 0, 0, 1),
+    (20, 0.1, 40, 0.0, 35, 0.0, 0, 0, 0, 0, 1),
+    (9, 0.0, 3, 1.0, 75, 0.0, 0, 0, 0, 0, 1),
+    (5, 0.0, 60, 0.0, 70, 0.0, 0, 0, 0, 0, 1),
+    (18, 0.0, 5, 0.0, 22, 0.0, 0, 0, 0, 0, 1),
+    (3, 1.0, 3, 1.0, 3, 1.0, 3, 0, 0, 0, 0),
+    (12, 0.9, 4, 1.0, 9, 0.8, 3, 0, 0, 0, 0),
+    (25, 0.8, 12, 0.9, 10, 1.0, 3, 0, 0, 0, 0),
+    (40, 0.7, 30, 0.9, 20, 0.8, 2, 0, 0, 0, 0),
+    (5, 0.0, 3, 1.0, 4, 1.0, 2, 0, 0, 0, 0),
+    (4, 0.0, 0, 0.0, 2, 1.0, 2, 0, 0, 0, 0),
+    (6, 0.0, 5, 0.0, 3, 0.5, 0, 0, 0, 0, 0),
+    (7, 0.2, 4, 0.8, 0, 0.0, 0, 0, 0, 0, 0),
+    (2, 0.5, 90, 0.0, 3, 1.0, 2, 0, 0, 0, 0),
+    (8, 0.0, 60, 0.0, 0, 0.0, 0, 0, 0, 0, 0),
+    (4, 0.0, 3, 0.0, 5, 0.0, 0, 0, 0, 0, 0),
+    (6, 0.0, 7, 0.0, 4, 0.0, 0, 0, 0, 0, 0),
+    (85, 0.0, 90, 0.0, 100, 0.0, 0, 1, 0, 1, 0),
+    (110, 0.0, 0, 0.0, 95, 0.0, 0, 1, 0, 1, 0),
+    (70, 0.1, 80, 0.0, 0, 0.0, 0, 1, 0, 1, 0),
+    (120, 0.0, 60, 0.0, 75, 0.0, 0, 1, 0, 1, 0),
+    (60, 0.0, 70, 0.0, 55, 0.0, 0, 0, 0, 1, 0),
+    (25, 0.0, 90, 0.0, 40, 0.0, 0, 0, 0, 1, 0),
+    (95, 0.0, 3, 0.0, 110, 0.0, 0, 1, 1, 0, 0),
+    (70, 0.0, 95, 0.0, 80, 0.0, 0, 1, 1, 0, 0),
+    (3, 0.0, 60, 0.0, 12, 1.0, 1, 0, 1, 0, 1),
+    (4, 0.0, 20, 0.0, 7, 1.0, 1, 0, 1, 0, 1),
+    (2, 0.0, 45, 0.0, 5, 1.0, 1, 0, 1, 0, 1),
+    (12, 1.0, 3, 0.0, 50, 0.0, 1, 0, 1, 0, 1),
+    (6, 1.0, 4, 0.0, 8, 0.0, 1, 0, 1, 0, 1),
+    (30, 1.0, 50, 0.0, 40, 0.0, 1, 0, 1, 0, 1),
+    (8, 1.0, 70, 0.0, 0, 0.0, 1, 0, 1, 0, 1),
+    (25, 1.0, 3, 0.0, 6, 0.0, 1, 0, 1, 0, 1),
+    (3, 0.0, 16, 1.0, 0, 0.0, 0, 0, 1, 0, 1),
+    (4, 0.0, 9, 1.0, 0, 0.0, 0, 0, 1, 0, 1),
+    (5, 0.0, 12, 1.0, 30, 0.0, 0, 0, 1, 0, 1),
+    (2, 0.0, 6, 1.0, 4, 0.0, 0, 0, 1, 0, 1),
 )
 
 
@@ -223,6 +248,28 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     return blocks
 
 
+def link_runs(blocks: list[tuple]) -> list[int]:
+    """Per block: how many links stand in a row, with it or right after it."""
+    runs, after = [0] * len(blocks), 0
+    for i in range(len(blocks) - 1, -1, -1):
+        linked = blocks[i][2] >= LINKED
+        runs[i] = after = after + 1 if linked else after
+        if not linked:
+            after = 0
+    for i in range(1, len(blocks)):
+        if blocks[i][2] >= LINKED and blocks[i - 1][2] >= LINKED:
+            runs[i] = runs[i - 1]
+    return runs
+
+
+def beside_article(blocks: list[tuple]) -> list[int]:
+    """Whether each block lies outside the page's article element or, without one, in furniture around long text."""
+    if any(b[4] for b in blocks):
+        return [int(not b[4]) for b in blocks]
+    text = any(not b[3] and b[1] >= LONG and b[2] < LINKED for b in blocks)
+    return [int(text and b[3]) for b in blocks]
+
+
 def main_text(pages: list[str | None], tree) -> list[str]:
     """Main text of each page: its article blocks, one per line."""
     texts, rows, first = [], [], [0]
@@ -230,9 +277,10 @@ def main_text(pages: list[str | None], tree) -> list[str]:
         blocks = text_blocks(page or "")
         sizes = [(0, 0.0), *((b[1], b[2]) for b in blocks), (0, 0.0)]
         texts += [b[0] for b in blocks]
-        rows += [(*sizes[i + 1], *sizes[i], *sizes[i + 2], *b[3:]) for i, b in enumerate(blocks)]
+        rows += [(*sizes[i + 1], *sizes[i], *sizes[i + 2], run, *b[3:], beside)
+                 for i, (b, run, beside) in enumerate(zip(blocks, link_runs(blocks), beside_article(blocks)))]
         first.append(len(texts))
-    chosen = classify(tree, np.array(rows, float).reshape(-1, 8))
+    chosen = classify(tree, np.array(rows, float).reshape(-1, 10))
     return ["\n".join(t for t, c in zip(texts[a:b], chosen[a:b]) if c) for a, b in zip(first, first[1:])]
 
 

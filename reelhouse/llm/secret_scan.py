@@ -35,7 +35,10 @@ CHANGES = 0.12
 REJECT = 3.3
 _ALPHABETS = {
     "hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+    "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    "mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
 _STRENGTH = 400  # evidence is binned in tenths of a power of ten up to this
 
@@ -57,7 +60,9 @@ def find_spans(text: Column, pattern: str) -> Column:
 
 def _alphabet(s: Column) -> Column:
     return (F.when(s.rlike("^[0-9a-f]+$"), _ALPHABETS["hex"]).when(s.rlike("^[0-9A-F]+$"), _ALPHABETS["HEX"])
-            .when(s.rlike("^[A-Z2-7]+=*$"), _ALPHABETS["base32"]).otherwise(_ALPHABETS["base64"]))
+            .when(s.rlike("^[A-Z2-7]+=*$"), _ALPHABETS["base32"])
+            .when(s.rlike("^[A-Za-z0-9]+=*$"), _ALPHABETS["base62"]).when(s.rlike("^[A-Za-z0-9+/]+=*$"), _ALPHABETS["base64"])
+            .when(s.rlike("^[A-Za-z0-9_-]+=*$"), _ALPHABETS["base64url"]).otherwise(_ALPHABETS["mixed"]))
 
 
 def _statistics(s: Column, alphabet: Column) -> Column:

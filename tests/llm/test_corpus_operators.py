@@ -226,6 +226,18 @@ def test_random_strings_are_reported_and_masked(spark):
     assert all(masked[30 + i] == f"see {t} here" for i, t in enumerate(plain))
 
 
+def test_long_random_strings_are_reported(spark):
+    """Random base64 strings, made up for the test, and ordinary names of the same lengths."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rng = np.random.default_rng(12)
+    words = "river house Garden winter story Bridge school water 12 7 2020".split()
+    rows = [(n, signs, "".join(rng.choice(list(letters + signs), n))) for n in (40, 300, 1000, 3000, 6000) for signs in ("+/", "-_") for _ in range(20)]
+    rows += [(n, "plain", "-".join(rng.choice(words, n // 5))) for n in (40, 300, 1000, 3000, 6000) for _ in range(20)]
+    docs = spark.createDataFrame([(n, signs, f"see {text} here") for n, signs, text in rows], "n int, signs string, text string")
+    found = secret_scan.with_secrets(docs).groupBy("n", "signs").agg(F.sum(F.exists("secrets", lambda s: s["kind"] == 3).cast("int")).alias("found"))
+    assert all(r.found == 0 if r.signs == "plain" else r.found >= 18 for r in found.collect()), found.collect()
+
+
 def test_secrets_after_a_very_long_string(spark):
     """A picture embedded in a text as one string of 300,000 characters, and a credential; both made up for the test."""
     letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from reelhouse.llm.html_text import LABELLED_BLOCKS, main_text, train_tree
@@ -30,3 +32,27 @@ def test_names_of_wrappers_leave_the_article_alone():
 def test_text_after_icons_stays():
     for icon in ('<svg-icon name="x"></svg-icon>', '<svg class="i"/>', "<title-bar></title-bar>", "<math/>", "<svg><path d='M0'/><text>no</text></svg>"):
         assert text_of(f"<article><p>{TEXT}</p>{icon}<p>{TEXT}</p></article>") == f"{TEXT}\n{TEXT}", icon
+
+
+def test_long_text_beside_the_article_stays_out():
+    others = "".join(f"<p>{TEXT}</p>" for _ in range(4))
+    for start, end in (("<aside>", "</aside>"), ('<div class="cookie-notice">', "</div>"), ('<section id="comments">', "</section>"),
+                       ("<footer>", "</footer>"), ("<div>", "</div>")):
+        assert text_of(f"{start}{others}{end}<article><h1>The flood</h1><p>{TEXT}</p></article>{start}{others}{end}") == f"The flood\n{TEXT}"
+    for start, end in (("<aside>", "</aside>"), ('<div class="comments">', "</div>")):
+        assert text_of(f"<div><p>{TEXT}</p><p>{TEXT}</p></div>{start}{others}{end}") == f"{TEXT}\n{TEXT}"
+        assert text_of(f"<article><p>{TEXT}</p>{start}{others}{end}</article>") == TEXT
+
+
+def test_linked_paragraphs_and_short_sentences_stay():
+    quote = '<blockquote><a href="/q">It was the highest water that anyone in the village had seen in sixty years</a></blockquote>'
+    page = f'<article><p>{TEXT}</p><p>He said no.</p><p><a href="/a">Read the whole report here</a></p><p>{TEXT}</p>{quote}<p>Then it fell.</p></article>'
+    assert text_of(page).split("\n") == [TEXT, "He said no.", "Read the whole report here", TEXT,
+                                         "It was the highest water that anyone in the village had seen in sixty years", "Then it fell."]
+
+
+def test_broken_markup_takes_linear_time():
+    for part in ("<a ", "<a", "<!x ", "<svg ", "<script ", '<a b="', "<p title='", "</"):
+        page = f"<article><p>{TEXT}</p>" + part * (1_000_000 // len(part))
+        start = time.perf_counter()
+        assert TEXT in text_of(page) and time.perf_counter() - start < 5, part
