@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import FACT_COLUMNS
 from reelhouse.operators import integrity, modeling
+from reelhouse.operators.discovery import discover_relations
 from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, TABLE_ORDER
 from reelhouse.plans.records import raw_records
 from reelhouse.session import cut_lineage, new_work_dir, read_table
@@ -20,6 +21,9 @@ FOREIGN_KEYS = [fk for d in CATALOGUE_DIMENSIONS for fk in (
     integrity.ForeignKey(d.bridge, "show_id", "shows", "show_id"),
     integrity.ForeignKey(d.bridge, d.id, d.table, d.id))]
 
+# Tables of the same data folder that are searched for relations beside the model's.
+TRADE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
+
 
 def catalogue_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The nine tables built from the raw snapshot (lazy, kept rows cached)."""
@@ -104,6 +108,13 @@ def _bridge_long(m: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
+def discover_table_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and references among the catalogue's nine tables and the trade tables, found from their values."""
+    model = catalogue_model(spark, data_dir)
+    tables = {name: cut_lineage(model[name]) for name in TABLE_ORDER}
+    return discover_relations(tables | {name: read_table(spark, data_dir, name) for name in TRADE_TABLES})
+
+
 def validate_model(tables: dict[str, DataFrame]) -> DataFrame:
     """The 17 constraint checks of the model, one row each."""
     return integrity.constraint_report(tables, PRIMARY_KEYS, FOREIGN_KEYS)
