@@ -6,9 +6,9 @@ removes them, and ``rekey`` moves them to ``new_show_id``, replacing what
 was there; a delete or rekey of an absent id does nothing.
 
 Only rekeys couple two ids: what a rekey moves is the state of its source
-id just before it.  Those contents are resolved first, in rounds of as-of
-lookups (each round settles at least the earliest open rekey, so the number
-of rounds is the longest chain of dependent rekeys).  After that every
+id just before it.  Those contents are resolved first: one as-of lookup finds
+what each rekey depends on, and rounds of joins, whose number grows with the
+logarithm of the longest chain, follow these links.  After that every
 event's effect is known and an id's final state is simply its last
 effective event -- a map-side-combined ``max_by`` per id, with no window
 over a hot id.
@@ -16,8 +16,7 @@ over a hot id.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import RAW_COLUMNS
@@ -33,20 +32,20 @@ def distinct_events(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["change_id"])
 
 
-def _touches(events: DataFrame) -> DataFrame:
+def _touches(events: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Each event's effect on each id it touches.
 
-    Columns: key, changed_at, change_id, sub (0 for the event's own id, 1 for
-    a rekey's target, so a rekey onto itself applies out, then in), kind
-    (upsert, delete, out, in) and src (a rekey's source id).  A rekey
-    without a new id is ignored.
+    Columns: those of ``within``, key, changed_at, change_id, sub (0 for the
+    event's own id, 1 for a rekey's target, so a rekey onto itself applies
+    out, then in), kind (upsert, delete, out, in) and src (a rekey's source
+    id).  A rekey without a new id is ignored.
     """
     own = events.select(
-        F.col("show_id").alias("key"), "changed_at", "change_id", F.lit(0).alias("sub"),
+        *within, F.col("show_id").alias("key"), "changed_at", "change_id", F.lit(0).alias("sub"),
         F.when(F.col("op") == "rekey", F.lit("out")).otherwise(F.col("op")).alias("kind"),
         F.lit(None).cast("string").alias("src"), F.col("new_show_id").alias("_new"))
     target = (events.where((F.col("op") == "rekey") & F.col("new_show_id").isNotNull())
-              .select(F.col("new_show_id").alias("key"), "changed_at", "change_id",
+              .select(*within, F.col("new_show_id").alias("key"), "changed_at", "change_id",
                       F.lit(1).alias("sub"), F.lit("in").alias("kind"),
                       F.col("show_id").alias("src")))
     # a rekey without a new id names no destination and is not applied
@@ -55,66 +54,110 @@ def _touches(events: DataFrame) -> DataFrame:
     return own.where(usable).drop("_new").unionByName(target)
 
 
-def resolve_moves(snapshot_keys: DataFrame, events: DataFrame) -> DataFrame:
-    """What each rekey moved: ``(change_id, ptype, pref, last_changed_at)``.
+def _rekey_inputs(snapshot_keys: DataFrame, events: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    """What each rekey finds at its source and at its target just before it.
+
+    One row per rekey: for ``source`` and ``target`` either the content
+    itself (``<side>_content``, NULL if the id held nothing) or the rekey that
+    left it there (``<side>_rekey``).
+    """
+    touches = _touches(events, within)
+    arrivals = touches.where(F.col("kind") == "in")
+
+    def probes(side: str, key: str, sub: int) -> DataFrame:
+        return arrivals.select(
+            F.struct(*within, "change_id", F.col(key).alias("key"), F.lit(side).alias("side")).alias("probe_id"),
+            F.struct(*within, F.col(key).alias("key")).alias("place"), "changed_at", "change_id",
+            F.lit(sub).alias("sub"))
+
+    asked = probes("source", "src", 0).unionByName(probes("target", "key", 1))
+    # only the histories of ids that a rekey moves from or to are looked at
+    history = (touches.withColumn("place", F.struct(*within, "key"))
+               .join(asked.select("place").distinct(), "place", "left_semi"))
+    found = asof_lookup(asked, history, "place", "changed_at", ["changed_at", "change_id", "sub"],
+                        ["kind", "change_id", "changed_at"]).select(
+        "probe_id.*", "kind", F.col("change_id").alias("by"), "changed_at")
+    known = snapshot_keys.select(F.col("show_id").alias("key"), F.lit(True).alias("_known")).distinct()
+    content = F.when(F.col("kind") == "upsert", _content("image", F.col("by").cast("string"), F.col("changed_at"))).when(
+        F.col("kind").isNull() & F.col("_known"), _content("snapshot", F.col("key"), F.lit(None)))
+    sides = found.join(known, "key", "left").select(
+        *within, "change_id", "side", content.alias("content"), F.when(F.col("kind") == "in", F.col("by")).alias("rekey"))
+    return sides.groupBy(*within, "change_id").agg(*[
+        F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}")
+        for side in ("source", "target") for c in ("content", "rekey")])
+
+
+def _content(ptype: str, pref: Column, last_changed_at: Column) -> Column:
+    return F.struct(F.lit(ptype).alias("ptype"), pref.alias("pref"),
+                    last_changed_at.cast("timestamp_ntz").alias("last_changed_at"))
+
+
+def resolve_moves(snapshot_keys: DataFrame, events: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """What each rekey moved: ``(<within>, change_id, ptype, pref, last_changed_at)``.
 
     ptype is ``image`` (pref = the upsert's change_id as text), ``snapshot``
     (pref = the snapshot id whose rows moved) or NULL when the source was
-    empty and the rekey had no effect.
+    empty and the rekey had no effect.  Events apply separately for each
+    value of the ``within`` columns.
+
+    After a rekey its target holds what the source held or, if that was
+    nothing, what the target held before.  Either may be the work of an
+    earlier rekey.  What a rekey leaves is read by at most one other, so the
+    open ones form trees.  Each round fills in the known ends and joins
+    stretches in which only one input is open, so that a chain of n rekeys
+    takes about log2(n) rounds.
     """
-    spark = events.sparkSession
-    touches = _touches(events)
-    rekeys = touches.where(F.col("kind") == "in").select(
-        F.col("change_id").alias("probe_id"), F.col("src").alias("key"), "changed_at", "change_id",
-        F.lit(0).alias("sub"))
-    # only the histories of ids that a rekey moves from are looked at
-    touches = touches.join(rekeys.select("key").distinct(), "key", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    schema = "change_id long, ptype string, pref string, last_changed_at timestamp_ntz"
-    resolved = spark.createDataFrame([], schema)
-    in_snapshot = snapshot_keys.select(F.col("show_id").alias("_sk")).distinct()
-    while True:
-        open_ = rekeys.join(resolved.select(F.col("change_id").alias("probe_id")), "probe_id",
-                            "left_anti")
-        if open_.isEmpty():
-            break
-        cand = (touches.join(resolved.select("change_id", "ptype", "pref", "last_changed_at",
-                                             F.lit(True).alias("done")), "change_id", "left")
-                .where((F.col("kind") != "in") | F.col("done").isNull() | F.col("ptype").isNotNull()))
-        found = asof_lookup(open_, cand, "key", "changed_at", ["changed_at", "change_id", "sub"],
-                            ["kind", "change_id", "changed_at", "done", "ptype", "pref",
-                             "last_changed_at"])
-        found = found.select(F.col("probe_id"), *[F.col(c).alias("f_" + c) for c in found.columns[1:]])
-        step = (open_.select("probe_id", "key").join(found, "probe_id")
-                .join(in_snapshot, F.col("key") == F.col("_sk"), "left")
-                .where((F.col("f_kind") != "in") | F.col("f_kind").isNull() | F.col("f_done").isNotNull())
-                .select(
-                    F.col("probe_id").alias("change_id"),
-                    F.when(F.col("f_kind").isNull(),
-                           F.when(F.col("_sk").isNotNull(), F.lit("snapshot")))
-                    .when(F.col("f_kind") == "upsert", F.lit("image"))
-                    .when(F.col("f_kind") == "in", F.col("f_ptype")).alias("ptype"),
-                    F.when(F.col("f_kind").isNull(),
-                           F.when(F.col("_sk").isNotNull(), F.col("key")))
-                    .when(F.col("f_kind") == "upsert", F.col("f_change_id").cast("string"))
-                    .when(F.col("f_kind") == "in", F.col("f_pref")).alias("pref"),
-                    F.when(F.col("f_kind") == "upsert", F.col("f_changed_at"))
-                    .when(F.col("f_kind") == "in", F.col("f_last_changed_at"))
-                    .cast("timestamp_ntz").alias("last_changed_at")))
-        resolved = cut_lineage(resolved.unionByName(step))
-    touches.unpersist()
-    return resolved
-
-
-def effective_touches(events: DataFrame, moves: DataFrame) -> DataFrame:
+    ids = [*within, "change_id"]
+    inputs = cut_lineage(_rekey_inputs(snapshot_keys, events, within))
+    # what a target holds: the content left by ``first``, else that left by ``second``, else ``rest``
+    first, second, rest = F.col("source_rekey"), F.col("target_rekey"), F.col("target_content")
+    moved = F.col("source_content").isNotNull()
+    held = inputs.select(
+        *ids, F.when(~moved, F.coalesce(first, second)).alias("first"),
+        F.when(~moved & first.isNotNull(), second).alias("second"),
+        F.coalesce("source_content", rest).alias("rest"))
+    settled = held.where(F.col("first").isNull()).select(*ids, "rest")
+    open_ = held.where(F.col("first").isNotNull())
+    while not open_.isEmpty():
+        state = open_.unionByName(settled, allowMissingColumns=True)
+
+        def left_by(name: str) -> DataFrame:
+            return state.select(*within, F.col("change_id").alias(name), F.lit(True).alias(f"{name}_seen"), *[
+                F.col(c).alias(f"{name}_{c}") for c in ("first", "second", "rest")])
+
+        joined = (open_.join(left_by("first"), [*within, "first"], "left")
+                  .join(left_by("second"), [*within, "second"], "left"))
+        first_done, second_done = F.col("first_first").isNull(), F.col("second_first").isNull()
+        has_second, single = F.col("second").isNotNull(), F.col("first_second").isNull()
+        after_second = F.when(has_second & second_done, F.col("second_rest")).otherwise(F.col("rest"))
+        step = joined.select(
+            *ids,
+            F.when(first_done, F.when(F.col("first_rest").isNull() & has_second & ~second_done, F.col("second")))
+            .when(~has_second & single, F.col("first_first")).otherwise(F.col("first")).alias("first"),
+            F.when(~first_done & has_second & ~second_done, F.col("second")).alias("second"),
+            F.when(first_done, F.coalesce("first_rest", after_second))
+            .when(~has_second & single, F.coalesce("first_rest", "rest"))
+            .otherwise(after_second).alias("rest"))
+        step = cut_lineage(step)
+        settled = settled.unionByName(step.where(F.col("first").isNull()).select(*ids, "rest"))
+        open_ = step.where(F.col("first").isNotNull())
+    left = settled.select(*within, F.col("change_id").alias("source_rekey"), "rest")
+    return inputs.join(left, [*within, "source_rekey"], "left").select(
+        *ids, F.coalesce("source_content", "rest").alias("_c")).select(*ids, "_c.*")
+
+
+def effective_touches(events: DataFrame, moves: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Touches that change an id's state, with the content they leave behind.
 
-    Columns: key, changed_at, change_id, sub, kind, alive, ptype, pref,
-    last_changed_at.  Rekeys that moved nothing are dropped.
+    Columns: those of ``within``, key, changed_at, change_id, sub, kind,
+    alive, ptype, pref, last_changed_at.  Rekeys that moved nothing are
+    dropped.
     """
-    t = _touches(events).join(moves, "change_id", "left")
+    t = _touches(events, within).join(moves, [*within, "change_id"], "left")
+    # a rekey of an absent id neither brings nor removes anything
     t = t.where((F.col("kind") != "in") | F.col("ptype").isNotNull())
     return t.select(
-        "key", "changed_at", "change_id", "sub", "kind",
+        *within, "key", "changed_at", "change_id", "sub", "kind",
         F.col("kind").isin("upsert", "in").alias("alive"),
         F.when(F.col("kind") == "upsert", F.lit("image"))
         .when(F.col("kind") == "in", F.col("ptype")).alias("ptype"),
