@@ -85,6 +85,15 @@ class TableStore:
         """Replace every named table in one commit; returns them as stored."""
         return self._write(tables)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add ``df`` to what earlier appends stored, which stays as it is; returns the new part as stored."""
+        return self._write({name: df})[name]
+
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of every committed version together: a table filled by ``append``."""
+        versions = self._log().where(F.col("name") == name).select("version").distinct().collect()
+        return self.spark.read.parquet(*[self.path(name, v.version) for v in versions])
+
     def stage_if_empty(self, name: str, df: DataFrame) -> bool:
         """Store ``df`` only when the target holds no row; True if it wrote.
 
