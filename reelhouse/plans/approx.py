@@ -68,6 +68,23 @@ def approx_distinct_actors_per_country(spark: SparkSession, data_dir: str,
         F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", lg_config_k)).alias("actors_estimate"))
 
 
+def approx_shared_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many actors each two or three production countries have in common.
+
+    Every actor adds one to each set of its countries, so only sets with a
+    common actor arise and the numbers are exact.  An actor's sets are bounded
+    by the number of countries, not by its shows.
+    """
+    m = catalogue_model(spark, data_dir)
+    places = linked(m, "countries").join(linked(m, "casting"), "show_id").select("actor", "country").distinct()
+    held = places.groupBy("actor").agg(F.array_sort(F.collect_list("country")).alias("c")).where(F.size("c") > 1)
+    at = F.posexplode("c").alias("i", "country_a")
+    pairs = (held.select("c", at).select("c", "country_a", F.posexplode(F.expr("slice(c, i + 2, size(c))")).alias("j", "country_b"), "i"))
+    third = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.expr("slice(c, i + j + 3, size(c))")))
+    return (pairs.select("country_a", "country_b", third.alias("country_c"))
+            .groupBy("country_a", "country_b", "country_c").agg(F.count(F.lit(1)).alias("shared_estimate")))
+
+
 def approx_duration_quantiles_by_rating(spark: SparkSession, data_dir: str,
                                         accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile film minutes per rating (rank error <= n/accuracy)."""

@@ -14,10 +14,11 @@ from pyspark.sql.types import BooleanType
 from reelhouse.functions.names import name_key
 from reelhouse.functions.text import RAW_COLUMNS, is_missing, split_tokens, trim_spaces
 from reelhouse.operators import modeling
+from reelhouse.operators.linkage import link_people
 from reelhouse.operators.stages import BridgeLookup, TrimStringColumns
 from reelhouse.plans.model import build_fact_shows, catalogue_model
 from reelhouse.plans.records import duration_in_rating, raw_records
-from reelhouse.session import new_work_dir, read_table
+from reelhouse.session import cut_lineage, new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -263,6 +264,22 @@ def fuzzy_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_edit_pairs(names)
 
 
+def _named_people(people: DataFrame, id_col: str, name_col: str, role_col: str) -> DataFrame:
+    """``(id, first, last, year, role)``: the first and last word of each name's key."""
+    keys = people.select(name_col).distinct().withColumn("key", name_key(name_col))
+    words = F.split("key", " ")
+    return people.join(keys, name_col).select(
+        F.col(id_col).alias("id"), words[0].alias("first"), F.element_at(words, -1).alias("last"),
+        F.col("first_credit_year").alias("year"), F.col(role_col).alias("role"))
+
+
+def link_guild_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry person each guild member most probably is, with the probability of the match."""
+    members = _named_people(read_table(spark, data_dir, "guild_members"), "member_id", "name", "role")
+    persons = _named_people(registry(spark, data_dir), "person_id", "full_name", "primary_role")
+    return link_people(cut_lineage(members), cut_lineage(persons), one_edit_pairs).withColumnRenamed("id", "member_id")
+
+
 def cleaning_stage_chain(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """Trim, then look cast tokens up in the casting dimension, as one stage pipeline.
 
