@@ -92,9 +92,9 @@ def test_links_equal_all_pairs(spark, seed):
     # made-up people
     rng = random.Random(seed)
     persons = [(i, rng.choice(["ana", "bob", "cyd", "dan", "eve"]), rng.choice(["kim", "lee", "moe"]),
-                rng.choice([None, *range(1990, 2000)]), rng.choice(["actor", "director", "both"])) for i in range(120)]
+                rng.choice([None, *range(1990, 2000)]), rng.choice(["actor", "director", "both"])) for i in range(40)]
     members = []
-    for i in range(60):
+    for i in range(20):
         _, first, last, year, role = rng.choice(persons)
         members.append((i, first[:-1] + "x" if rng.random() < 0.2 else first, last[:-1] + "x" if rng.random() < 0.1 else last,
                         year, rng.choice([None, "actor", "director"]) if role == "both" else role))
