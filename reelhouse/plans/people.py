@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 from reelhouse.functions.names import name_key
 from reelhouse.functions.text import RAW_COLUMNS, is_missing, split_tokens, trim_spaces
@@ -204,30 +201,18 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def _osa_distance_is_one(a: str, b: str) -> bool:
-    """True when one insertion, deletion, substitution or adjacent swap turns a into b."""
-    if a == b:
-        return False
-    la, lb = len(a), len(b)
-    if abs(la - lb) > 1:
-        return False
-    if la == lb:
-        diff = [i for i in range(la) if a[i] != b[i]]
-        if len(diff) == 1:
-            return True
-        return (len(diff) == 2 and diff[1] == diff[0] + 1
-                and a[diff[0]] == b[diff[1]] and a[diff[1]] == b[diff[0]])
-    if la > lb:
-        a, b = b, a
-    i = 0
-    while i < len(a) and a[i] == b[i]:
-        i += 1
-    return a[i:] == b[i + 1:]
-
-
-@pandas_udf(BooleanType())
-def _distance_one(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([_osa_distance_is_one(x, y) for x, y in zip(a, b)])
+def _one_edit_apart(a: str, b: str) -> F.Column:
+    """True when one insertion, deletion, substitution or swap of neighbours turns column a into b."""
+    x, y = F.col(a), F.col(b)
+    edits = F.levenshtein(x, y)
+
+    def swapped(i):
+        return F.concat(F.substring(x, 1, i - 1), F.substring(x, i + 1, 1), F.substring(x, i, 1), F.substring(x, i + 2, 1 << 30))
+
+    # a swap counts as two edits and needs two characters
+    swap = F.when((edits == 2) & (F.length(x) == F.length(y)),
+                  F.exists(F.sequence(F.lit(1), F.greatest(F.length(x) - 1, F.lit(1))), lambda i: swapped(i) == y))
+    return (edits == 1) | F.coalesce(swap, F.lit(False))
 
 
 def deletion_keys(col: str) -> F.Column:
@@ -253,7 +238,7 @@ def one_edit_pairs(names: DataFrame, col: str = "name") -> DataFrame:
     right = keyed.select(F.col("n").alias("name_b"), "k")
     cand = left.join(right, "k").where(F.col("name_a") < F.col("name_b")).select(
         "name_a", "name_b").distinct()
-    return cand.where(_distance_one("name_a", "name_b"))
+    return cand.where(_one_edit_apart("name_a", "name_b"))
 
 
 def fuzzy_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
