@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 from reelhouse.llm.arrow_text import (
     PUNCTUATION, annotate, powers, slices, window_hashes, word_hashes,
 )
+from reelhouse.session import cut_lineage
 
 #: least number of words in a tile
 TILE_WORDS = 5
@@ -104,6 +105,7 @@ class _Items:
         item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         order = np.argsort(seed, kind="stable")
         self.seed, self.item = seed[order], item[order]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
 
     def leaks(self, words: np.ndarray, seeds: np.ndarray, coverage: float) -> list[dict]:
         """Items of which the document holds enough; ``seeds`` are its window hashes."""
@@ -116,10 +118,16 @@ class _Items:
         order = np.argsort(items, kind="stable")
         items, places = items[order], places[order]
         found = []
-        for part in np.split(np.arange(len(items)), np.flatnonzero(np.diff(items)) + 1):
+        parts = np.split(np.arange(len(items)), np.flatnonzero(np.diff(items)) + 1)
+        # tiles cover no more words than the shared seeds do; items that cannot reach the coverage are not tiled
+        most = np.array([len(part) for part in parts]) * TILE_WORDS
+        for i in np.flatnonzero(most / self.sizes[[items[part[0]] for part in parts]] >= coverage):
+            part = parts[i]
             item, at = self.words[items[part[0]]], np.sort(places[part])
             # only words under a shared seed can be in a tile; a marked word keeps separate runs apart
             inside = np.unique((at[:, None] + np.arange(TILE_WORDS)).ravel())
+            if len(inside) / len(item) < coverage:
+                continue
             gaps = np.flatnonzero(np.diff(inside) > 1) + 1
             near = np.insert(words[inside], gaps, 0)
             free = np.insert(np.ones(len(inside), bool), gaps, False)
@@ -133,7 +141,7 @@ class _Items:
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id",
-               item_text: str = "text", coverage: float = COVERAGE) -> DataFrame:
+               item_text: str = "text", coverage: float = COVERAGE, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """``docs`` plus ``leaks``: the benchmark items that each text holds, with coverage and tiles.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z as
@@ -142,27 +150,31 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     repeated items are reported each.  A null or blank text has no leaks.  Rows
     and other columns pass through as they are (a column named ``leaks`` is
     replaced), and no benchmark at all gives empty lists.
+
+    A benchmark of more than ``words_per_pass`` words is searched for in
+    several passes, one part at a time.  The texts with what was found so far
+    are stored between passes, so that driver and workers hold one part only.
     """
     items = benchmark.select(F.col(f"`{item_id}`").alias("id"), F.col(f"`{item_text}`").cast("string").alias("text"))
     items = items.where("text is not null")
     # a word has at least one byte and, but for the last, a separator
     size = items.agg(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
-    passes = max(1, math.ceil(size / WORDS_PER_PASS))
+    passes = max(1, math.ceil(size / words_per_pass))
     leak = StructType([
         StructField("item_id", items.schema["id"].dataType), StructField("coverage", DoubleType()),
         StructField("tiles", ArrayType(StructType([
             StructField("doc_word", LongType()), StructField("item_word", LongType()),
             StructField("words", IntegerType())])))])
-    names = [f"leaks_{i}" for i in range(passes)]
+    # longer than any column of the texts, so that none is replaced
+    names = ["_" * max(map(len, docs.columns)) + str(i) for i in range(passes)]
+    arrow = pa.list_(_arrow_type(leak))
     out = docs
-    for i, name in enumerate(names):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == i).toPandas()
+    for name in names:
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == names.index(name)).toPandas()
         known = docs.sparkSession.sparkContext.broadcast(
             _Items(part["id"].tolist(), pa.array(part["text"], pa.large_string())))
-        result = StructType([StructField(name, ArrayType(leak))])
-        arrow = pa.list_(_arrow_type(leak))
 
-        def search(texts: pa.Array, known=known, arrow=arrow) -> list[pa.Array]:
+        def search(texts: pa.Array, known=known) -> list[pa.Array]:
             found = []
             for _, data, offsets in slices(texts):
                 words, first = word_hashes(data, offsets, PUNCTUATION)
@@ -176,7 +188,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                 found += rows
             return [pa.array(found, arrow)]
 
-        out = annotate(out, text_col, result, search)
+        out = annotate(out, text_col, StructType([StructField(name, ArrayType(leak))]), search)
+        if name != names[-1]:
+            out = cut_lineage(out)
+            known.destroy()
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "leaks"]
     return out.select(*kept, F.concat(*names).alias("leaks"))
 
