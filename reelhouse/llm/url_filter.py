@@ -10,6 +10,7 @@ key of the corpus exactly, in a few bits per rule, without a join.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,10 @@ from reelhouse.llm.arrow_text import mix64
 from reelhouse.session import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
-PROBES = 4
-#: bits per key of a filter; the first one, which meets the whole corpus, gets more
-FIRST_BITS, LATER_BITS = 24, 6
+#: bits tested per key by all filters but the first, which meets the whole corpus and gets more
+LATER_PROBES = 4
+#: bits of a filter per key and probe; half of the bits are then set
+ROOM = 1 / math.log(2)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,59 +47,81 @@ def url_keys(host: str, path: str, lengths: list[int]) -> list[str]:
     return [k for _, _, k in sorted(keys, reverse=True)]
 
 
-def _probes(key: str, level: int, bits: int) -> np.ndarray:
-    steps = np.arange(1, PROBES + 1, dtype=np.uint64)
-    h = np.uint64(xxhash.xxh64_intdigest(key.encode(), seed=level))
-    return (mix64(steps * h + steps) % np.uint64(bits)).astype(np.int64)
+@dataclass
+class Filter:
+    """A Bloom filter in words of 64 bits; ``level`` sets its hash function."""
+
+    level: int
+    probes: int
+    words: np.ndarray
+
+    def places(self, key: str) -> np.ndarray:
+        steps = np.arange(1, self.probes + 1, dtype=np.uint64)
+        h = np.uint64(xxhash.xxh64_intdigest(key.encode(), seed=self.level))
+        return mix64(steps * h + steps) % np.uint64(64 * len(self.words))
+
+    def __contains__(self, key: str) -> bool:
+        at = self.places(key)
+        return bool((self.words[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all())
 
 
 @dataclass
 class Cascade:
-    """Filters by level; odd levels hold listed keys, even ones mistaken keys."""
+    """Filters by level; the first, third and so on hold listed keys, the others mistaken ones."""
 
-    levels: list[np.ndarray]
+    levels: list[Filter]
 
     def __contains__(self, key: str) -> bool:
-        for i, bits in enumerate(self.levels):
-            if not bits[_probes(key, i, len(bits))].all():
+        for i, held in enumerate(self.levels):
+            if key not in held:
                 return i % 2 == 1
         return len(self.levels) % 2 == 1
 
 
-def _filter(keys: DataFrame, level: int, bits_per_key: int) -> np.ndarray:
-    """Bloom filter of the keys; its size is in proportion to their number."""
-    bits = np.zeros(max(64, bits_per_key * keys.count()), bool)
+def _filter(keys: DataFrame, level: int, probes: int) -> Filter:
+    """Filter of the keys; its size is in proportion to their number.  Tasks set bits, the driver gets whole words."""
+    size = max(1, math.ceil(ROOM * probes * keys.count() / 64))
+    empty = Filter(level, probes, np.broadcast_to(np.uint64(0), size))
 
-    def place(batches, size=len(bits)):
+    def place(batches):
         for batch in batches:
-            at = [_probes(k, level, size) for k in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *at]))], ["at"])
+            at = np.concatenate([np.zeros(0, np.uint64), *[empty.places(k) for k in batch.column(0).to_pylist()]])
+            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
+                                              pa.array((at & np.uint64(63)).astype(np.int32))], ["word", "bit"])
 
-    bits[keys.mapInArrow(place, "at bigint").distinct().toPandas()["at"].to_numpy(np.int64)] = True
-    return bits
+    found = (keys.mapInArrow(place, "word bigint, bit int").groupBy("word")
+             .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    words = np.zeros(size, np.uint64)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return Filter(level, probes, words)
 
 
-def _taken(keys: DataFrame, levels: list[np.ndarray]) -> DataFrame:
-    """Keys that the last filter holds, rightly or not."""
-    last = keys.sparkSession.sparkContext.broadcast(levels[-1])
+def _taken(keys: DataFrame, held: Filter) -> DataFrame:
+    """Keys that the filter holds, rightly or not."""
+    known = keys.sparkSession.sparkContext.broadcast(held)
 
-    def test(batches, level=len(levels) - 1):
+    def test(batches):
         for batch in batches:
-            held = [bool(last.value[_probes(k, level, len(last.value))].all()) for k in batch.column(0).to_pylist()]
-            yield batch.filter(pa.array(held, pa.bool_()))
+            yield batch.filter(pa.array([k in known.value for k in batch.column(0).to_pylist()], pa.bool_()))
 
     return keys.mapInArrow(test, "key string")
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
-    """A cascade that tells ``listed`` from all other keys of ``universe`` (one string column ``key`` each)."""
+def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) -> Cascade:
+    """A cascade that tells ``listed`` from all other keys of ``universe`` (one string column ``key`` each).
+
+    ``universe_size`` is the number of its keys, or more.  Each bit tested
+    halves the first filter's mistakes, so it tests as many as leave about one
+    mistake per listed key, and later filters do not grow with the universe.
+    """
     inside = cut_lineage(listed.select("key").distinct())
-    levels = [_filter(inside, 0, FIRST_BITS)]
-    outside = cut_lineage(_taken(universe.select("key"), levels).distinct().join(inside, "key", "left_anti"))
+    per_key = universe_size / max(1, inside.count())
+    levels = [_filter(inside, 0, max(LATER_PROBES, math.ceil(math.log2(max(1, per_key)))))]
+    outside = cut_lineage(_taken(universe.select("key"), levels[0]).distinct().join(inside, "key", "left_anti"))
     while not outside.isEmpty():
-        levels.append(_filter(outside, len(levels), LATER_BITS))
+        levels.append(_filter(outside, len(levels), LATER_PROBES))
         # what the new filter holds of the other side must go into the next one
-        inside, outside = outside, cut_lineage(_taken(inside, levels))
+        inside, outside = outside, cut_lineage(_taken(inside, levels[-1]))
     return Cascade(levels)
 
 
@@ -123,8 +147,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["key"])
 
     universe = parts.mapInArrow(keys, "key string")
+    most = (parts.agg(F.sum(F.size(F.split("host", "[.]")))).first()[0] or 0) * len(lengths)
     known = session.sparkContext.broadcast({
-        verdict: build_cascade(listed.where(F.col("verdict") == verdict), universe) for verdict in (BLOCK, ALLOW)})
+        verdict: build_cascade(listed.where(F.col("verdict") == verdict), universe, most) for verdict in (BLOCK, ALLOW)})
 
     def judge(batches):
         for batch in batches:
