@@ -31,6 +31,8 @@ CROWD = 256
 MISS = 0.02
 #: distinct vectors in a block
 BLOCK = 2_000
+#: rows of a block whose links are counted at once
+STRIPE = 256
 
 
 def collision(distance: float) -> float:
@@ -93,9 +95,15 @@ def _link(cosine: float):
         np.fill_diagonal(counted, False)
         if rows["high"].iloc[0] != rows["low"].iloc[0]:  # links inside each block are counted where it meets itself
             counted &= block[:, None] != block[None, :]
-        for earlier in range(table if counted.any() else 0):
-            counted &= buckets[:, earlier, None] != buckets[None, :, earlier]
-        out = pd.DataFrame({"key": rows["key"], "hub": rows["key"].to_numpy()[label], "links": counted @ times})
+        links = np.zeros(len(rows), np.int64)
+        for start in range(0, len(rows), STRIPE):
+            a, b = np.nonzero(counted[start: start + STRIPE])
+            a += start
+            for earlier in range(table):  # links that an earlier table found are counted there
+                new = buckets[a, earlier] != buckets[b, earlier]
+                a, b = a[new], b[new]
+            np.add.at(links, a, times[b])
+        out = pd.DataFrame({"key": rows["key"], "hub": rows["key"].to_numpy()[label], "links": links})
         return out[(near.sum(axis=1) > 1)]
     return run
 
