@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import RAW_COLUMNS
 from reelhouse.operators import changefeed
 from reelhouse.operators.keys import running_max
-from reelhouse.session import new_work_dir, read_table
+from reelhouse.session import cut_lineage, new_work_dir, read_table
 from reelhouse.sources import delivery
 
 FEED_COLUMNS = ["change_id", "show_id", "op", "new_show_id", "changed_at", "received_at"]
@@ -23,6 +23,8 @@ FEED_COLUMNS = ["change_id", "show_id", "op", "new_show_id", "changed_at", "rece
 # Windows that ended longer ago than this are taken as finished.
 LATENESS = "61 days"
 
+ARRIVAL_COUNTS = ["deliveries", "new_events", "late_events", "overtaken_events"]
+
 
 def stream_table(spark: SparkSession, folder: str, pattern: str, schema) -> DataFrame:
     """Files under ``folder`` matching ``pattern`` as a stream (new files are picked up)."""
@@ -193,58 +195,49 @@ def account_arrivals(stream: DataFrame, out_dir: str, checkpoint: str, available
 
     The first row to arrive with a ``change_id`` is the new event, and others
     repeat it.  It is late if it took more than a day, and overtaken if a
-    newer change of its show had arrived before.  Every batch logs its new
-    events; later batches find in that log what was seen and each show's
-    newest change, however long ago.  Files must come in order of arrival:
-    a batch older than what was already counted raises ValueError.
+    newer change of its show had arrived before.  Rows are ordered by the time
+    they were received, whatever the order of their files: every batch logs
+    its rows, judges the shows they touch again and writes by how much the
+    counts of each file change.
     """
-    version = F.struct("changed_at", "change_id").alias("version")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("delivery_id", "file_no", "received_at", "change_id", "show_id", "changed_at").persist()
-        counted = _arrival_batches(spark, out_dir).where(F.col("batch") < batch_id)
-        newest, oldest = counted.agg(F.max("newest")).first()[0], rows.agg(F.min("received_at")).first()[0]
-        if newest is not None and oldest is not None and oldest < newest:
-            raise ValueError(f"rows received at {oldest} come after rows received at {newest}")
-        seen = _read_batches(spark, f"{out_dir}/events",
-                             "change_id long, show_id string, changed_at timestamp_ntz, batch int")
-        seen = seen.where(F.col("batch") < batch_id)
-        fresh = (changefeed.first_arrivals(rows, ["delivery_id", "file_no", "received_at", "show_id", "changed_at"])
-                 .join(seen.select("change_id"), "change_id", "left_anti"))
-        # what was known of these shows before sorts first: it has no time of arrival
-        known = (seen.join(fresh.select("show_id").distinct(), "show_id", "left_semi")
-                 .groupBy("show_id").agg(F.max(version).alias("version")))
-        judged = running_max(fresh.withColumn("version", version).unionByName(known, allowMissingColumns=True),
-                             "show_id", ["received_at", "delivery_id"], "version", "newest_before")
-        (judged.where(F.col("delivery_id").isNotNull())
-         .select("change_id", "show_id", "changed_at", "file_no",
-                 (F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 24 HOURS")).alias("late"),
-                 F.coalesce(F.col("newest_before") > F.col("version"), F.lit(False)).alias("overtaken"))
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/events", batch_id)))
-        events = (spark.read.parquet(_batch_path(f"{out_dir}/events", batch_id)).groupBy("file_no")
-                  .agg(F.count(F.lit(1)).alias("new_events"), F.count_if("late").alias("late_events"),
-                       F.count_if("overtaken").alias("overtaken_events")))
-        (rows.groupBy("file_no").agg(F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("newest"))
-         .join(events, "file_no", "left").fillna(0)
+        spark, log_dir = batch.sparkSession, f"{out_dir}/deliveries"
+        (batch.select("delivery_id", "file_no", "received_at", "change_id", "show_id", "changed_at")
+         .write.mode("overwrite").parquet(_batch_path(log_dir, batch_id)))
+        log = spark.read.parquet(log_dir).where(F.col("batch") <= batch_id)
+        own, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+        # shows that the batch touches, and every delivery of an event that any of their rows brought
+        shows = cut_lineage(log.join(log.where(own).select("change_id").distinct(), "change_id", "left_semi")
+                            .select("show_id").distinct())
+        changes = log.join(shows, "show_id", "left_semi").select("change_id").distinct()
+        known = cut_lineage(log.join(changes, "change_id", "left_semi"))
+        parts = [log.where(own).groupBy("file_no").agg(F.count(F.lit(1)).alias("deliveries")),
+                 _judged_arrivals(known, shows, 1), _judged_arrivals(known.where(earlier), shows, -1)]
+        (parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+         .fillna(0).groupBy("file_no").agg(*[F.sum(c).alias(c) for c in ARRIVAL_COUNTS])
          .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id)))
-        rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _arrival_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{out_dir}/counts",
-                         "file_no long, deliveries long, newest timestamp_ntz, new_events long, "
-                         "late_events long, overtaken_events long, batch int")
+def _judged_arrivals(deliveries: DataFrame, shows: DataFrame, sign: int) -> DataFrame:
+    """``sign`` times the new, late and overtaken events of ``shows``, per file."""
+    events = (changefeed.first_arrivals(deliveries, ["delivery_id", "file_no", "received_at", "show_id", "changed_at"])
+              .join(shows, "show_id", "left_semi").withColumn("version", F.struct("changed_at", "change_id")))
+    judged = running_max(events, "show_id", ["received_at", "delivery_id"], "version", "newest_before")
+    late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 24 HOURS")
+    return judged.groupBy("file_no").agg(
+        (F.count(F.lit(1)) * sign).alias("new_events"), (F.count_if(late) * sign).alias("late_events"),
+        (F.count_if(F.col("newest_before") > F.col("version")) * sign).alias("overtaken_events"))
 
 
 def arrival_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per file seen by ``account_arrivals``, with the counts of its rows."""
-    counts = ["deliveries", "new_events", "late_events", "overtaken_events"]
-    return _arrival_batches(spark, out_dir).groupBy("file_no").agg(*[F.sum(c).alias(c) for c in counts])
+    changes = _read_batches(spark, f"{out_dir}/counts",
+                            f"file_no long, {', '.join(f'{c} long' for c in ARRIVAL_COUNTS)}, batch int")
+    return changes.groupBy("file_no").agg(*[F.sum(c).alias(c) for c in ARRIVAL_COUNTS])
 
 
 def _run(query) -> None:

@@ -6,6 +6,7 @@ import datetime
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -148,7 +149,14 @@ def test_arrivals_are_accounted_across_restarts(spark, data_root, workdir, cuts)
         jobs.account_arrivals(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
     got = sorted(tuple(r) for r in jobs.arrival_counts(spark, f"{workdir}/out").collect())
     assert got == _accounts(pd.read_parquet(src))
-    pq.write_table(feed.slice(0, 5), f"{workdir}/feed/old.parquet")
+    # made up for the test: rows that come after newer ones, as repeats and as events of their own
+    old = feed.slice(0, 60).to_pandas()
+    old["delivery_id"] += 1_000_000
+    old["file_no"] += 1_000
+    old["received_at"] -= pd.Timedelta(minutes=1)
+    old.loc[30:, "change_id"] += 1_000_000
+    pq.write_table(pa.Table.from_pandas(old, feed.schema, preserve_index=False), f"{workdir}/feed/old.parquet")
     stream = jobs.stream_table(spark, f"{workdir}/feed", "*.parquet", schema)
-    with pytest.raises(Exception, match="come after rows received"):
-        jobs.account_arrivals(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    jobs.account_arrivals(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in jobs.arrival_counts(spark, f"{workdir}/out").collect())
+    assert got == _accounts(pd.concat([pd.read_parquet(src), old]))
