@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,3 +223,16 @@ def test_genre_model_matches_python(spark, sf001):
                       _python_nb(train, [list(r.words) for r in test])))
     got = sorted(tuple(r) for r in approx.genre_from_description(spark, sf001).collect())
     assert got == want
+
+
+def test_texts_of_common_words_are_no_candidates(spark):
+    """Unrelated texts that share their commonest words rarely agree on a band."""
+    # made up for the test: 4,000 texts of 20 words, frequent ones first
+    rng = np.random.default_rng(3)
+    weights = 1 / np.arange(1, 401)
+    texts = [sorted({int(x) for x in rng.choice(400, 25, p=weights / weights.sum())}) for _ in range(4_000)]
+    sets = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc long, w array<long>")
+    defaults = inspect.signature(similarity.similar_pairs).parameters
+    keys = similarity._band_keys(sets, defaults["bands"].default, defaults["rows"].default).groupBy("k").count()
+    by_chance = keys.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert by_chance < len(texts)
