@@ -20,14 +20,12 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from reelhouse.llm.arrow_text import PUNCTUATION, annotate, bound_batches, mix64, slices
 from reelhouse.session import cut_lineage
 
-#: labelled documents per language that a model is fitted on, about
-SAMPLE_PER_LANGUAGE = 2_000
 #: slots of the filter, and slots looked up per n-gram
 SLOTS, PROBES = 1 << 20, 2
 #: a language has an n-gram if it is at least this common there, relative to where it is most common
 TYPICAL = 0.25
-#: and if the sample of the language has it this often
-LEAST_COUNT = 3
+#: and if it occurs there this often, in each so many documents if there are more
+LEAST_COUNT, PER_DOCUMENTS = 3, 2_000
 UNDETERMINED = "und"
 
 _PAD = 3
@@ -79,27 +77,22 @@ class LanguageFilter:
         return out
 
 
-def _sample(labelled: DataFrame, text_col: str, lang_col: str, sample: int) -> tuple[list[str], DataFrame]:
-    """All languages, and about ``sample`` rows (text, lang) of each."""
+def _labelled_rows(labelled: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """Rows (text, lang) that have both."""
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
-    rows = rows.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return [], rows
-    share = F.create_map(*[F.lit(x) for k in sizes for x in (k, min(1.0, sample / sizes[k]))])
-    return sorted(sizes), rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    return rows.where("text is not null and lang is not null")
 
 
-def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  sample: int = SAMPLE_PER_LANGUAGE) -> LanguageFilter:
-    """A filter for every language in ``labelled``, from about ``sample`` whole texts of each.
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
+    """A filter for every language in ``labelled``, from all whole texts.
 
-    Rows without text or language are left out.  The sample is chosen by a
-    hash of the text, so that it is the same every time.  Without any row the
-    filter knows no language.
+    Rows without text or language are left out.  Without any row the filter
+    knows no language.
     """
     bound_batches(labelled.sparkSession)
-    languages, chosen = _sample(labelled, text_col, lang_col, sample)
+    rows = _labelled_rows(labelled, text_col, lang_col)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     masks = np.zeros((SLOTS, (len(languages) + 7) // 8), np.uint8)
     if not languages:
         return LanguageFilter([], masks)
@@ -114,12 +107,13 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                         [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n)],
                         ["lang", "gram", "n"])
 
-    counted = cut_lineage(chosen.mapInArrow(count, "lang string, gram bigint, n bigint")
+    counted = cut_lineage(rows.mapInArrow(count, "lang string, gram bigint, n bigint")
                           .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counted.join(totals, "lang").withColumn("rate", F.col("n") / F.col("total"))
     common = rates.groupBy("gram").agg(F.max("rate").alias("top"))
-    typical = rates.join(common, "gram").where((F.col("rate") >= TYPICAL * F.col("top")) & (F.col("n") >= LEAST_COUNT))
+    least = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, LEAST_COUNT * max(1.0, n / PER_DOCUMENTS))])
+    typical = rates.join(common, "gram").where((F.col("rate") >= TYPICAL * F.col("top")) & (F.col("n") >= least[F.col("lang")]))
 
     def place(batches):
         for batch in batches:
@@ -165,13 +159,11 @@ def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text"
         StructField(lang_name, StringType()), StructField(score_name, DoubleType())]), decide)
 
 
-def least_scores(labelled: DataFrame, model: LanguageFilter, text_col: str = "text", lang_col: str = "lang",
-                 sample: int = SAMPLE_PER_LANGUAGE) -> dict[str, float]:
+def least_scores(labelled: DataFrame, model: LanguageFilter, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
     """Per language, the score from which on a text counts as written in it.
 
     It is half the score that 95% of the labelled texts reach which the model
     puts in their own language; a language without such texts has none.
     """
-    _, chosen = _sample(labelled, text_col, lang_col, sample)
-    right = with_language(chosen, model).where("lang = lang_pred")
+    right = with_language(_labelled_rows(labelled, text_col, lang_col), model).where("lang = lang_pred")
     return {r["lang"]: r["low"] / 2 for r in right.groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("low")).collect()}
