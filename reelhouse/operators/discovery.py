@@ -5,9 +5,10 @@ one pass over all tables.  A column refers to another if each of its values
 has that column in its set, which is a matter of counting pairs within the few
 distinct sets.
 
-Keys: column sets are tried from small to large.  A repeated combination in
-any sample of rows rules a set out for good, so only few sets are tested on
-whole tables.
+Keys: column sets are tried from small to large.  A repeated combination
+anywhere rules a set out for good, so sets are first tested on some rows, then
+on all rows whose combination has a hash in one part of the range, and only the
+few that are left on whole tables.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import cut_lineage
-
 #: rows that rule column sets out before the whole table is read
 SAMPLE_ROWS = 20_000
+#: the part of all combinations that is compared before the rest
+PART = 64
 #: column sets that one pass over a table tests
 SETS_PER_PASS = 64
 
+_BITS = 63  # columns that one number can mark
+
 _KINDS = {"tinyint": "number", "smallint": "number", "int": "number", "bigint": "number", "string": "text", "date": "date",
           "timestamp": "time", "timestamp_ntz": "time", "boolean": "boolean", "binary": "bytes"}
 
@@ -47,17 +50,20 @@ def _digest(table: DataFrame, name: str) -> Column:
     return F.when(F.length(text) <= 32, F.concat(F.lit("="), text)).otherwise(F.concat(F.lit("#"), F.sha2(text, 256)))
 
 
-def column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(kind, value, place, n)``: how often each column, by its place among all, holds each value."""
-    parts, place = [], 0
+def value_holders(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(places, n)``: how many values are held by exactly these columns, given by their places among all."""
+    columns = [(table, name, kind) for table in tables.values() for name, kind in comparable_columns(table).items()]
+    masks = [f"m{i}" for i in range(len(columns) // _BITS + 1)]
+    parts = []
     for table in tables.values():
-        cells = []
-        for name, kind in comparable_columns(table).items():
-            cells.append(F.struct(F.lit(kind).alias("kind"), _digest(table, name).alias("value"), F.lit(place).alias("place")))
-            place += 1
+        cells = [F.struct(F.lit(kind).alias("kind"), _digest(table, name).alias("value"), *[
+            F.lit(1 << place % _BITS if place // _BITS == i else 0).cast("long").alias(m) for i, m in enumerate(masks)])
+            for place, (owner, name, kind) in enumerate(columns) if owner is table]
         if cells:
             parts.append(table.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where("value is not null"))
-    return (reduce(DataFrame.unionByName, parts).groupBy("kind", "value", "place").agg(F.count(F.lit(1)).alias("n")))
+    held = F.array(*[F.when(F.getbit(masks[place // _BITS], F.lit(place % _BITS)) == 1, place) for place in range(len(columns))])
+    return (reduce(DataFrame.unionByName, parts).groupBy("kind", "value").agg(*[F.bit_or(m).alias(m) for m in masks])
+            .groupBy(*masks).agg(F.count(F.lit(1)).alias("n")).select(F.array_compact(held).alias("places"), "n"))
 
 
 def discover_relations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,27 +76,22 @@ def discover_relations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
     places = [(t, c) for t, table in tables.items() for c in comparable_columns(table)]
-    values = cut_lineage(column_values(tables))
-    # one row per column
-    columns = {r.place: r for r in values.groupBy("place").agg(
-        F.sum("n").alias("filled"), F.count(F.lit(1)).alias("values"), F.max("n").alias("most")).collect()}
-    rows_of = {t: table.count() for t, table in tables.items()}
+    # one row per pair of columns; a column shares all its values with itself
+    shared = {(r.child, r.parent): r.n for r in value_holders(tables).select("n", F.explode("places").alias("child"), "places")
+              .select("n", "child", F.explode("places").alias("parent")).groupBy("child", "parent").agg(F.sum("n").alias("n")).collect()}
+    sizes = {t: table.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in comparable_columns(table)]).first() for t, table in tables.items()}
+    rows_of = {t: size[0] for t, size in sizes.items()}
+    full = {(t, c) for t, table in tables.items() for c, n in zip(comparable_columns(table), sizes[t][1:]) if n == rows_of[t]}
 
     found, single = [], set()
     for t, table in tables.items():
-        filled = {c: columns[i].values for i, (owner, c) in enumerate(places)
-                  if owner == t and i in columns and columns[i].filled == rows_of[t]}
+        filled = {c: shared[i, i] for i, (owner, c) in enumerate(places) if owner == t and (t, c) in full and (i, i) in shared}
         single |= {(t, c) for c, n in filled.items() if n == rows_of[t]}
         found += [("key", t, ",".join(sorted(key)), None, None, None) for key in smallest_keys(table, filled, rows_of[t])]
 
-    # a set has at most one entry per column, and there are few different sets
-    sets = (values.groupBy("kind", "value").agg(F.array_sort(F.collect_set("place")).alias("places"))
-            .groupBy("places").agg(F.count(F.lit(1)).alias("n")))
-    shared = (sets.select("n", F.explode("places").alias("child"), "places").select("n", "child", F.explode("places").alias("parent"))
-              .groupBy("child", "parent").agg(F.sum("n").alias("n")).collect())  # one row per pair of columns
-    for r in shared:
-        (t, c), (parent, p) = places[r.child], places[r.parent]
-        if t != parent and r.n == columns[r.child]["values"]:
+    for (i, j), n in shared.items():
+        (t, c), (parent, p) = places[i], places[j]
+        if t != parent and n == shared[i, i]:
             found.append(("reference", t, c, parent, p, (parent, p) in single))
     return spark.createDataFrame(found, "kind string, table_name string, column_names string, parent_table string, "
                                         "parent_column string, parent_is_key boolean")
@@ -123,10 +124,18 @@ def smallest_keys(table: DataFrame, filled: dict[str, int], rows: int) -> list[t
 
 
 def _unique(digests: DataFrame, sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """Those of the column sets that hold no combination twice, in one pass over the table."""
-    # digests begin with = or # and hold their length, so joined ones stay distinct
-    joined = [F.struct(F.lit(i).alias("of"), F.sha2(F.concat(*[F.concat(F.length(f"c{c}").cast("string"), F.lit(":"), F.col(f"c{c}")) for c in s]), 256).alias("value"))
-              for i, s in enumerate(sets)]
-    repeated = (digests.select(F.explode(F.array(*joined)).alias("v")).groupBy("v.of", "v.value").count()
-                .where("count > 1").select("of").distinct().collect())
-    return [s for i, s in enumerate(sets) if i not in {r.of for r in repeated}]
+    """Those of the column sets that hold no combination twice."""
+    for part in (PART, 1):
+        if sets:
+            repeated = _repeated(digests, sets, part)
+            sets = [s for i, s in enumerate(sets) if i not in repeated]
+    return sets
+
+
+def _repeated(digests: DataFrame, sets: list[tuple[int, ...]], part: int) -> set[int]:
+    """Places of the column sets with a repeated combination among one in ``part`` of all, in one pass over the table."""
+    # 128 bits stand for a combination
+    hashed = [F.struct(F.lit(i).alias("of"), F.xxhash64(*[f"c{c}" for c in s]).alias("a"),
+                       F.xxhash64(F.lit("second"), *[f"c{c}" for c in s]).alias("b")) for i, s in enumerate(sets)]
+    cells = digests.select(F.explode(F.array(*hashed)).alias("v")).select("v.*").where(F.pmod("a", F.lit(part)) == 0)
+    return {r.of for r in cells.groupBy("of", "a", "b").count().where("count > 1").select("of").distinct().collect()}

@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from reelhouse.functions.text import RAW_COLUMNS
 from reelhouse.operators import discovery, modeling
 from reelhouse.operators.discovery import discover_relations
@@ -102,3 +104,12 @@ def test_relations_of_odd_tables(spark, monkeypatch):
     tables = {name: spark.createDataFrame(data, schema) for name, (schema, data) in rows.items()}
     got = [tuple(r) for r in discover_relations(tables).collect()]
     assert len(set(got)) == len(got) and set(got) == relations_by_force({name: plain(df) for name, df in tables.items()})
+
+
+def test_sets_with_repeats_are_ruled_out_on_a_part(spark):
+    """A pair of columns with many repeats never has all its combinations compared."""
+    # made up for the test: 40,000 rows over 90,000 combinations
+    table = spark.range(40_000).select(F.expr("'=' || pmod(xxhash64(id), 300)").alias("c0"), F.expr("'=' || pmod(xxhash64(id, 1), 300)").alias("c1"),
+                                       F.expr("'=' || id").alias("c2"))
+    assert discovery._repeated(table, [(0, 1), (0, 2)], discovery.PART) == {0}
+    assert discovery._unique(table, [(0, 1), (0, 2), (2,)]) == [(0, 2), (2,)]
