@@ -236,3 +236,20 @@ def test_texts_of_common_words_are_no_candidates(spark):
     keys = similarity._band_keys(sets, defaults["bands"].default, defaults["rows"].default).groupBy("k").count()
     by_chance = keys.selectExpr("sum(count * (count - 1) / 2)").first()[0]
     assert by_chance < len(texts)
+
+
+def test_frequent_words_are_spread_over_parts(spark, monkeypatch):
+    """Each part of the documents gets the counts of a word once, however many of them have it."""
+    rng = np.random.default_rng(5)
+    # made up for the test: every text has the word "the"
+    texts = [["the", *(f"w{i}" for i in rng.integers(0, 30, 6))] for _ in range(600)]
+    train = [(t, f"c{sum(map(len, t)) % 7}") for t in texts[:300]]
+    tr = spark.createDataFrame(train, "words array<string>, label string")
+    te = spark.createDataFrame(list(enumerate(texts[300:])), "id int, words array<string>")
+    monkeypatch.setattr(naive_bayes, "_PART", 50)
+    found = naive_bayes.predict(naive_bayes.train(tr, "words", "label"), te, "id", "words")
+    got = dict(found.collect())
+    assert [got[i] for i in range(300)] == _python_nb(train, texts[300:])
+    # no join has a row per text, word and class
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" in plan and plan.count("Join") == 1
