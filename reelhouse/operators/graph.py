@@ -3,8 +3,9 @@
 Two actors are neighbours when they share a show.  Materializing those
 edges would emit every pair of a show's cast, so neither algorithm does:
 components start from one star per show (members linked to its least
-member), and breadth-first search walks the bipartite actor-show graph, where
-a step from an actor to its shows and back reaches exactly its neighbours.
+member), whose nodes then merge, and breadth-first search walks the bipartite
+actor-show graph, where a step from an actor to its shows and back reaches
+exactly its neighbours.
 Loop state is written to the shared folder every round.
 """
 
@@ -26,24 +27,6 @@ def _undirected(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are linked to the least of its neighbourhood."""
-    both = _undirected(e)
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.join(m, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are linked to the least of them."""
-    down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = (down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-           .unionByName(m.select("u", F.col("m").alias("v"))))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
 def connected_components(memberships: DataFrame, node: str, group: str,
                          nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: component is the smallest node reachable from it.
@@ -57,35 +40,52 @@ def connected_components(memberships: DataFrame, node: str, group: str,
     return out
 
 
+def _contraction(edges: DataFrame, salt: int | None) -> DataFrame:
+    """``(u, to)``: the first of each node and its neighbours, in the nodes' own order or in a shuffled one."""
+    def place(c: str):
+        rank = F.lit(0).cast("long") if salt is None else F.xxhash64(F.lit(salt), c)
+        return F.struct(rank.alias("rank"), F.col(c).alias("n"))
+
+    nearest = _undirected(edges).groupBy("u").agg(F.min(place("v")).alias("m"))
+    return nearest.select("u", F.least(place("u"), "m")["n"].alias("to"))
+
+
 def components_and_rounds(memberships: DataFrame, node: str, group: str) -> tuple[DataFrame, int]:
     """``(node, component)`` of every member, and the rounds taken to the fixed point.
 
     Each group first links its members to its least member (a star, not a
-    clique, so no pairs are emitted).  Alternating large-star and small-star
-    steps (Kiveris et al., 2014) then turn every component into a star
-    around its least node in O(log^2 n) rounds; the edge set is written to
-    the shared folder after each round.  A NULL group links nobody.
+    clique, so no pairs are emitted).  Every round then merges each node into
+    one of its neighbours, so that the graph shrinks by a share and all rounds
+    together move a small multiple of the first one's edges.  The first round
+    takes the least neighbour, which merges whole stars at once, later ones the
+    first in a shuffled order, which shortens chains however they are numbered.
+    Once no edge is left, the merges are followed back.  A NULL group links
+    nobody.
     """
-    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
+    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("g").isNotNull())
     least_member = members.groupBy("g").agg(F.min("n").alias("c"))
     edges = cut_lineage(members.join(least_member, "g").where(F.col("n") != F.col("c"))
                         .select(F.col("n").alias("u"), F.col("c").alias("v")).distinct())
-    rounds = 0
-    while True:
-        rounds += 1
-        fresh = cut_lineage(_small_star(_large_star(edges)))
-        # both are sets, so an edge seen once is in exactly one of them
-        same = (fresh.unionByName(edges).groupBy("u", "v").count()
-                .where(F.col("count") == 1).isEmpty())
-        edges = fresh
-        if same:
-            break
-    log.info("connected components converged after %d rounds", rounds)
-    both = _undirected(edges)
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
-    out = (members.select("n").distinct().join(labels, members["n"] == labels["u"], "left")
-           .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
-    return out, rounds
+    merges = []
+    while not edges.isEmpty():
+        merges.append(cut_lineage(_contraction(edges, len(merges) or None)))
+        a, b = (merges[-1].select(F.col("u").alias(end), F.col("to").alias(f"{end}_to")) for end in ("u", "v"))
+        edges = cut_lineage(edges.join(a, "u").join(b, "v").where(F.col("u_to") != F.col("v_to"))
+                            .select(F.least("u_to", "v_to").alias("u"), F.greatest("u_to", "v_to").alias("v")).distinct())
+    log.info("connected components converged after %d rounds", len(merges))
+    nodes = memberships.select(F.col(node).alias("n")).distinct()
+    if not merges:
+        return nodes.select(F.col("n").alias(node), F.col("n").alias("component")), 0
+    roots = merges.pop()
+    rounds = len(merges) + 1
+    while merges:
+        onward = roots.select(F.col("u").alias("to"), F.col("to").alias("root"))
+        roots = merges.pop().join(onward, "to", "left").select("u", F.coalesce("root", "to").alias("to"))
+    roots = cut_lineage(roots)
+    names = roots.groupBy("to").agg(F.min("u").alias("component"))
+    labels = roots.join(names, "to").select(F.col("u").alias("n"), "component")
+    out = nodes.join(labels, "n", "left").select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
+    return cut_lineage(out), rounds
 
 
 def distances_from(memberships: DataFrame, node: str, group: str, source: str) -> DataFrame:

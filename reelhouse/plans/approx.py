@@ -42,7 +42,6 @@ def credit_communities(credits: DataFrame) -> DataFrame:
     """
     found, rounds = components_and_rounds(credits, "person_key", "title_key")
     log.warning("credit communities settled after %d rounds", rounds)
-    found = cut_lineage(found)
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("people"))
     return found.join(sizes, "component").select("person_key", "component", "people")
 

@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import naive_bayes, similarity
+from reelhouse.operators import graph, naive_bayes, similarity
 from reelhouse.operators.graph import connected_components, distances_from
 from reelhouse.plans import approx
 from reelhouse.plans.business import movie_minutes
 from reelhouse.plans.model import build_fact_shows, catalogue_model
+from reelhouse.session import cut_lineage
 
 
 @pytest.fixture(scope="module")
@@ -253,3 +254,22 @@ def test_frequent_words_are_spread_over_parts(spark, monkeypatch):
     # no join has a row per text, word and class
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "CoGroup" in plan and plan.count("Join") == 1
+
+
+def test_merging_chains_moves_few_edges(spark, monkeypatch):
+    """All rounds together store a small multiple of the chain's edges, and one node per star."""
+    stored = []
+
+    def counted(df):
+        stored.append(cut_lineage(df))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    n = 2_000
+    chain = spark.range(n).selectExpr("id n", "explode(array(id, id + 1)) g")
+    got, rounds = graph.components_and_rounds(chain, "n", "g")
+    assert {tuple(r) for r in got.collect()} == {(i, 0) for i in range(n)} and rounds > 1
+    assert sum(df.count() for df in stored) < 10 * n
+    star = spark.range(n).selectExpr("id n", "0 g")
+    got, rounds = graph.components_and_rounds(star, "n", "g")
+    assert rounds == 1 and got.where("component = 0").count() == n
