@@ -2,8 +2,9 @@
 
 Quoting follows RFC 4180: fields holding a comma, quote, CR or LF are quoted
 with doubled inner quotes, an empty string is written as ``""`` and a NULL
-as an empty field, and spaces are kept.  Parallel writers give one file per
-partition; ask for ``single_file`` only when a consumer needs it.
+as an empty field, and spaces are kept.  A file with line breaks inside fields
+is read by one task, so parallel writers begin a new file after a number of
+rows; ask for ``single_file`` only when a consumer needs it.
 """
 
 from __future__ import annotations
@@ -36,13 +37,18 @@ READ_OPTIONS = {
 }
 
 
+#: rows of one file at most, unless a single file is asked for
+FILE_ROWS = 100_000
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write ``df`` as headed CSV to a new folder ``path``; return it read back with ``df``'s schema.
 
     An existing ``path`` is an error: the export never clears a folder.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else FILE_ROWS  # 0: no limit
+    out.write.mode("errorifexists").options(maxRecordsPerFile=rows, **WRITE_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 

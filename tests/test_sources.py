@@ -198,3 +198,12 @@ def test_warehouse_from_a_landing_folder(spark, workdir):
         ("q3_duration_by_rating", "PG", None, "max_duration", 90.0), ("q4_top_directors", "D", None, "num_shows", 3.0)}
     bad = {os.path.basename(r.path): r.reason for r in store.read(staging.UNREADABLE_TABLE).collect()}
     assert bad == {"broken.zip": "corrupt_archive", "notes.txt": "unknown_extension"}
+
+
+def test_csv_files_stay_small(spark, workdir, monkeypatch):
+    from reelhouse.sources import csv_export
+    monkeypatch.setattr(csv_export, "FILE_ROWS", 100)
+    rows = spark.range(0, 1_000, 1, 1)
+    back = csv_export.write_csv(rows, os.path.join(workdir, "many"))
+    assert len(back.inputFiles()) == 10 and back.count() == 1_000
+    assert len(csv_export.write_csv(rows, os.path.join(workdir, "one"), single_file=True).inputFiles()) == 1
