@@ -130,7 +130,7 @@ def _row_key(rows: DataFrame) -> Column:
 
 def _fit_and_predict(labelled: DataFrame, out_col: str) -> DataFrame:
     """Train on even ids, predict odd ids; one output row per held-out ``row_key``."""
-    train, test = _training_split(labelled)
+    train, test = _training_split(cut_lineage(labelled))
     model = naive_bayes.train(train, "words", "label")
     pred = naive_bayes.predict(model, test, "row_key", "words")
     return (test.join(pred.withColumnRenamed("id", "row_key"), "row_key")
