@@ -176,27 +176,27 @@ def apply_updates(snapshot: DataFrame, updates: DataFrame, before=None) -> DataF
     ``last_changed_at`` (the last event that set the row's content; NULL for
     untouched snapshot rows).
     """
-    snap = snapshot.select(*RAW_COLUMNS).distinct()
-    events = distinct_events(updates)
     if before is not None:
-        events = events.where(F.col("changed_at") < F.lit(before).cast("timestamp_ntz"))
-    events = cut_lineage(events)
-    moves = resolve_moves(snap.select("show_id"), events)
+        updates = updates.where(F.col("changed_at") < F.lit(before).cast("timestamp_ntz"))
+    # which content an id holds is found from ids and times; the contents themselves are fetched once
+    events = cut_lineage(distinct_events(updates.select("change_id", "show_id", "op", "new_show_id", "changed_at")))
+    moves = resolve_moves(snapshot.select("show_id"), events)
     eff = effective_touches(events, moves)
     pos = F.struct("changed_at", "change_id", "sub")
-    final = eff.groupBy("key").agg(F.max_by(F.struct("alive", "ptype", "pref", "last_changed_at"),
-                                            pos).alias("s")).select("key", "s.*")
-    live = final.where("alive")
-    images = (live.where(F.col("ptype") == "image")
-              .join(events.select(F.col("change_id").cast("string").alias("pref"), *IMAGE_COLUMNS),
-                    "pref")
-              .select(F.col("key").alias("show_id"), *IMAGE_COLUMNS, "last_changed_at"))
-    moved = (live.where(F.col("ptype") == "snapshot")
-             .join(snap.withColumnRenamed("show_id", "pref"), "pref")
-             .select(F.col("key").alias("show_id"), *IMAGE_COLUMNS, "last_changed_at"))
-    untouched = (snap.join(final.select(F.col("key").alias("show_id")), "show_id", "left_anti")
-                 .withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz")))
-    return images.unionByName(moved).unionByName(untouched)
+    final = cut_lineage(eff.groupBy("key").agg(F.max_by(F.struct("alive", "ptype", "pref", "last_changed_at"),
+                                                        pos).alias("s")).select("key", "s.*"))
+    live = final.where("alive").select("ptype", "pref", "key", "last_changed_at")
+    columns = [F.coalesce("key", "pref").alias("show_id"), *IMAGE_COLUMNS, "last_changed_at"]
+    contents = distinct_events(updates.where(F.col("op") == "upsert").select("change_id", *IMAGE_COLUMNS))
+    of_image = F.col("pref").cast(updates.schema["change_id"].dataType)
+    images = (live.where(F.col("ptype") == "image").withColumn("change_id", of_image)
+              .join(contents, "change_id").select(*columns))
+    # rows of an id that events touched stay only where a replacement took them
+    homes = live.where(F.col("ptype") == "snapshot").drop("ptype").unionByName(
+        final.select(F.col("key").alias("pref")), allowMissingColumns=True).withColumn("_touched", F.lit(True))
+    stored = (snapshot.select(*RAW_COLUMNS).distinct().withColumnRenamed("show_id", "pref").join(homes, "pref", "left")
+              .where(F.col("_touched").isNull() | F.col("key").isNotNull()).select(*columns))
+    return images.unionByName(stored)
 
 
 def first_arrivals(deliveries: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,14 +13,14 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import RAW_COLUMNS, split_tokens
+from reelhouse.functions.text import NULL_MARKER, RAW_COLUMNS, split_tokens
 from reelhouse.operators import modeling
 from reelhouse.operators.changefeed import apply_updates
 from reelhouse.operators.keys import format_key, ordered_positions
 from reelhouse.operators.modeling import CATALOGUE_DIMENSIONS, Dimension
 from reelhouse.plans.model import write_model
 from reelhouse.plans.records import raw_records
-from reelhouse.session import new_work_dir, read_table
+from reelhouse.session import cut_lineage, new_work_dir, read_table
 from reelhouse.sources.store import TableStore
 
 REGISTRY = "member_registry"
@@ -37,6 +37,12 @@ def members_of(raw: DataFrame, dimensions=CATALOGUE_DIMENSIONS) -> DataFrame:
     return modeling.clean_records(raw).select(F.explode(lists).alias("m")).select("m.*").distinct()
 
 
+def without_texts(records: DataFrame) -> DataFrame:
+    """``records`` with titles and descriptions emptied; missing ones stay missing, so they have the same members."""
+    return records.withColumns({c: F.when(F.col(c) != F.lit(NULL_MARKER), F.lit("")).otherwise(F.col(c))
+                                for c in ("title", "description")})
+
+
 def extend_registry(registry: DataFrame | None, members: DataFrame, build: int) -> DataFrame:
     """The registry ``(dimension, name, number, builds)`` after one more build.
 
@@ -70,7 +76,7 @@ def with_ids(registry: DataFrame, dimensions=CATALOGUE_DIMENSIONS) -> DataFrame:
 def rebuild_with_registry(store: TableStore, raw: DataFrame, build: int, publish: bool = True) -> DataFrame:
     """Extend the stored registry by the members of ``raw``; with ``publish`` write the nine tables with its ids."""
     known = store.read(REGISTRY) if store.exists(REGISTRY) else None
-    registry = with_ids(store.overwrite(REGISTRY, extend_registry(known, members_of(raw), build)))
+    registry = with_ids(store.overwrite(REGISTRY, extend_registry(known, cut_lineage(members_of(raw)), build)))
     if publish:
         tables = modeling.normalize(raw, cache=True)
         current = registry.where(F.array_contains("builds", build))
@@ -91,6 +97,10 @@ def keep_member_ids(spark: SparkSession, data_dir: str, store: TableStore | None
     raw, updates = raw_records(spark, data_dir), read_table(spark, data_dir, "title_updates")
     registry = rebuild_with_registry(store, raw, 0, publish=not rebuilds)
     for build, moment in enumerate(rebuilds, 1):
-        state = store.overwrite("rebuilt_records", apply_updates(raw, updates, before=moment).select(*RAW_COLUMNS))
-        registry = rebuild_with_registry(store, state, build, publish=build == len(rebuilds))
+        if build < len(rebuilds):  # only the members are needed
+            state = apply_updates(without_texts(raw), without_texts(updates), before=moment)
+            registry = rebuild_with_registry(store, state, build, publish=False)
+        else:
+            state = store.overwrite("rebuilt_records", apply_updates(raw, updates, before=moment).select(*RAW_COLUMNS))
+            registry = rebuild_with_registry(store, state, build)
     return registry.select("dimension", "name", "id", "builds")

@@ -10,6 +10,7 @@ import pytest
 
 from reelhouse.functions.text import RAW_COLUMNS
 from reelhouse.operators import changefeed
+from reelhouse.session import cut_lineage
 from tests.feed_replay import replay
 
 T0 = datetime.datetime(2022, 1, 1)
@@ -53,3 +54,19 @@ def test_long_chain(spark, start):
     events = [(i, f"s{i}", "rekey", f"s{i + 1}", T0 + datetime.timedelta(minutes=i), T0, *none) for i in range(300)]
     got, want = _titles(spark, [start], events)
     assert got == want == {("s300" if start == "s0" else start, f"first {start}")}
+
+
+def test_contents_are_fetched_once(spark, monkeypatch):
+    """What each id holds is settled on ids and times; no title or description is stored on the way."""
+    stored = []
+
+    def noted(df):
+        stored.append(set(df.columns))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(changefeed, "cut_lineage", noted)
+    # made-up events, each delivered twice: s1 moves to s2 and s3 is new
+    events = [(1, "s1", "rekey", "s2", T0, T0, *[None] * len(IMAGE)), (2, "s3", "upsert", None, T0, T0, *_image("new"))]
+    got, want = _titles(spark, ["s1", "s4"], events * 2)
+    assert got == want == {("s2", "first s1"), ("s3", "new"), ("s4", "first s4")}
+    assert stored and not any({"title", "description"} & columns for columns in stored)
