@@ -27,6 +27,8 @@ TYPICAL = 0.25
 #: and if it occurs there this often, in each so many documents if there are more
 LEAST_COUNT, PER_DOCUMENTS = 3, 2_000
 UNDETERMINED = "und"
+#: texts looked up at once; each byte takes about 50 while its n-grams are
+LOOKUP_BYTES = 1 << 18
 
 _PAD = 3
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -150,7 +152,7 @@ def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text"
         letters = letters.to_numpy(zero_copy_only=False)
         best, score = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
         if len(languages) > 1:
-            shares = np.concatenate([known.value.shares(data, offsets) for _, data, offsets in slices(texts)])
+            shares = np.concatenate([known.value.shares(data, offsets) for _, data, offsets in slices(texts, LOOKUP_BYTES)])
             best[letters] = shares.argmax(axis=1)[letters]
             score[letters] = shares.max(axis=1)[letters]
         return [pa.array(languages[best], pa.string()), pa.array(score)]

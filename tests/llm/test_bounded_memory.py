@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import jobs
+from reelhouse.llm.arrow_text import bound_batches
 from reelhouse.llm.decontamination import with_leaks
 from reelhouse.llm.url_filter import build_cascade
 from reelhouse.llm.vector_duplicates import _link
@@ -79,3 +81,22 @@ def test_links_count_once_over_tables(blocks):
                                and (blocks == (0, 0) or block[i] != block[j]))
     got = _link(0.9)(rows)
     assert dict(zip(got["key"], got["links"])) == {k: want[k] for k in got["key"]} and len(got) > 500
+
+
+def test_batches_of_long_texts_stay_small(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    try:
+        bound_batches(spark)
+        texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+
+        def measure(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+        sizes = [r["size"] for r in texts.mapInArrow(measure, "size bigint").collect()]
+        assert sum(sizes) >= 20_000_000 and max(sizes) < 6_000_000
+    finally:
+        if before is not None:
+            spark.conf.set(setting, before)
