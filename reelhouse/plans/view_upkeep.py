@@ -34,60 +34,105 @@ from reelhouse.sources.store import TableStore
 ROWS, SHOWS = f"{DENORMALIZED_VIEW}_rows", f"{DENORMALIZED_VIEW}_shows"
 #: stands for the time before the first batch
 BEGINNING = datetime.date(1900, 1, 1)
-_TAG = 11  # length of the batch's date and the sign after it in a tagged show id
+#: stands for the next change of a show that has none
+NEVER = datetime.date(9999, 12, 31)
+_TAG = 11  # length of each date and the sign after it in a tagged show id
 
 
-def show_states(snapshot: DataFrame, events: DataFrame, batches: list[datetime.date]) -> DataFrame:
-    """What each changed id holds after each batch: ``(show, batch, key, ptype, pref)``.
+def _last_content(known: DataFrame, events: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    """``(<within>, key, s)``: what the last of ``events`` to have an effect on an id left there."""
+    moves = resolve_moves(known, events, within)
+    return effective_touches(events, moves, within).groupBy(*within, "key").agg(
+        F.max_by(F.struct("alive", "ptype", "pref"), F.struct("changed_at", "change_id", "sub")).alias("s"))
+
 
-    ``events`` have a ``batch`` date.  A late event can change how earlier
-    ones applied, so every batch is evaluated over all events up to it, but
-    on ids and times only.  ``ptype`` and ``pref`` name the content as in
-    ``resolve_moves``, NULL for an id that holds nothing.
+def show_states(snapshot: DataFrame, events: DataFrame, batches: list[datetime.date]) -> DataFrame:
+    """What each id of a changed show holds, from which batch on: ``(show, batch, key, ptype, pref)``.
+
+    ``events`` have a ``batch`` date.  Every id has a row for the first of
+    ``batches`` and one for each later batch that may have changed it.
+    ``ptype`` and ``pref`` name the content as in ``resolve_moves``, NULL for
+    an id that holds nothing.
+
+    A late event can change how earlier ones applied.  For an id that no
+    replacement names, the last event so far decides, so one pass over the
+    batches finds all its states.  Only ids that replacements name are
+    evaluated anew for every batch, over all events up to it.  Both work on
+    ids and times only.
     """
+    first = F.lit(batches[0])
     known = snapshot.select("show_id").distinct()
-    after = F.explode(F.filter(F.array(*[F.lit(b) for b in batches]), lambda b: b >= F.col("batch")))
-    narrow = events.select("change_id", "show_id", "op", "new_show_id", "changed_at", after.alias("at"))
-    narrow = cut_lineage(narrow.withColumnRenamed("at", "batch"))
-    moves = resolve_moves(known, narrow, ("batch",))
-    position = F.struct("changed_at", "change_id", "sub")
-    last = effective_touches(narrow, moves, ("batch",)).groupBy("batch", "key").agg(
-        F.max_by(F.struct("alive", "ptype", "pref"), position).alias("s"))
+    narrow = cut_lineage(events.where("batch is not null").select(
+        "change_id", "show_id", "op", "new_show_id", "changed_at", F.greatest("batch", first).alias("batch")))
+    named = narrow.select(F.explode(F.array("show_id", "new_show_id")).alias("key"), (F.col("op") == "rekey").alias("moved"))
+    names = named.where("key is not null").groupBy("key").agg(F.max("moved").alias("moved"))
     # ids that differ only in outer spaces are one show of the view
-    names = narrow.select(F.explode(F.array("show_id", "new_show_id")).alias("key")).where("key is not null")
     touched = names.select(trim_spaces("key").alias("show")).distinct()
-    keys = (known.select(F.col("show_id").alias("key"), F.lit(True).alias("known"))
-            .join(names.distinct(), "key", "full").withColumn("show", trim_spaces("key"))
-            .join(touched, "show", "left_semi"))
-    grid = keys.withColumn("batch", F.explode(F.array(*[F.lit(b) for b in batches])))
-    untouched = F.col("s").isNull() & F.col("known")
-    return grid.join(last, ["batch", "key"], "left").select(
-        "show", "batch", "key",
-        F.when(F.col("s.alive"), F.col("s.ptype")).when(untouched, F.lit("snapshot")).alias("ptype"),
-        F.when(F.col("s.alive"), F.col("s.pref")).when(untouched, F.col("key")).alias("pref"))
-
-
-def changed_versions(states: DataFrame) -> DataFrame:
-    """``(show, batch, next_batch)`` of each show that changes: the first batch and each one that changed it.
-
-    ``next_batch`` is that of the show's next change.  An id has one row per
-    batch, so the windows stay as short as the list of batches.
+    keys = cut_lineage(known.select(F.col("show_id").alias("key"), F.lit(True).alias("known"))
+                       .join(names, "key", "full").withColumn("show", trim_spaces("key"))
+                       .join(touched, "show", "left_semi"))
+    moved = keys.where("moved")
+    in_snapshot = F.when(F.col("known"), F.lit("snapshot")), F.when(F.col("known"), F.col("key"))
+
+    # ids with replacements: all events so far, once per batch
+    theirs = (narrow.join(moved.select(F.col("key").alias("show_id")), "show_id", "left_semi")
+              .unionByName(narrow.where("show_id is null")))
+    after = F.explode(F.filter(F.array(*[F.lit(b) for b in batches]), lambda b: b >= F.col("batch")))
+    last = _last_content(known, cut_lineage(theirs.withColumn("batch", after)), ("batch",))
+    grid = moved.withColumn("batch", F.explode(F.array(*[F.lit(b) for b in batches])))
+    by_move = grid.join(last, ["batch", "key"], "left").select(
+        "show", "batch", "key", *[F.when(F.col("s").isNull(), start).when(F.col("s.alive"), F.col(f"s.{c}")).alias(c)
+                                  for c, start in zip(("ptype", "pref"), in_snapshot)])
+
+    # the others: the latest of the events so far, all of which come after the snapshot
+    own = keys.where(~F.coalesce("moved", F.lit(False)))
+    position = ["changed_at", "change_id"]
+    start = own.select("show", "key", first.alias("batch"), F.struct(
+        F.lit(0).alias("event"), *[F.lit(None).cast(narrow.schema[c].dataType).alias(c) for c in position],
+        *[c.alias(n) for n, c in zip(("ptype", "pref"), in_snapshot)]).alias("s"))
+    upsert = F.col("op") == "upsert"
+    changes = (narrow.where(F.col("op").isin("upsert", "delete")).withColumnRenamed("show_id", "key")
+               .join(own.select("key", "show"), "key").select("show", "key", "batch", F.struct(
+                   F.lit(1).alias("event"), *position, F.when(upsert, F.lit("image")).alias("ptype"),
+                   F.when(upsert, F.col("change_id").cast("string")).alias("pref")).alias("s")))
+    latest = start.unionByName(changes).groupBy("show", "key", "batch").agg(F.max("s").alias("s"))
+    so_far = Window.partitionBy("key").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    by_event = latest.withColumn("s", F.max("s").over(so_far)).select("show", "batch", "key", "s.ptype", "s.pref")
+    return by_move.unionByName(by_event)
+
+
+def content_periods(states: DataFrame) -> DataFrame:
+    """``states`` without those that repeat the one before, each with the batch that ends it as ``until``.
+
+    An id has at most one row per batch, so the windows stay as short as the
+    list of batches.
     """
     by_key = Window.partitionBy("key").orderBy("batch")
     content = F.struct("ptype", "pref")
     before = F.lag(content).over(by_key)
-    changes = states.withColumn("_new", before.isNull() | ~content.eqNullSafe(before))
-    versions = changes.where("_new").select("show", "batch").distinct()
+    fresh = states.withColumn("_new", before.isNull() | ~content.eqNullSafe(before)).where("_new").drop("_new")
+    return fresh.withColumn("until", F.lead("batch").over(by_key))
+
+
+def changed_versions(periods: DataFrame) -> DataFrame:
+    """``(show, batch, next_batch)`` of each show that changes: the first batch and each one that changed it.
+
+    ``next_batch`` is that of the show's next change.
+    """
     by_show = Window.partitionBy("show")
-    return (versions.withColumns({"next_batch": F.lead("batch").over(by_show.orderBy("batch")),
-                                  "_versions": F.count(F.lit(1)).over(by_show)})
+    return (periods.select("show", "batch").distinct()
+            .withColumns({"next_batch": F.lead("batch").over(by_show.orderBy("batch")),
+                          "_versions": F.count(F.lit(1)).over(by_show)})
             .where("_versions > 1").drop("_versions"))
 
 
-def _records(snapshot: DataFrame, events: DataFrame, states: DataFrame, versions: DataFrame) -> DataFrame:
-    """Raw records of every version, the show id tagged with the version's batch."""
-    wanted = states.where(F.col("ptype").isNotNull()).join(versions, ["show", "batch"], "left_semi")
-    tagged = wanted.select("ptype", "pref", F.concat(F.col("batch").cast("string"), F.lit("/"), "show").alias("_id"))
+def _records(snapshot: DataFrame, events: DataFrame, periods: DataFrame, versions: DataFrame) -> DataFrame:
+    """Raw records of every version, the show id tagged with the version's batch and the next one."""
+    holding = periods.where(F.col("ptype").isNotNull()).withColumnRenamed("batch", "since")
+    wanted = holding.join(versions, "show").where(
+        (F.col("since") <= F.col("batch")) & (F.col("until").isNull() | (F.col("batch") < F.col("until"))))
+    tag = F.concat_ws("/", "batch", F.coalesce("next_batch", F.lit(NEVER)), "show")
+    tagged = wanted.select("ptype", "pref", tag.alias("_id"))
     images = events.where(F.col("op") == "upsert").select(F.col("change_id").cast("string").alias("pref"), *IMAGE_COLUMNS)
     stored = snapshot.select(F.col("show_id").alias("pref"), *IMAGE_COLUMNS)
     parts = [tagged.where(F.col("ptype") == kind).join(source, "pref").select(F.col("_id").alias("show_id"), *IMAGE_COLUMNS)
@@ -98,10 +143,11 @@ def _records(snapshot: DataFrame, events: DataFrame, states: DataFrame, versions
 def _untagged(df: DataFrame) -> DataFrame:
     tag = F.col("show_id")
     return df.withColumns({"batch": F.substring(tag, 1, _TAG - 1).cast("date"),
-                           "show_id": F.substring(tag, _TAG + 1, 1 << 30)})
+                           "next_batch": F.substring(tag, _TAG + 1, _TAG - 1).cast("date"),
+                           "show_id": F.substring(tag, 2 * _TAG + 1, 1 << 30)})
 
 
-def _row_changes(model: modeling.CatalogueModel, versions: DataFrame) -> DataFrame:
+def _row_changes(model: modeling.CatalogueModel) -> DataFrame:
     """Per batch the view rows added and removed, from what each show's versions have in common.
 
     A show's view rows are all combinations of its fact rows, directors,
@@ -113,11 +159,11 @@ def _row_changes(model: modeling.CatalogueModel, versions: DataFrame) -> DataFra
     parts = facts.select("show_id", F.lit("shows").alias("part"), F.sha2(F.to_json(F.struct(*columns)), 256).alias("item"))
     for d in CATALOGUE_DIMENSIONS:
         parts = parts.unionByName(model.members(d.table).select("show_id", F.lit(d.table).alias("part"), F.col(d.value).alias("item")))
-    own = _untagged(parts).withColumnRenamed("show_id", "show").join(versions, ["show", "batch"])
+    own = _untagged(parts).withColumnRenamed("show_id", "show")
     sides = F.explode(F.array(F.struct(F.col("batch").alias("at"), F.lit(1).alias("new"), F.lit(0).alias("old")),
                               F.struct(F.col("next_batch").alias("at"), F.lit(0).alias("new"), F.lit(1).alias("old"))))
     items = (own.select("show", "part", "item", sides.alias("s")).select("show", "part", "item", "s.*")
-             .where(F.col("at").isNotNull())
+             .where(F.col("at") < F.lit(NEVER))
              .groupBy("show", "at", "part", "item").agg(F.max("new").alias("new"), F.max("old").alias("old")))
     sizes = items.groupBy("show", "at").pivot("part", ["shows", *[d.table for d in CATALOGUE_DIMENSIONS]]).agg(
         F.sum("new").alias("new"), F.sum("old").alias("old"), F.sum(F.col("new") * F.col("old")).alias("both"))
@@ -143,6 +189,11 @@ def read_view(store: TableStore, batch: datetime.date | None = None) -> DataFram
     return first.join(latest, "show_id", "left_anti").select(*first.columns).unionByName(changed)
 
 
+def cleaned_once(records: DataFrame) -> modeling.CatalogueModel:
+    """The model of ``records``, whose cleaned rows are stored, as each of its tables starts from them."""
+    return modeling.CatalogueModel(cut_lineage(modeling.clean_records(records)))
+
+
 def update_view(store: TableStore, snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Bring the stored view up to date with the batches it does not have yet.
 
@@ -157,13 +208,13 @@ def update_view(store: TableStore, snapshot: DataFrame, events: DataFrame) -> Da
     report = store.spark.createDataFrame([(b,) for b in pending], "batch date")
     before = read_view(store).count()
     if pending:
-        states = cut_lineage(show_states(snapshot, events, [done, *pending]))
-        versions = cut_lineage(changed_versions(states))
-        records = cut_lineage(_records(snapshot.select(*RAW_COLUMNS).distinct(), events, states, versions))
-        model = modeling.normalize(records)
+        periods = cut_lineage(content_periods(show_states(snapshot, events, [done, *pending])))
+        versions = cut_lineage(changed_versions(periods))
+        records = _records(snapshot.select(*RAW_COLUMNS).distinct(), events, periods, versions)
+        model = cleaned_once(records)
         is_new = F.col("batch") > F.lit(done)
-        changes = cut_lineage(_row_changes(model, versions))
-        store.append(ROWS, _untagged(denormalize(model)).where(is_new))
+        changes = cut_lineage(_row_changes(model))
+        store.append(ROWS, _untagged(denormalize(model)).where(is_new).drop("next_batch"))
         # the rows count only once their shows are listed
         store.append(SHOWS, versions.where(is_new).select(F.col("show").alias("show_id"), "batch"))
         report = report.join(changes, "batch", "left")
@@ -185,6 +236,6 @@ def maintain_denormalized_view(spark: SparkSession, data_dir: str, store: TableS
     """Store the denormalized view and bring it up to date with each quarter's delivery of changes."""
     store = store or TableStore(spark, new_work_dir(spark, "views"))
     raw = raw_records(spark, data_dir)
-    refresh_view(store, modeling.normalize(raw))
+    refresh_view(store, cleaned_once(raw))
     events = cut_lineage(quarterly_events(read_table(spark, data_dir, "feed_deliveries")))
     return update_view(store, raw, events).withColumnRenamed("batch", "quarter")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -43,3 +44,21 @@ def test_equals_full_refresh(spark, sf001, workdir):
         changed += r.rows_added
         previous = now
     assert changed
+
+
+def test_ids_are_evaluated_only_for_batches_that_may_change_them(spark):
+    months = [datetime.date(2020, m, 1) for m in range(1, 13)]
+    # change_id, show_id, op, new_show_id, day of the change, batch; change 3 comes late, 5 even after the id was replaced
+    events = [(1, "a", "upsert", None, 10, 2), (2, "a", "delete", None, 30, 5), (3, "a", "upsert", None, 20, 7),
+              (4, "b", "rekey", "c", 40, 3), (5, "b", "delete", None, 35, 9), (6, "new", "upsert", None, 50, 12)]
+    changes = spark.createDataFrame(
+        [(i, show, op, new, datetime.datetime(2020, 1, 1) + datetime.timedelta(days), months[m - 1]) for i, show, op, new, days, m in events],
+        "change_id long, show_id string, op string, new_show_id string, changed_at timestamp_ntz, batch date")
+    snapshot = spark.createDataFrame([("a",), ("b",), ("still",)], "show_id string")
+    states = view_upkeep.show_states(snapshot, changes, months).collect()
+    assert Counter(r.key for r in states) == {"a": 4, "new": 2, "b": 12, "c": 12}
+    held = {(r.key, r.batch.month): r.pref for r in states}
+    assert [held["a", m] for m in (1, 2, 5, 7)] == ["a", "1", None, None]
+    assert [held["new", m] for m in (1, 12)] == [None, "6"]
+    assert [held["b", m] for m in (2, 3, 9)] == ["b", None, None]
+    assert [held["c", m] for m in (2, 3, 8, 9)] == [None, "b", "b", None]
