@@ -1,45 +1,33 @@
 """Token counts of whole documents under a byte-level BPE vocabulary.
 
 Such a tokenizer first splits a text into pre-tokens and never merges across
-them.  So each distinct pre-token is encoded once, and a document's count is
-the sum over its pre-tokens of frequency times pieces; no token ids are made
-for documents.
-
-Documents are taken in bundles that share one list of pre-tokens.  Only
-these lists are shuffled to be counted, so a very common pre-token
-costs one row per bundle.
+them.  So a document's count is the sum of the pieces of its pre-tokens, and
+a task encodes a pre-token when it first meets it and remembers the number.
+Rows stay where they are read: nothing is shuffled or stored.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import uuid
-import zlib
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelhouse.llm.arrow_text import bound_batches
-from reelhouse.session import cut_lineage
 
 #: how byte-level BPE splits texts
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: bytes of text in a bundle, about
-BUNDLE_BYTES = 24 << 20
-
-
-def _pack(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+#: bytes that a task's remembered pre-tokens may take, about; beyond that it forgets them and starts anew
+REMEMBERED_BYTES = 64 << 20
+#: bytes that a remembered pre-token takes besides its characters, about
+ENTRY_BYTES = 100
+#: pre-tokens encoded at once
+ENCODED_AT_ONCE = 10_000
 
 
 def splitter(tokenizer: str):
@@ -64,92 +52,33 @@ def splitter(tokenizer: str):
     return pre_tokens
 
 
-def _bundles(tokenizer: str):
-    """Per bundle: its pre-tokens, and of each document id, size and pre-token frequencies."""
-    def close(key, ids, sizes, words, times, vocabulary):
-        # places ascend within a document, so that their gaps are small numbers
-        gaps = [np.diff(w, prepend=0) for w in words]
-        return pa.RecordBatch.from_arrays([
-            pa.array([key]), pa.array([list(vocabulary)], pa.list_(pa.string())),
-            _single(pa.concat_arrays(ids)), _single(pa.concat_arrays(sizes)),
-            pa.array([_pack(np.array([len(w) for w in words]))]), pa.array([_pack(np.concatenate(gaps))]),
-            pa.array([_pack(np.concatenate(times))])],
-            ["bundle", "pre_tokens", "ids", "sizes", "lengths", "gaps", "times"])
-
-    def run(batches):
-        split = splitter(tokenizer)
-        fresh = lambda: (uuid.uuid4().hex, [], [], [], [], {})
-        state, held = fresh(), 0
-        for batch in batches:
-            _, ids, sizes, words, times, vocabulary = state
-            ids.append(batch.column("id"))
-            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
-            sizes.append(size)
-            for text in batch.column("text"):
-                places = [vocabulary.setdefault(t, len(vocabulary)) for t in split(text.as_py() or "")]
-                found, n = np.unique(np.array(places, np.int32), return_counts=True)
-                words.append(found)
-                times.append(n.astype(np.int32))
-            held += pc.sum(size).as_py() or 0
-            if held >= BUNDLE_BYTES:
-                yield close(*state)
-                state, held = fresh(), 0
-                pa.default_memory_pool().release_unused()
-        if state[3]:
-            yield close(*state)
-    return run
-
-
-def _single(values: pa.Array) -> pa.Array:
-    """All values as one list."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def _count_pieces(tokenizer: str):
-    """Pieces of each pre-token; equal ones are next to each other and encoded once."""
+def _count(tokenizer: str):
+    """Per batch of ids and texts: the ids, and bytes and tokens of each text."""
     def run(batches):
         # Spark runs a task per core already; more threads only take memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        encoder = Tokenizer.from_str(tokenizer)
-        last, pieces = None, 0
+        split, encoder = splitter(tokenizer), Tokenizer.from_str(tokenizer)
+        pieces, held = {}, 0
         for batch in batches:
-            runs = batch.column("pre_token").dictionary_encode()
-            words = runs.dictionary.to_pylist()
-            fresh = [w for w in words if w != last]
-            counts = dict(zip(fresh, (len(e.ids) for e in encoder.encode_batch(fresh, add_special_tokens=False))))
-            counts.setdefault(last, pieces)
-            found = np.array([counts[w] for w in words], np.int32)[runs.indices.to_numpy()]
-            if len(found):
-                last, pieces = batch.column("pre_token")[-1].as_py(), int(found[-1])
-            yield pa.RecordBatch.from_arrays([batch.column("bundle"), batch.column("place"), pa.array(found)], ["bundle", "place", "pieces"])
+            totals = []
+            for text in batch.column("text"):
+                words = split(text.as_py() or "")
+                if held > REMEMBERED_BYTES:
+                    pieces, held = {}, 0
+                fresh = list(set(words).difference(pieces))
+                for i in range(0, len(fresh), ENCODED_AT_ONCE):
+                    part = fresh[i: i + ENCODED_AT_ONCE]
+                    pieces.update(zip(part, map(len, encoder.encode_batch(part, add_special_tokens=False))))
+                held += sum(map(len, fresh)) + ENTRY_BYTES * len(fresh)
+                totals.append(sum(map(pieces.__getitem__, words)))
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, pa.array(totals, pa.int64())],
+                                             ["id", "n_bytes", "n_tokens"])
     return run
 
 
-def _sum_up(batches):
-    """Token count of each document from its bundle's pieces per pre-token."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            counted = row["counted"].values
-            pieces = np.zeros(len(counted), np.uint32)
-            pieces[counted.field("place").to_numpy()] = counted.field("pieces").to_numpy()
-            lengths, gaps, times = (_unpack(row[c].as_py()) for c in ("lengths", "gaps", "times"))
-            starts = np.cumsum(lengths, dtype=np.int64) - lengths
-            # running sums may pass 2**32; differences within a document are right all the same
-            words = np.cumsum(gaps, dtype=np.uint32)
-            words -= np.repeat(np.append(np.uint32(0), words)[starts], lengths)
-            times = times * pieces[words]
-            full = lengths > 0
-            totals = np.zeros(len(lengths), np.int64)
-            if full.any():
-                totals[full] = np.add.reduceat(times, starts[full], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [row["ids"].values, row["sizes"].values, pa.array(totals)],
-                ["id", "n_bytes", "n_tokens"])
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, one row per row of ``docs``.
 
@@ -163,14 +92,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     splitter(tokenizer)  # fails early on another kind
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    bundles = cut_lineage(texts.mapInArrow(
-        _bundles(tokenizer), f"bundle string, pre_tokens array<string>, ids array<{id_type}>, sizes array<bigint>, "
-                             "lengths binary, gaps binary, times binary"))
-    lists = bundles.select("bundle", F.posexplode("pre_tokens").alias("place", "pre_token"))
-    counted = (lists.repartition("pre_token").sortWithinPartitions("pre_token")
-               .mapInArrow(_count_pieces(tokenizer), "bundle string, place int, pieces int")
-               .groupBy("bundle").agg(F.collect_list(F.struct("place", "pieces")).alias("counted")))
-    whole = bundles.drop("pre_tokens").join(counted, "bundle", "left").withColumn("counted", F.coalesce("counted", F.expr(
-        "cast(array() as array<struct<place:int,pieces:int>>)")))
-    return whole.mapInArrow(_sum_up, f"id {id_type}, n_bytes bigint, n_tokens bigint").withColumnRenamed("id", id_col)
+    counts = StructType([texts.schema["id"], StructField("n_bytes", LongType()), StructField("n_tokens", LongType())])
+    return texts.mapInArrow(_count(tokenizer), counts).withColumnRenamed("id", id_col)

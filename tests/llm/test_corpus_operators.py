@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelhouse.llm import jobs, near_duplicates as near_duplicates_module, secret_scan
+from reelhouse.llm import jobs, near_duplicates as near_duplicates_module, secret_scan, token_counts
 from reelhouse.llm.decontamination import with_leaks
 from reelhouse.llm.html_text import LABELLED_BLOCKS, main_text, train_tree
 from reelhouse.llm.language import fit_languages, with_language
@@ -154,6 +154,20 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_token_counts_move_no_rows(spark, sf01, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    encoder = Tokenizer.from_file(path)
+    want = {r.doc_id: len(encoder.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()}
+    for remembered in (token_counts.REMEMBERED_BYTES, 50_000):  # the second is forgotten again and again
+        monkeypatch.setattr(token_counts, "REMEMBERED_BYTES", remembered)
+        monkeypatch.setattr(token_counts, "ENCODED_AT_ONCE", 7)
+        counted = count_tokens(docs, path)
+        assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+        assert sorted(counted.inputFiles()) == sorted(docs.inputFiles())  # not a stored copy
+        assert {r.doc_id: r.n_tokens for r in counted.collect()} == want
+
+
 def test_source_targets_and_mix(spark, sf01):
     assert source_targets([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert source_targets([10, 100, 0], [5, 2, 1]) == [30.0, 80.0, 0.0]
